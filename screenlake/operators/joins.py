@@ -1,0 +1,21 @@
+"""Join helpers: broadcast only what has been measured to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking its row count.
+
+    Beyond ``max_rows`` the frame is returned unmarked, so the join falls back
+    to a shuffle join (and adaptive execution may still pick a broadcast from
+    runtime sizes).
+    """
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
