@@ -1,0 +1,66 @@
+"""Upserts of keyed tables, expressed as joins, unions and aggregates.
+
+A stored row is replaced by a newer one with the same key; keys absent from
+the new rows keep their stored rows; nothing is deleted.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def replace_keys(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored rows whose key is absent from ``new``, plus all of ``new``.
+
+    ``new`` must hold one row per key.  Adaptive execution broadcasts the
+    new keys when their measured size allows, so the stored table is then
+    filtered in place without being shuffled.
+    """
+    kept = stored.join(new.select(*keys), list(keys), "left_anti")
+    return kept.unionByName(new.select(*stored.columns))
+
+
+def merge_latest(stored: DataFrame, new: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, keep whichever of the stored and new rows is latest by ``order``.
+
+    Used where new rows may be older than stored ones (out-of-order
+    arrival).  Only keys present in ``new`` are contested; the others pass
+    through untouched.
+    """
+    keys = list(keys)
+    touched = new.select(*keys).distinct()
+    kept = stored.join(touched, keys, "left_anti")
+    contested = stored.join(touched, keys, "left_semi").unionByName(new.select(*stored.columns))
+    carried = [c for c in stored.columns if c not in keys]
+    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(c) for c in carried])
+    winners = contested.groupBy(*keys).agg(F.max(packed).alias("_w"))
+    return kept.unionByName(winners.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in carried]))
+
+
+def merge_latest_load_counts(
+    stored: DataFrame, new: DataFrame, keys: Sequence[str], count: str = "number", load: str = "load_no"
+) -> DataFrame:
+    """Merge per-load counts: a later load replaces, the same load adds up.
+
+    Both frames hold ``keys``, ``count`` and ``load``.  Per key the result is
+    the total count of the highest load seen, which does not depend on the
+    order in which parts of loads arrive.  Apply each batch of counts once.
+    """
+    keys = list(keys)
+    touched = new.select(*keys).distinct()
+    kept = stored.join(touched, keys, "left_anti")
+    contested = stored.join(touched, keys, "left_semi").unionByName(new.select(*stored.columns))
+    summed = contested.groupBy(*keys, load).agg(F.sum(count).alias(count))
+    best = summed.groupBy(*keys).agg(F.max(F.struct(load, count)).alias("_b"))
+    merged = best.select(*keys, F.col(f"_b.{count}").alias(count), F.col(f"_b.{load}").alias(load))
+    return kept.unionByName(merged.select(*stored.columns))
+
+
+def refuse_empty(df: DataFrame, column: str, what: str) -> DataFrame:
+    """Fail the job on a null or empty ``column``, naming the campaign."""
+    bad = F.col(column).isNull() | (F.col(column) == "")
+    message = F.concat(F.lit(f"refusing a null or empty {what} in campaign "), F.coalesce(F.col("campaign"), F.lit("?")))
+    return df.where(F.when(bad, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
