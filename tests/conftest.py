@@ -62,7 +62,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return round(value, 6)
+        return value
     if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
         value = value.tolist()
     if isinstance(value, (list, tuple)):
@@ -78,9 +78,23 @@ def _norm(value):
     return value
 
 
+def _sort_key(value):
+    if isinstance(value, float):
+        return (False, f"{value:.6g}")
+    return (value is None, str(value))
+
+
 def rows_of(records) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in records]
-    return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
+    return sorted(out, key=lambda r: tuple(_sort_key(v) for v in r))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df) -> list[tuple]:
@@ -97,4 +111,4 @@ def duck_rows(con, sql: str, columns: list[str]) -> list[tuple]:
 def assert_same_rows(actual: list[tuple], expected: list[tuple]):
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for a, e in zip(actual, expected):
-        assert a == e, f"{a} != {e}"
+        assert _same(a, e), f"{a} != {e}"
