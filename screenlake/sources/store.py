@@ -140,3 +140,26 @@ class CampaignStore:
     def completed_loads(self) -> list[int]:
         rows = self.commits().where(F.col("table_name") == LOAD_DONE).select("version").distinct().collect()
         return sorted(r.version for r in rows)
+
+    # Append-only tables: every published part is read back together.
+
+    def stage_append(self, table: StoredTable, rows: DataFrame) -> tuple[str, int, str]:
+        """Write ``rows`` as a new part of an append-only table; publish the entry to show it."""
+        version = self.version(table.name) + 1
+        path = f"{self.root}/{table.name}/part-{version:08d}-{uuid.uuid4().hex[:12]}"
+        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in table.schema.fields])
+        out.write.mode("errorifexists").partitionBy("campaign").parquet(path)
+        return table.name, version, path
+
+    def read_appended(self, table: StoredTable) -> DataFrame:
+        """All published parts of an append-only table (empty before the first)."""
+        paths = [
+            r.path
+            for r in self.commits().where(F.col("table_name") == table.name).select("path").collect()
+            if r.path
+        ]
+        out = self.spark.createDataFrame([], table.schema)
+        for path in paths:
+            part = self.spark.read.schema(table.schema).parquet(path)
+            out = out.unionByName(part.select(*table.schema.fieldNames()))
+        return out
