@@ -162,3 +162,30 @@ def test_profile_clusters_cover_every_current_pose(spark, small_dir):
     assert clusters.count() == fingerprints.count()
     for r in clusters.limit(200).collect():
         assert set(r.family.split("+")) <= set(r.residues)
+
+
+def test_minhash_pairs_are_true_and_identical_sets_are_found(spark, small_dir):
+    from itertools import combinations
+
+    from screenlake.plans import similarity as S
+
+    sets = {(r.campaign, r.receptor, r.molecule): set(r.residues)
+            for r in S.molecule_residue_sets(spark, small_dir).collect()}
+    pairs = S.similar_molecules_minhash(spark, small_dir).collect()
+    for p in pairs:
+        ra, rb = sets[(p.campaign, p.receptor, p.molecule_a)], sets[(p.campaign, p.receptor, p.molecule_b)]
+        assert p.molecule_a < p.molecule_b
+        assert abs(p.jaccard - len(ra & rb) / len(ra | rb)) < 1e-12
+        assert p.jaccard >= S.MIN_JACCARD
+    linked = defaultdict(set)
+    for p in pairs:
+        linked[(p.campaign, p.receptor, p.molecule_a)].add(p.molecule_b)
+        linked[(p.campaign, p.receptor, p.molecule_b)].add(p.molecule_a)
+    by_receptor = defaultdict(list)
+    for (c, r, m), s in sets.items():
+        by_receptor[(c, r)].append((m, frozenset(s)))
+    for (c, r), members in by_receptor.items():
+        for (m1, s1), (m2, s2) in combinations(sorted(members), 2):
+            if s1 == s2:
+                # identical sets share every bucket, so both reach the same leader
+                assert linked[(c, r, m1)] & (linked[(c, r, m2)] | {m2}) or m1 in linked[(c, r, m2)]
