@@ -54,8 +54,10 @@ def load_histogram(rows: DataFrame, campaigns: DataFrame, key: str) -> DataFrame
 def latest_load_counts(per_load: DataFrame, key: str) -> DataFrame:
     """Stored state after applying every load in order: per key, the count in
     the highest load holding it, with that ``load_no``."""
-    best = per_load.groupBy("campaign", key).agg(F.max(F.struct("load_no", "number")).alias("_l"))
-    return best.select("campaign", key, F.col("_l.number").alias("number"), F.col("_l.load_no").alias("load_no"))
+    # max_by keeps primitive aggregation buffers, so this stays a hash aggregate.
+    return per_load.groupBy("campaign", key).agg(
+        F.max_by("number", "load_no").alias("number"), F.max("load_no").alias("load_no")
+    )
 
 
 def final_histograms(rows: DataFrame, campaigns: DataFrame) -> tuple[DataFrame, DataFrame]:

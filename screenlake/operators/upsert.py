@@ -54,8 +54,7 @@ def merge_latest_load_counts(
     kept = stored.join(touched, keys, "left_anti")
     contested = stored.join(touched, keys, "left_semi").unionByName(new.select(*stored.columns))
     summed = contested.groupBy(*keys, load).agg(F.sum(count).alias(count))
-    best = summed.groupBy(*keys).agg(F.max(F.struct(load, count)).alias("_b"))
-    merged = best.select(*keys, F.col(f"_b.{count}").alias(count), F.col(f"_b.{load}").alias(load))
+    merged = summed.groupBy(*keys).agg(F.max_by(count, load).alias(count), F.max(load).alias(load))
     return kept.unionByName(merged.select(*stored.columns))
 
 

@@ -75,7 +75,7 @@ def pose_overwrite_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("n").alias("input_rows"),
         F.count(F.lit(1)).alias("loads"),
         F.max("load_no").alias("current_load"),
-        F.max(F.struct("load_no", "n"))["n"].alias("current_rows"),
+        F.max_by("n", "load_no").alias("current_rows"),
     )
 
 
