@@ -34,6 +34,7 @@ def test_matches_sql(spark, query, sql, scale):
     assert_same_rows(spark_rows(df), duck_rows(duck(tables_dir), sql, df.columns))
 
 
+# Files below are built line by line and made up for the test.
 LINE_SCHEMA = "campaign string, load_no int, file_name string, line_no bigint, line string"
 HEADER = "# residue\tburied_area_residue[nm2]\tresidue_sasa_buried[%]\tpose"
 

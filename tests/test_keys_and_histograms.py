@@ -32,7 +32,7 @@ def test_matches_sql(spark, mid_dir, query, sql):
     assert_same_rows(spark_rows(df), duck_rows(duck(mid_dir), sql, df.columns))
 
 
-# Pose names and expected keys with the separators "+----+" and "_-_".
+# Pose names (made up for the test) and expected keys with the separators "+----+" and "_-_".
 POSE_CASES = [
     ("r_-_m+----+1", "r_-_m", "m", "r", "1"),
     ("r_-_m", "r_-_m", "m", "r", None),

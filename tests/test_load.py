@@ -47,7 +47,7 @@ ROW_SCHEMA = (
     "seq bigint, campaign string, load_no int, residue string, buried_area_residue double, "
     "residue_sasa_buried double, pose string"
 )
-# Two loads into one campaign, in file order.
+# Two loads into one campaign, in file order (rows made up for the test).
 TWO_LOADS = [
     (1, "c", 1, "TYR-9", 0.5, 0.25, "rA_-_m1+----+1"),
     (2, "c", 1, "GLY-7", 0.2, 0.10, "rB_-_m1+----+1"),

@@ -16,7 +16,7 @@ ROWS = (
     "seq bigint, campaign string, load_no int, residue string, buried_area_residue double, "
     "residue_sasa_buried double, pose string, docked_at timestamp"
 )
-# Buried-area rows of two loads; the batches below deliver load 2 first.
+# Buried-area rows of two loads, made up for the test; the batches below deliver load 2 first.
 LOAD_1 = [
     (1, "c", 1, "TYR-9", 0.5, 0.25, "rA_-_m1+----+1", None),
     (2, "c", 1, "GLY-7", 0.2, 0.10, "rB_-_m1+----+1", None),
