@@ -64,3 +64,13 @@ class Tables:
     def lines(self, source: str) -> DataFrame:
         """Raw file lines of one source: ``hbonds`` or ``buried_areas``."""
         return self.read(LINES_TABLE_BY_SOURCE[source])
+
+
+def register_views(tables: Tables, names: tuple[str, ...] = TABLE_NAMES, prefix: str = "") -> list[str]:
+    """Register input tables as temporary views (``<prefix><name>``) for SQL users."""
+    registered = []
+    for name in names:
+        view = f"{prefix}{name}"
+        tables.read(name).createOrReplaceTempView(view)
+        registered.append(view)
+    return registered

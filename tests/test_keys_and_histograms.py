@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql.utils import CapturedException
 
 from screenlake.functions import poses
-from screenlake.plans import histograms, keys
+from screenlake.plans import histograms, keys, views
 
 from .conftest import assert_same_rows, duck, duck_rows, spark_rows
 
@@ -16,6 +16,7 @@ ORACLE_CASES = [
     (keys.with_molecule, keys.WITH_MOLECULE_SQL),
     (keys.pose_keys, keys.POSE_KEYS_SQL),
     (keys.unknown_receptors, keys.UNKNOWN_RECEPTORS_SQL),
+    (views.sql_projection, views.SQL_PROJECTION_SQL),
     (histograms.hbonds_by_recep_mol, histograms.HBONDS_BY_RECEP_MOL_SQL),
     (histograms.hbonds_by_molecule, histograms.HBONDS_BY_MOLECULE_SQL),
     (histograms.buried_by_recep_mol, histograms.BURIED_BY_RECEP_MOL_SQL),
@@ -103,3 +104,10 @@ def test_change_report_law(spark, mid_dir):
         assert r.changed_keys <= r.replaced_keys
         if r.load_no == 1:
             assert r.replaced_keys == 0
+
+
+def test_sql_projection_keeps_schema_order_and_repeats(spark, small_dir):
+    df = views.sql_projection(spark, small_dir)
+    assert df.columns == ["seq", "ligand_atom", "accept_or_donate", "receptor_residue", "receptor_atom",
+                          "distance", "angle", "pose"]
+    assert df.count() == spark.read.parquet(f"{small_dir}/hbonds.parquet").count()
