@@ -254,3 +254,58 @@ def load_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             "changed_keys"
         ),
     )
+
+
+# Per-load and stored histograms of both sources, as SQL text shared below.
+_STORED_HISTOGRAMS_SQL = f"""
+r AS (
+  SELECT 'hbonds' AS source, campaign, load_no, pose FROM hbonds
+  UNION ALL SELECT 'buried_areas', campaign, load_no, pose FROM buried_areas),
+k AS (
+  SELECT r.*, trim(split_part(r.pose, c.mode_sep, 1), {_WS}) AS recep_mol, c.receptor_sep
+  FROM r JOIN campaigns c ON c.campaign = r.campaign),
+m AS (SELECT k.*, trim(split_part(recep_mol, receptor_sep, 2), {_WS}) AS molecule FROM k),
+pair_load AS (SELECT source, campaign, recep_mol, receptor_sep, load_no, count(*) AS n FROM m GROUP BY ALL),
+mol_load AS (SELECT source, campaign, molecule, load_no, count(*) AS n FROM m GROUP BY ALL),
+pair_stored AS (SELECT * FROM pair_load
+                QUALIFY row_number() OVER (PARTITION BY source, campaign, recep_mol ORDER BY load_no DESC) = 1),
+mol_stored AS (SELECT * FROM mol_load
+               QUALIFY row_number() OVER (PARTITION BY source, campaign, molecule ORDER BY load_no DESC) = 1)"""
+
+MOLECULE_HISTOGRAM_DRIFT_SQL = f"""
+WITH {_STORED_HISTOGRAMS_SQL},
+pair_sum AS (
+  SELECT source, campaign, trim(split_part(recep_mol, receptor_sep, 2), {_WS}) AS molecule,
+         CAST(sum(n) AS BIGINT) AS pair_sum
+  FROM pair_stored GROUP BY ALL)
+SELECT coalesce(a.campaign, b.campaign) AS campaign, coalesce(a.source, b.source) AS source,
+       coalesce(a.molecule, b.molecule) AS molecule, a.n AS stored_number, b.pair_sum
+FROM mol_stored a FULL OUTER JOIN pair_sum b
+  ON a.source = b.source AND a.campaign = b.campaign AND a.molecule = b.molecule
+WHERE a.n IS DISTINCT FROM b.pair_sum
+"""
+
+MOLECULE_INTERACTION_PROFILE_SQL = f"""
+WITH {_STORED_HISTOGRAMS_SQL},
+hb AS (SELECT campaign, molecule, n FROM mol_stored WHERE source = 'hbonds'),
+ba AS (SELECT campaign, molecule, n FROM mol_stored WHERE source = 'buried_areas')
+SELECT coalesce(hb.campaign, ba.campaign) AS campaign, coalesce(hb.molecule, ba.molecule) AS molecule,
+       hb.n AS hbonds, ba.n AS buried_rows
+FROM hb FULL OUTER JOIN ba ON hb.campaign = ba.campaign AND hb.molecule = ba.molecule
+"""
+
+LOAD_CHANGE_REPORT_SQL = f"""
+WITH {_STORED_HISTOGRAMS_SQL},
+per_load AS (
+  SELECT campaign, CASE source WHEN 'hbonds' THEN 'hydrogen_all_res' ELSE 'buried_area_all_res' END
+           || '_histogram_recep_mol' AS histogram, recep_mol AS key, load_no, n FROM pair_load
+  UNION ALL
+  SELECT campaign, CASE source WHEN 'hbonds' THEN 'hydrogen_all_res' ELSE 'buried_area_all_res' END
+           || '_histogram_molecule', molecule, load_no, n FROM mol_load),
+marked AS (
+  SELECT *, lag(n) OVER (PARTITION BY campaign, histogram, key ORDER BY load_no) AS prev FROM per_load)
+SELECT campaign, histogram, load_no, count(*) AS keys, count(*) FILTER (WHERE prev IS NULL) AS new_keys,
+       count(*) FILTER (WHERE prev IS NOT NULL) AS replaced_keys,
+       count(*) FILTER (WHERE prev IS NOT NULL AND prev <> n) AS changed_keys
+FROM marked GROUP BY ALL
+"""

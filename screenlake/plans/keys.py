@@ -151,3 +151,35 @@ FROM k
 WHERE receptor = '' OR NOT coalesce(list_contains(receptors, receptor), false)
 GROUP BY campaign, receptor
 """
+
+
+def _anomaly_sql(kind: str, condition: str) -> str:
+    return f"SELECT campaign, '{kind}' AS kind, count(*) AS poses FROM f WHERE {condition} GROUP BY campaign"
+
+
+_WS_SQL = "chr(32)||chr(9)||chr(10)||chr(13)||chr(11)||chr(12)"
+
+POSE_NAME_ANOMALIES_SQL = (
+    f"""
+WITH p AS (SELECT DISTINCT campaign, pose FROM hbonds),
+f AS (
+  SELECT p.campaign, p.pose, c.mode_sep AS ms, c.receptor_sep AS rs,
+         split_part(p.pose, c.mode_sep, 1) AS head
+  FROM p JOIN campaigns c ON c.campaign = p.campaign)
+"""
+    + "\nUNION ALL\n".join(
+        [
+            _anomaly_sql("padded_pose", f"pose <> trim(pose, {_WS_SQL})"),
+            _anomaly_sql("padded_key", f"head <> trim(head, {_WS_SQL})"),
+            _anomaly_sql("no_mode_sep", "strpos(pose, ms) = 0"),
+            _anomaly_sql(
+                "extra_mode_sep", "strpos(pose, ms) > 0 AND strpos(substr(pose, strpos(pose, ms) + length(ms)), ms) > 0"
+            ),
+            _anomaly_sql(
+                "extra_receptor_sep",
+                "strpos(head, rs) > 0 AND strpos(substr(head, strpos(head, rs) + length(rs)), rs) > 0",
+            ),
+            _anomaly_sql("empty_receptor", f"strpos(head, rs) > 0 AND trim(split_part(head, rs, 1), {_WS_SQL}) = ''"),
+        ]
+    )
+)

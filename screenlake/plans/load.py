@@ -367,3 +367,49 @@ def resume_typed_load(spark: SparkSession, store_root: str, tables_dir: str) ->
     store = CampaignStore(spark, store_root)
     load_typed_rows(store, Tables(spark, tables_dir), from_load=resume_point(store))
     return store
+
+
+def _file_load_detail_sql(ingest_sql: str, columns: str) -> str:
+    return f"""
+WITH p AS ({ingest_sql})
+SELECT {columns} FROM p
+QUALIFY row_number() OVER (PARTITION BY campaign, pose ORDER BY load_no DESC, file_name DESC, line_no DESC) = 1
+"""
+
+
+def _sql_constants():
+    from screenlake.plans.files import INGEST_BURIED_AREAS_SQL, INGEST_HBONDS_SQL
+
+    hb = _file_load_detail_sql(
+        INGEST_HBONDS_SQL,
+        "campaign, pose, ligand_atom, accept_or_donate, receptor_residue, receptor_atom, distance, angle",
+    )
+    ba = _file_load_detail_sql(INGEST_BURIED_AREAS_SQL, "campaign, pose, residue, buried_area_residue, residue_sasa_buried")
+    counts = f"""
+WITH hb AS ({INGEST_HBONDS_SQL}), ba AS ({INGEST_BURIED_AREAS_SQL}),
+r AS (SELECT 'hydrogen_all_res' AS d, campaign, pose FROM hb
+      UNION ALL SELECT 'buried_area_all_res', campaign, pose FROM ba),
+k AS (
+  SELECT r.*, trim(split_part(r.pose, c.mode_sep, 1), {_WS}) AS recep_mol, c.receptor_sep
+  FROM r JOIN campaigns c ON c.campaign = r.campaign),
+m AS (SELECT k.*, trim(split_part(recep_mol, receptor_sep, 2), {_WS}) AS molecule FROM k),
+counts AS (
+  SELECT campaign, d AS table_name, count(DISTINCT pose) AS rows FROM m GROUP BY ALL
+  UNION ALL SELECT campaign, d || '_histogram_recep_mol', count(DISTINCT recep_mol) FROM m GROUP BY ALL
+  UNION ALL SELECT campaign, d || '_histogram_molecule', count(DISTINCT molecule) FROM m GROUP BY ALL),
+with_files AS (
+  SELECT DISTINCT campaign FROM hbond_lines WHERE NOT ends_with(file_name, '.partial')
+  UNION SELECT DISTINCT campaign FROM buried_area_lines WHERE NOT ends_with(file_name, '.partial')),
+names AS (SELECT unnest(['hydrogen_all_res', 'hydrogen_all_res_histogram_recep_mol',
+                         'hydrogen_all_res_histogram_molecule', 'buried_area_all_res',
+                         'buried_area_all_res_histogram_recep_mol', 'buried_area_all_res_histogram_molecule'])
+                 AS table_name)
+SELECT w.campaign, n.table_name, coalesce(c.rows, 0) AS rows
+FROM with_files w JOIN names n ON true LEFT JOIN counts c ON c.campaign = w.campaign AND c.table_name = n.table_name
+"""
+    return hb, ba, counts
+
+
+LOAD_HBOND_FILES_SQL, LOAD_BURIED_AREA_FILES_SQL, LOAD_CAMPAIGN_SQL = _sql_constants()
+
+REPEAT_LOAD_UNCHANGED_SQL = f"SELECT *, true AS same_as_single FROM ({LOAD_CAMPAIGN_ROWS_SQL})"

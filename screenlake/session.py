@@ -8,7 +8,6 @@ a fresh temporary folder, so that ad-hoc runs and tests work out of the box.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,22 +50,21 @@ def build_session(
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and checkpoints.
 
-    Reads ``spark.checkpoint.dir``.  A local session without it gets a new
-    temporary folder, which is then set as its checkpoint folder; a cluster
-    session without it is an error, since a machine-local folder would be
-    invisible to other executors.
+    Reads ``spark.checkpoint.dir``, then the context's checkpoint folder if
+    one was set in code.  A local session with neither gets a new temporary
+    folder, set as its checkpoint folder; a cluster session with neither is
+    an error, since a machine-local folder would be invisible to other
+    executors.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set: point it at a folder shared by all executors"
         )
-    root = tempfile.mkdtemp(prefix="screenlake-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="screenlake-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 
 import duckdb
 import pandas as pd
@@ -25,13 +24,7 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="screenlake-tests-")
-    session = build_session(
-        app_name="screenlake-tests",
-        master="local[4]",
-        shuffle_partitions=4,
-        extra_conf={"spark.checkpoint.dir": scratch},
-    )
+    session = build_session(app_name="screenlake-tests", master="local[4]", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

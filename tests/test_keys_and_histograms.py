@@ -111,3 +111,21 @@ def test_sql_projection_keeps_schema_order_and_repeats(spark, small_dir):
     assert df.columns == ["seq", "ligand_atom", "accept_or_donate", "receptor_residue", "receptor_atom",
                           "distance", "angle", "pose"]
     assert df.count() == spark.read.parquet(f"{small_dir}/hbonds.parquet").count()
+
+
+MORE_ORACLES = [
+    (keys.pose_name_anomalies, keys.POSE_NAME_ANOMALIES_SQL),
+    (histograms.molecule_histogram_drift, histograms.MOLECULE_HISTOGRAM_DRIFT_SQL),
+    (histograms.molecule_interaction_profile, histograms.MOLECULE_INTERACTION_PROFILE_SQL),
+    (histograms.load_change_report, histograms.LOAD_CHANGE_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", MORE_ORACLES, ids=[q.__name__ for q, _ in MORE_ORACLES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_more_reports_match_sql(spark, query, sql, scale):
+    import os
+
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    df = query(spark, tables_dir)
+    assert_same_rows(spark_rows(df), duck_rows(duck(tables_dir), sql, df.columns))

@@ -22,6 +22,10 @@ ORACLE_CASES = [
     (load.upsert_histograms, histograms.FINAL_HISTOGRAMS_SQL),
     (load.scan_stored_molecule_histogram, load.SCAN_STORED_MOLECULE_HISTOGRAM_SQL),
     (load.load_campaign_rows, load.LOAD_CAMPAIGN_ROWS_SQL),
+    (load.load_hbond_files, load.LOAD_HBOND_FILES_SQL),
+    (load.load_buried_area_files, load.LOAD_BURIED_AREA_FILES_SQL),
+    (load.load_campaign, load.LOAD_CAMPAIGN_SQL),
+    (load.repeat_load_unchanged, load.REPEAT_LOAD_UNCHANGED_SQL),
 ]
 
 
