@@ -39,6 +39,8 @@ COMMIT_LOG_SCHEMA = T.StructType(
 
 # Pseudo-table names used for progress markers in the commit log.
 LOAD_DONE = "_load_done"
+# Partition column naming the parts of an append-only table.
+APPEND_PART = "part"
 
 
 class CampaignStore:
@@ -141,25 +143,24 @@ class CampaignStore:
         rows = self.commits().where(F.col("table_name") == LOAD_DONE).select("version").distinct().collect()
         return sorted(r.version for r in rows)
 
-    # Append-only tables: every published part is read back together.
+    # Append-only tables: parts are ``part=<id>`` folders under one table
+    # root, read with one scan pruned to the published parts.
 
     def stage_append(self, table: StoredTable, rows: DataFrame) -> tuple[str, int, str]:
         """Write ``rows`` as a new part of an append-only table; publish the entry to show it."""
         version = self.version(table.name) + 1
-        path = f"{self.root}/{table.name}/part-{version:08d}-{uuid.uuid4().hex[:12]}"
+        part = f"{version:08d}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{table.name}/{APPEND_PART}={part}"
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in table.schema.fields])
         out.write.mode("errorifexists").partitionBy("campaign").parquet(path)
         return table.name, version, path
 
     def read_appended(self, table: StoredTable) -> DataFrame:
         """All published parts of an append-only table (empty before the first)."""
-        paths = [
-            r.path
-            for r in self.commits().where(F.col("table_name") == table.name).select("path").collect()
-            if r.path
-        ]
-        out = self.spark.createDataFrame([], table.schema)
-        for path in paths:
-            part = self.spark.read.schema(table.schema).parquet(path)
-            out = out.unionByName(part.select(*table.schema.fieldNames()))
-        return out
+        published = self.commits().where(F.col("table_name") == table.name).where(F.col("path").isNotNull())
+        parts = [r.path.rsplit(f"/{APPEND_PART}=", 1)[1] for r in published.select("path").collect()]
+        if not parts:
+            return self.spark.createDataFrame([], table.schema)
+        schema = T.StructType([*table.schema.fields, T.StructField(APPEND_PART, T.StringType())])
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{table.name}")
+        return rows.where(F.col(APPEND_PART).isin(parts)).select(*table.schema.fieldNames())

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from screenlake.operators.joins import broadcast_if_small
 from screenlake.schemas import SOURCE_BURIED, SOURCE_HBONDS
 
 # File-name markers of the two analyses.
@@ -27,6 +28,9 @@ NAME_MARKERS = {SOURCE_HBONDS: "all-residue_hbonds_", SOURCE_BURIED: "all-residu
 
 _RELATIVE = r"([^/]+/load_[0-9]+/[^/]+/[^/]+)$"
 
+# File splits (one per ~128 MB read) up to which their offsets are broadcast.
+MAX_BROADCAST_SPLITS = 2_000_000
+
 
 def read_analysis_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every analysis file under ``root``, numbered from 1 per file."""
@@ -43,9 +47,18 @@ def read_analysis_lines(spark: SparkSession, root: str) -> DataFrame:
     )
     splits = scan.groupBy("path", "block").agg(F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("path", "block", "first_id", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    numbered = scan.join(offsets, ["path", "block"]).select(
+    offsets = splits.select(
+        "path",
+        "block",
+        "first_id",
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"),
         F.regexp_extract("path", _RELATIVE, 1).alias("file_name"),
+    ).cache()
+    # One row per file split (small, kept in memory and recomputed from the
+    # files if an executor is lost): broadcast when the count allows, so lines are
+    # numbered where they were read; beyond that, a shuffle join.
+    numbered = scan.join(broadcast_if_small(offsets, MAX_BROADCAST_SPLITS), ["path", "block"]).select(
+        "file_name",
         (F.col("offset") + F.col("row_id") - F.col("first_id") + 1).alias("line_no"),
         "line",
     )
