@@ -109,13 +109,19 @@ def apply_load(
     the load becomes visible with one commit-log append, together with its
     completion marker.
     """
-    writes = []
+    writes, cached = [], []
     for source in SOURCES:
         if source in rows_by_source:
-            load_rows = rows_by_source[source].where(F.col("load_no") == load_no)
+            # Read once per load and shared by the detail and histogram writes.
+            load_rows = rows_by_source[source].where(F.col("load_no") == load_no).persist()
+            cached.append(load_rows)
             writes += source_load_writes(store, campaigns, source, load_rows, order, parts)
-    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
-        entries = list(pool.map(lambda w: store.stage(*w), writes))
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+            entries = list(pool.map(lambda w: store.stage(*w), writes))
+    finally:
+        for frame in cached:
+            frame.unpersist()
     store.publish(entries + [store.load_done_entry(load_no)], token)
 
 
@@ -148,8 +154,9 @@ def resume_point(store: CampaignStore) -> int | None:
 def stage_parsed_lines(spark: SparkSession, store: CampaignStore, lines: DataFrame, source: str) -> DataFrame:
     """Parse complete files once and keep the rows as a staging table by load."""
     path = f"{store.root}/_staging/{source}-{uuid.uuid4().hex[:12]}"
-    L.ingest(lines, source).write.partitionBy("load_no").parquet(path)
-    return spark.read.parquet(path)
+    parsed = L.ingest(lines, source)
+    parsed.write.partitionBy("load_no").parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path)
 
 
 def stored_row_counts(store: CampaignStore, campaigns: DataFrame, table_names: Sequence[str]) -> DataFrame:
@@ -173,7 +180,12 @@ def new_store(spark: SparkSession, purpose: str) -> CampaignStore:
 def load_typed_rows(
     store: CampaignStore, tables: Tables, sources=SOURCES, parts=ALL_PARTS, **kwargs
 ) -> list[int]:
-    """Run the load job over the typed tables (file order ``seq``)."""
+    """Run the load job over the typed tables (file order ``seq``).
+
+    Each load selects its rows with a ``load_no`` filter, which Parquet
+    pushdown turns into row-group skipping when the input was written load
+    by load; the selected rows are kept for that load's six writes.
+    """
     rows = {s: tables.rows(s) for s in sources}
     return run_loads(store, tables.campaigns, rows, TYPED_ORDER, parts, **kwargs)
 
