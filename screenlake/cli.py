@@ -2,6 +2,8 @@
 
     spark-submit -m screenlake.cli load-files --analysis-root ROOT --campaigns CAMPAIGNS --store STORE
     spark-submit -m screenlake.cli load-rows  --tables-dir DIR --store STORE [--resume]
+    spark-submit -m screenlake.cli stream-files --landing LANDING --campaigns CAMPAIGNS --store STORE \
+        --checkpoint CHECKPOINT [--until-caught-up]
 
 ``load-files`` reads analysis text files laid out as
 ``ROOT/<campaign>/load_<NN>/<batch>/<name>`` and applies every load in order
@@ -9,6 +11,10 @@ to the six tables of each campaign in STORE; ``CAMPAIGNS`` is a Parquet
 dataset of campaign settings (name, separators, cut-offs, receptors).
 ``load-rows`` does the same from typed ``hbonds`` and ``buried_areas``
 tables.  Both print the stored row count of every campaign table.
+``stream-files`` keeps the six tables current from line files landing in
+``LANDING`` (Parquet with ``source, campaign, load_no, file_name, line_no,
+line``, whole analysis files per landed file); it runs until stopped, or
+until the landed files are processed with ``--until-caught-up``.
 """
 
 from __future__ import annotations
@@ -21,6 +27,7 @@ from screenlake.session import build_session
 from screenlake.sources.store import CampaignStore
 from screenlake.sources.tables import Tables
 from screenlake.sources.text import lines_of, read_analysis_lines
+from screenlake.streaming import jobs
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -34,10 +41,24 @@ def main(argv: list[str] | None = None) -> None:
     rows.add_argument("--tables-dir", required=True)
     rows.add_argument("--store", required=True)
     rows.add_argument("--resume", action="store_true", help="continue after the last published load")
+    stream = sub.add_parser("stream-files", help="keep the tables current from landing line files")
+    stream.add_argument("--landing", required=True)
+    stream.add_argument("--campaigns", required=True)
+    stream.add_argument("--store", required=True)
+    stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--until-caught-up", action="store_true")
     args = parser.parse_args(argv)
 
     spark = build_session()
     store = CampaignStore(spark, args.store)
+    if args.command == "stream-files":
+        lines = jobs.line_stream(spark, args.landing, with_source=True)
+        query = jobs.start_campaign_file_stream(
+            lines, spark.read.parquet(args.campaigns), store, args.checkpoint, "campaign_files",
+            available_now=args.until_caught_up,
+        )
+        query.awaitTermination()
+        return
     if args.command == "load-files":
         campaigns = spark.read.parquet(args.campaigns)
         lines = read_analysis_lines(spark, args.analysis_root)

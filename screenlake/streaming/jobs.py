@@ -212,7 +212,12 @@ def start_quarantine_stream(lines: DataFrame, store: CampaignStore, checkpoint:
 
 
 def start_campaign_file_stream(
-    lines: DataFrame, campaigns: DataFrame, store: CampaignStore, checkpoint: str, name: str
+    lines: DataFrame,
+    campaigns: DataFrame,
+    store: CampaignStore,
+    checkpoint: str,
+    name: str,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Streaming load job: arriving whole files update each campaign's six tables.
 
@@ -236,7 +241,7 @@ def start_campaign_file_stream(
                 fresh.unpersist()
         return entries
 
-    return run_stream(lines, exactly_once(store, name, write), checkpoint, name)
+    return run_stream(lines, exactly_once(store, name, write), checkpoint, name, available_now=available_now)
 
 
 def hourly_counts(store: CampaignStore) -> DataFrame:
