@@ -50,11 +50,6 @@ _CURRENT_BURIED_SQL = (
 )
 
 
-def _current_hbonds(t: Tables, keys: tuple[str, ...] = ()) -> DataFrame:
-    cur = current_rows(t.hbonds)
-    return poses.with_pose_keys(cur, t.campaigns, keys) if keys else cur
-
-
 # --- current rows -------------------------------------------------------------
 
 

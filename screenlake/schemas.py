@@ -57,10 +57,6 @@ class StoredTable:
     columns: tuple[tuple[str, T.DataType], ...]
     provenance: tuple[tuple[str, T.DataType], ...]
 
-    @property
-    def is_histogram(self) -> bool:
-        return self.key != "pose"
-
     @property
     def public_columns(self) -> list[str]:
         return ["campaign", *[name for name, _ in self.columns]]

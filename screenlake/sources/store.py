@@ -92,9 +92,6 @@ class CampaignStore:
     def has_token(self, token: str) -> bool:
         return self.commits().where(F.col("token") == token).limit(1).count() > 0
 
-    def tokens(self, prefix: str) -> DataFrame:
-        return self.commits().where(F.startswith(F.col("token"), F.lit(prefix)))
-
     def _append_log(self, entries: list[tuple[str, int, str | None]], token: str | None) -> None:
         """Publish ``(table_name, version, path)`` entries with one log file."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -136,9 +133,6 @@ class CampaignStore:
         """Log entry marking a load as fully applied; publish it with the load's tables."""
         return LOAD_DONE, int(load_no), None
 
-    def mark_load_done(self, load_no: int, token: str | None = None) -> None:
-        self._append_log([self.load_done_entry(load_no)], token)
-
     def completed_loads(self) -> list[int]:
         rows = self.commits().where(F.col("table_name") == LOAD_DONE).select("version").distinct().collect()
         return sorted(r.version for r in rows)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +10,6 @@ from pyspark.sql.utils import CapturedException
 from screenlake.plans import files, histograms, load
 from screenlake.session import new_work_dir
 from screenlake.sources.store import CampaignStore
-from screenlake.sources.tables import Tables
 
 from .conftest import assert_same_rows, duck, duck_rows, spark_rows
 
