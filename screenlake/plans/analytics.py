@@ -523,21 +523,37 @@ WHERE h.distance > c.max_distance OR h.angle > c.max_angle
 
 
 def campaign_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per campaign, load and source: rows, poses, pairs, molecules and receptors."""
+    """Per campaign, load and source: rows, poses, pairs, molecules and receptors.
+
+    One scan per source folds rows into poses, poses into pairs, and pairs
+    into the summary; molecule and receptor are functions of the pair key,
+    so their distinct counts are taken over the (much smaller) pair table.
+    """
     t = Tables(spark, tables_dir)
     out = None
     for source in (SOURCE_HBONDS, SOURCE_BURIED):
         per_pose = t.rows(source).groupBy("campaign", "load_no", "pose").agg(F.count(F.lit(1)).alias("n"))
-        keyed = poses.with_pose_keys(per_pose, t.campaigns, ("recep_mol", "receptor", "molecule"))
-        grain = ["campaign", "load_no"]
-        base = keyed.groupBy(*grain).agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("poses"))
-        parts = [
-            keyed.groupBy(*grain).agg(F.count_distinct(col).alias(name))
-            for col, name in (("recep_mol", "pairs"), ("molecule", "molecules"), ("receptor", "receptors"))
-        ]
-        summary = base
-        for p in parts:
-            summary = summary.join(p, grain)
+        keyed = poses.with_pose_keys(per_pose, t.campaigns, ("recep_mol",))
+        per_pair = keyed.groupBy("campaign", "load_no", "recep_mol").agg(
+            F.sum("n").alias("rows"), F.count(F.lit(1)).alias("poses")
+        )
+        sep = poses.with_separators(per_pair, t.campaigns)
+        rs = F.col(poses.RECEPTOR_SEP)
+        split = sep.select(
+            "campaign",
+            "load_no",
+            "rows",
+            "poses",
+            poses.receptor("recep_mol", rs).alias("receptor"),
+            poses.molecule("recep_mol", rs, "recep_mol").alias("molecule"),
+        )
+        summary = split.groupBy("campaign", "load_no").agg(
+            F.sum("rows").alias("rows"),
+            F.sum("poses").alias("poses"),
+            F.count(F.lit(1)).alias("pairs"),
+            F.count_distinct("molecule").alias("molecules"),
+            F.count_distinct("receptor").alias("receptors"),
+        )
         summary = summary.select(
             "campaign", "load_no", F.lit(source).alias("source"), "rows", "poses", "pairs", "molecules", "receptors"
         )
