@@ -62,3 +62,22 @@ def last_row_per_key(
     )
     best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in carried])
+
+
+def current_residue_sets(df: DataFrame, residue: str, keys: Sequence[str] = POSE_KEY) -> DataFrame:
+    """Per key, the sorted distinct ``residue`` values and row count of its current load.
+
+    Sets and counts are built per (key, load) with map-side partial
+    aggregation (a set holds at most the receptor's residues), then the
+    highest load's set is kept; the rows themselves are shuffled once.
+    Output: ``keys``, ``residues`` (sorted), ``rows``, ``current_load``.
+    """
+    per_load = df.groupBy(*keys, "load_no").agg(
+        F.collect_set(residue).alias("residues"), F.count(F.lit(1)).alias("rows")
+    )
+    latest = per_load.groupBy(*keys).agg(
+        F.max_by("residues", "load_no").alias("residues"),
+        F.max_by("rows", "load_no").alias("rows"),
+        F.max("load_no").alias("current_load"),
+    )
+    return latest.withColumn("residues", F.array_sort("residues"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from screenlake.functions import poses
-from screenlake.operators.current import current_rows, last_row_per_key
+from screenlake.operators.current import current_residue_sets, current_rows, last_row_per_key
 from screenlake.operators.joins import broadcast_if_small
 from screenlake.schemas import BURIED_COLUMNS, HBOND_COLUMNS, SOURCE_BURIED, SOURCE_HBONDS
 from screenlake.sources.tables import Tables
@@ -216,14 +216,8 @@ SELECT campaign, recep_mol, pose, bonds, poses FROM r WHERE rn = 1
 def interaction_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pose's sorted set of bonded receptor residues, from its current rows."""
     t = Tables(spark, tables_dir)
-    per_residue = (
-        current_rows(t.hbonds)
-        .groupBy("campaign", "pose", "receptor_residue")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return per_residue.groupBy("campaign", "pose").agg(
-        F.sort_array(F.collect_list("receptor_residue")).alias("residues"), F.sum("n").alias("bonds")
-    )
+    sets = current_residue_sets(t.hbonds, "receptor_residue")
+    return sets.select("campaign", "pose", "residues", F.col("rows").alias("bonds"))
 
 
 INTERACTION_FINGERPRINTS_SQL = f"""
@@ -233,14 +227,13 @@ FROM cur GROUP BY ALL
 """
 
 
-def pose_residue_sets(cur: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Distinct ``(campaign, receptor, residues)`` sets with the number of poses having each.
+def pose_residue_sets(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Distinct ``(campaign, receptor, residues)`` current sets with the number of poses having each.
 
     Poses with the same residue set are counted together, so later pair
     work runs once per distinct set rather than once per pose.
     """
-    per_residue = cur.select("campaign", "pose", "receptor_residue").distinct()
-    sets = per_residue.groupBy("campaign", "pose").agg(F.sort_array(F.collect_list("receptor_residue")).alias("residues"))
+    sets = current_residue_sets(rows, "receptor_residue").select("campaign", "pose", "residues")
     keyed = poses.with_pose_keys(sets, campaigns, ("receptor",))
     return keyed.groupBy("campaign", "receptor", "residues").agg(F.count(F.lit(1)).alias("poses"))
 
@@ -267,7 +260,7 @@ def residue_pairs(sets: DataFrame) -> DataFrame:
 def residue_pair_cooccurrence(spark: SparkSession, tables_dir: str, top_n: int = 50) -> DataFrame:
     """Top residue pairs per campaign receptor bonded together by the same pose."""
     t = Tables(spark, tables_dir)
-    pairs = residue_pairs(pose_residue_sets(current_rows(t.hbonds), t.campaigns))
+    pairs = residue_pairs(pose_residue_sets(t.hbonds, t.campaigns))
     w = Window.partitionBy("campaign", "receptor").orderBy(F.desc("poses"), F.asc("residue_a"), F.asc("residue_b"))
     ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
     return ranked.select("campaign", "receptor", "rank", "residue_a", "residue_b", "poses")
@@ -318,15 +311,13 @@ FROM m JOIN c ON c.campaign = m.campaign WHERE nr = 1 AND campaign_receptors >=
 def bonded_and_buried_residues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pose in both analyses: residues that both hydrogen-bond and are buried."""
     t = Tables(spark, tables_dir)
-    bonded = current_rows(t.hbonds).select("campaign", "pose", F.col("receptor_residue").alias("residue")).distinct()
-    buried = current_rows(t.buried_areas).select("campaign", "pose", "residue").distinct()
-    b_sets = bonded.groupBy("campaign", "pose").agg(F.collect_list("residue").alias("b"))
-    u_sets = buried.groupBy("campaign", "pose").agg(F.collect_list("residue").alias("u"))
-    joined = b_sets.join(u_sets, ["campaign", "pose"])
+    bonded = current_residue_sets(t.hbonds, "receptor_residue").select("campaign", "pose", F.col("residues").alias("b"))
+    buried = current_residue_sets(t.buried_areas, "residue").select("campaign", "pose", F.col("residues").alias("u"))
+    joined = bonded.join(buried, ["campaign", "pose"])
     return joined.select(
         "campaign",
         "pose",
-        F.sort_array(F.array_intersect("b", "u")).alias("shared"),
+        F.array_sort(F.array_intersect("b", "u")).alias("shared"),
         F.size("b").cast("bigint").alias("bonded"),
         F.size("u").cast("bigint").alias("buried"),
     )

@@ -18,12 +18,13 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenlake.functions import poses
 from screenlake.operators import graph as G
-from screenlake.operators.current import current_rows
+from screenlake.operators.current import current_residue_sets
+from screenlake.operators.joins import broadcast_if_small
 from screenlake.plans.analytics import pose_residue_sets, residue_pairs
 from screenlake.sources.tables import Tables
 
@@ -31,11 +32,14 @@ from screenlake.sources.tables import Tables
 # that does not occur in either).
 SITE_SEP = "\x1f"
 
+# Receptors (one popularity map each) up to which the maps are broadcast.
+MAX_BROADCAST_RECEPTORS = 100_000
+
 
 def residue_network_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of each receptor residue in the residue co-bonding network."""
     t = Tables(spark, tables_dir)
-    sets = pose_residue_sets(current_rows(t.hbonds), t.campaigns)
+    sets = pose_residue_sets(t.hbonds, t.campaigns)
     pairs = residue_pairs(sets)
     forward = pairs.select("campaign", "receptor", F.col("residue_a").alias("src"), F.col("residue_b").alias("dst"), F.col("poses").alias("w"))
     backward = forward.select("campaign", "receptor", F.col("dst").alias("src"), F.col("src").alias("dst"), "w")
@@ -52,10 +56,10 @@ def residue_network_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def molecule_residue_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of molecules linked through shared bonded sites."""
     t = Tables(spark, tables_dir)
-    per_pose = current_rows(t.hbonds).select("campaign", "pose", "receptor_residue").distinct()
-    keyed = poses.with_pose_keys(per_pose, t.campaigns, ("receptor", "molecule"))
-    site = F.concat_ws(SITE_SEP, "receptor", "receptor_residue")
-    links = keyed.select("campaign", "molecule", site.alias("site")).distinct()
+    sets = current_residue_sets(t.hbonds, "receptor_residue").select("campaign", "pose", "residues")
+    keyed = poses.with_pose_keys(sets, t.campaigns, ("receptor", "molecule"))
+    sites = F.transform("residues", lambda r: F.concat_ws(SITE_SEP, F.col("receptor"), r))
+    links = keyed.select("campaign", "molecule", F.explode(sites).alias("site")).distinct()
     anchors = links.groupBy("campaign", "molecule").agg(F.min("site").alias("anchor"))
     star = links.join(anchors, ["campaign", "molecule"]).select(
         "campaign", F.col("anchor").alias("node"), F.col("site").alias("other")
@@ -80,21 +84,30 @@ def interaction_profile_clusters(spark: SparkSession, tables_dir: str, anchors:
     most poses of the receptor bond (ties by residue name); poses sharing the
     same anchors form one family.  Output per pose: its fingerprint, its
     family (anchors joined with ``+``) and the family's size.
+
+    Residue popularity has one entry per receptor residue, so it is
+    broadcast (after a size check) as a map per receptor, and anchors are
+    picked per pose with array functions, without regrouping the poses.
     """
     t = Tables(spark, tables_dir)
-    per_pose = current_rows(t.hbonds).select("campaign", "pose", "receptor_residue").distinct()
-    keyed = poses.with_pose_keys(per_pose, t.campaigns, ("receptor",))
-    popularity = keyed.groupBy("campaign", "receptor", "receptor_residue").agg(F.count(F.lit(1)).alias("pop"))
-    scored = keyed.join(popularity, ["campaign", "receptor", "receptor_residue"])
-    ranked = scored.groupBy("campaign", "receptor", "pose").agg(
-        F.sort_array(F.collect_list(F.struct((-F.col("pop")).alias("neg_pop"), "receptor_residue"))).alias("by_pop"),
-        F.sort_array(F.collect_list("receptor_residue")).alias("residues"),
+    sets = current_residue_sets(t.hbonds, "receptor_residue").select("campaign", "pose", "residues")
+    keyed = poses.with_pose_keys(sets, t.campaigns, ("receptor",))
+    popularity = (
+        keyed.select("campaign", "receptor", F.explode("residues").alias("residue"))
+        .groupBy("campaign", "receptor", "residue")
+        .agg(F.count(F.lit(1)).alias("pop"))
+        .groupBy("campaign", "receptor")
+        .agg(F.map_from_entries(F.collect_list(F.struct("residue", "pop"))).alias("pop"))
+    )
+    scored = keyed.join(broadcast_if_small(popularity, MAX_BROADCAST_RECEPTORS), ["campaign", "receptor"])
+    by_pop = F.sort_array(
+        F.transform("residues", lambda r: F.struct((-F.element_at(F.col("pop"), r)).alias("neg_pop"), r.alias("residue")))
     )
-    top = F.transform(F.slice("by_pop", 1, anchors), lambda s: s["receptor_residue"])
-    families = ranked.select(
+    top = F.transform(F.slice(by_pop, 1, anchors), lambda x: x["residue"])
+    families = scored.select(
         "campaign", "receptor", "pose", "residues", F.array_join(F.sort_array(top), "+").alias("family")
     )
-    size = F.count(F.lit(1)).over(Window.partitionBy("campaign", "receptor", "family"))
-    return families.withColumn("family_poses", size).select(
+    sizes = families.groupBy("campaign", "receptor", "family").agg(F.count(F.lit(1)).alias("family_poses"))
+    return families.join(sizes, ["campaign", "receptor", "family"]).select(
         "campaign", "receptor", "pose", "family", "family_poses", "residues"
     )
