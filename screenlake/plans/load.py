@@ -109,19 +109,15 @@ def apply_load(
     the load becomes visible with one commit-log append, together with its
     completion marker.
     """
-    writes, cached = [], []
+    writes = []
     for source in SOURCES:
         if source in rows_by_source:
-            # Read once per load and shared by the detail and histogram writes.
-            load_rows = rows_by_source[source].where(F.col("load_no") == load_no).persist()
-            cached.append(load_rows)
+            # Each write re-reads only the columns it needs; the histograms
+            # need three narrow ones, cheaper than caching whole rows.
+            load_rows = rows_by_source[source].where(F.col("load_no") == load_no)
             writes += source_load_writes(store, campaigns, source, load_rows, order, parts)
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
-            entries = list(pool.map(lambda w: store.stage(*w), writes))
-    finally:
-        for frame in cached:
-            frame.unpersist()
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        entries = list(pool.map(lambda w: store.stage(*w), writes))
     store.publish(entries + [store.load_done_entry(load_no)], token)
 
 
@@ -184,7 +180,7 @@ def load_typed_rows(
 
     Each load selects its rows with a ``load_no`` filter, which Parquet
     pushdown turns into row-group skipping when the input was written load
-    by load; the selected rows are kept for that load's six writes.
+    by load.
     """
     rows = {s: tables.rows(s) for s in sources}
     return run_loads(store, tables.campaigns, rows, TYPED_ORDER, parts, **kwargs)
