@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 POSE_KEY = ("campaign", "pose")
@@ -81,3 +81,20 @@ def current_residue_sets(df: DataFrame, residue: str, keys: Sequence[str] = POSE
         F.max("load_no").alias("current_load"),
     )
     return latest.withColumn("residues", F.array_sort("residues"))
+
+
+def current_group_aggregates(
+    df: DataFrame, extra_keys: Sequence[str], aggs: Sequence[Column], keys: Sequence[str] = POSE_KEY
+) -> DataFrame:
+    """Aggregates of each key's current rows, per key and ``extra_keys``.
+
+    Rows are first aggregated per (key, load, extra keys), combining map-side
+    so raw rows cross the network once; the window then keeps each key's
+    highest load over already aggregated rows (at most loads x extra values
+    per key).  ``aggs`` must be re-aggregatable by callers (counts, sums,
+    minima, maxima).  Output: ``keys``, ``extra_keys``, ``load_no`` and the
+    aggregates.
+    """
+    per = df.groupBy(*keys, "load_no", *extra_keys).agg(*aggs)
+    latest = F.max("load_no").over(Window.partitionBy(*keys))
+    return per.withColumn("_latest", latest).where(F.col("load_no") == F.col("_latest")).drop("_latest")

@@ -20,7 +20,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from screenlake.functions import poses
-from screenlake.operators.current import current_residue_sets, current_rows, last_row_per_key
+from screenlake.operators.current import (
+    current_group_aggregates,
+    current_residue_sets,
+    current_rows,
+    last_row_per_key,
+)
 from screenlake.operators.joins import broadcast_if_small
 from screenlake.schemas import BURIED_COLUMNS, HBOND_COLUMNS, SOURCE_BURIED, SOURCE_HBONDS
 from screenlake.sources.tables import Tables
@@ -113,11 +118,7 @@ FROM l WHERE prev_load_no IS NOT NULL
 def residue_hbond_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per receptor residue: current bonds, distinct poses and distinct molecules."""
     t = Tables(spark, tables_dir)
-    per_pose = (
-        current_rows(t.hbonds)
-        .groupBy("campaign", "pose", "receptor_residue")
-        .agg(F.count(F.lit(1)).alias("bonds"))
-    )
+    per_pose = current_group_aggregates(t.hbonds, ["receptor_residue"], [F.count(F.lit(1)).alias("bonds")])
     keyed = poses.with_pose_keys(per_pose, t.campaigns, ("receptor", "molecule"))
     return keyed.groupBy("campaign", "receptor", "receptor_residue").agg(
         F.sum("bonds").alias("bonds"),
@@ -137,12 +138,24 @@ FROM k GROUP BY ALL
 def residue_burial_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per receptor residue: how much current buried-area rows bury it."""
     t = Tables(spark, tables_dir)
-    cur = poses.with_pose_keys(current_rows(t.buried_areas), t.campaigns, ("receptor",))
-    agg = cur.groupBy("campaign", "receptor", "residue").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("buried_area_residue").alias("total_area"),
-        F.avg("residue_sasa_buried").alias("mean_sasa"),
-        F.max("buried_area_residue").alias("max_area"),
+    per_pose = current_group_aggregates(
+        t.buried_areas,
+        ["residue"],
+        [
+            F.count(F.lit(1)).alias("rows"),
+            F.sum("buried_area_residue").alias("area"),
+            F.sum("residue_sasa_buried").alias("sasa"),
+            F.count("residue_sasa_buried").alias("sasa_n"),
+            F.max("buried_area_residue").alias("max_area"),
+        ],
+    )
+    keyed = poses.with_pose_keys(per_pose, t.campaigns, ("receptor",))
+    agg = keyed.groupBy("campaign", "receptor", "residue").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("area").alias("total_area"),
+        F.sum("sasa").alias("sasa"),
+        F.sum("sasa_n").alias("sasa_n"),
+        F.max("max_area").alias("max_area"),
     )
     return agg.select(
         "campaign",
@@ -151,7 +164,7 @@ def residue_burial_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         "rows",
         "total_area",
         (F.col("total_area") / F.col("rows")).alias("mean_area"),
-        "mean_sasa",
+        F.when(F.col("sasa_n") > 0, F.col("sasa") / F.col("sasa_n")).alias("mean_sasa"),
         "max_area",
     )
 
@@ -171,7 +184,7 @@ def top_buried_poses(spark: SparkSession, tables_dir: str, top_n: int = 100) ->
     # Areas are summed as exact decimals so that equal totals tie exactly and
     # the pose name decides, whatever order the partial sums were added in.
     exact = F.col("buried_area_residue").cast(EXACT_AREA)
-    per_pose = current_rows(t.buried_areas).groupBy("campaign", "pose").agg(F.sum(exact).alias("exact_area"))
+    per_pose = current_group_aggregates(t.buried_areas, [], [F.sum(exact).alias("exact_area")])
     keyed = poses.with_pose_keys(per_pose, t.campaigns, ("receptor",))
     w = Window.partitionBy("campaign", "receptor").orderBy(F.desc("exact_area"), F.asc("pose"))
     ranked = keyed.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
@@ -193,7 +206,7 @@ FROM r WHERE rank <= 100
 def best_mode_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per receptor-molecule pair, the pose (docking mode) with the most current bonds."""
     t = Tables(spark, tables_dir)
-    per_pose = current_rows(t.hbonds).groupBy("campaign", "pose").agg(F.count(F.lit(1)).alias("bonds"))
+    per_pose = current_group_aggregates(t.hbonds, [], [F.count(F.lit(1)).alias("bonds")])
     keyed = poses.with_pose_keys(per_pose, t.campaigns, ("recep_mol",))
     # Most bonds first, then the smaller pose: the minimum of (-bonds, pose).
     rank_key = F.struct((-F.col("bonds")).alias("neg_bonds"), F.col("pose"))
@@ -284,7 +297,7 @@ SELECT campaign, receptor, CAST(rank AS INTEGER) AS rank, residue_a, residue_b,
 def receptor_selectivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Molecules whose current bonds all fall on one receptor, in multi-receptor campaigns."""
     t = Tables(spark, tables_dir)
-    per_pose = current_rows(t.hbonds).groupBy("campaign", "pose").agg(F.count(F.lit(1)).alias("bonds"))
+    per_pose = current_group_aggregates(t.hbonds, [], [F.count(F.lit(1)).alias("bonds")])
     keyed = poses.with_pose_keys(per_pose, t.campaigns, ("receptor", "molecule"))
     per_mol = keyed.groupBy("campaign", "molecule").agg(
         F.sum("bonds").alias("bonds"),
