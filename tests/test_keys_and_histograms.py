@@ -44,6 +44,9 @@ POSE_CASES = [
     ("r_-_m\x0b+----+1", "r_-_m", "m", "r", "1"),
     ("_-_m+----+1", "_-_m", "m", "", "1"),
     ("r_-_+----+1", "r_-_", "", "r", "1"),
+    ("r_-_m+----+----+2", "r_-_m", "m", "r", "----+2"),
+    ("r_-__-_m+----+1", "r_-__-_m", "", "r", "1"),
+    ("r_-_m+----++----+3", "r_-_m", "m", "r", ""),
 ]
 
 
