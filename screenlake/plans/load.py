@@ -170,7 +170,7 @@ def stored_row_counts(store: CampaignStore, campaigns: DataFrame, table_names: S
 
 
 def new_store(spark: SparkSession, purpose: str) -> CampaignStore:
-    return CampaignStore(spark, new_work_dir(spark, purpose))
+    return CampaignStore(spark, new_work_dir(spark, purpose), new=True)
 
 
 def load_typed_rows(

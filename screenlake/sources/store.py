@@ -46,18 +46,22 @@ APPEND_PART = "part"
 class CampaignStore:
     """Versioned per-campaign tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
+        """Open the store at ``root``; ``new`` says the folder was just made and is empty."""
         self.spark = spark
         self.root = root.rstrip("/")
         # Latest (version, path) per table, read from the log once; the
         # single writer keeps it current as it publishes.
-        self._heads: dict[str, tuple[int, str | None]] | None = None
+        self._heads: dict[str, tuple[int, str | None]] | None = {} if new else None
+        self._log_empty = new
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/_commits"
 
     def commits(self) -> DataFrame:
+        if self._log_empty:
+            return self.spark.createDataFrame([], COMMIT_LOG_SCHEMA)
         try:
             return self.spark.read.schema(COMMIT_LOG_SCHEMA).parquet(self.log_path)
         except AnalysisException:
@@ -65,6 +69,9 @@ class CampaignStore:
 
     def refresh(self) -> None:
         """Re-read the latest version of every table from the commit log."""
+        if self._log_empty:
+            self._heads = {}
+            return
         latest = self.commits().groupBy("table_name").agg(F.max(F.struct("version", "path")).alias("v"))
         self._heads = {r.table_name: (r.v.version, r.v.path) for r in latest.collect()}
 
@@ -97,6 +104,7 @@ class CampaignStore:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(name, version, path, token, now) for name, version, path in entries]
         self.spark.createDataFrame(rows, COMMIT_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._log_empty = False
         if self._heads is not None:
             for name, version, path in entries:
                 if version > self._heads.get(name, (0, None))[0]:
