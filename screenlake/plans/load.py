@@ -43,7 +43,7 @@ from screenlake.schemas import (
 )
 from screenlake.session import new_work_dir
 from screenlake.sources import lines as L
-from screenlake.sources.store import CampaignStore
+from screenlake.sources.store import LOAD_DONE, CampaignStore
 from screenlake.sources.tables import Tables
 
 SOURCES = (SOURCE_HBONDS, SOURCE_BURIED)
@@ -415,3 +415,42 @@ FROM with_files w JOIN names n ON true LEFT JOIN counts c ON c.campaign = w.camp
 LOAD_HBOND_FILES_SQL, LOAD_BURIED_AREA_FILES_SQL, LOAD_CAMPAIGN_SQL = _sql_constants()
 
 REPEAT_LOAD_UNCHANGED_SQL = f"SELECT *, true AS same_as_single FROM ({LOAD_CAMPAIGN_ROWS_SQL})"
+
+
+def version_row_counts(store: CampaignStore) -> DataFrame:
+    """Rows per campaign in every published version of every table, with the load that wrote it.
+
+    A load's table versions are published in one log append together with
+    the load's completion marker, so they share its commit time.
+    """
+    markers = store.commits().where(F.col("table_name") == LOAD_DONE).select("version", "committed_at").collect()
+    load_at = {m.committed_at: m.version for m in markers}
+    out = None
+    for v in store.history().orderBy("table_name", "version").collect():
+        part = (
+            store.read_version(v.table_name, v.path)
+            .groupBy("campaign")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(
+                F.lit(v.table_name).alias("table_name"),
+                F.lit(v.version).cast("int").alias("version"),
+                F.lit(load_at.get(v.committed_at)).cast("int").alias("load_no"),
+                "campaign",
+                "rows",
+                F.lit(v.committed_at).alias("committed_at"),
+            )
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit of a load run: stored rows per campaign after each load, for each table.
+
+    Runs the load job over the typed tables into a fresh store and reports,
+    per table version (one per load), the rows each campaign holds, so a
+    team can see how much every load added or replaced.
+    """
+    store = new_store(spark, "load_history")
+    load_typed_rows(store, Tables(spark, tables_dir))
+    return version_row_counts(store)

@@ -166,3 +166,18 @@ class CampaignStore:
         schema = T.StructType([*table.schema.fields, T.StructField(APPEND_PART, T.StringType())])
         rows = self.spark.read.schema(schema).parquet(f"{self.root}/{table.name}")
         return rows.where(F.col(APPEND_PART).isin(parts)).select(*table.schema.fieldNames())
+
+    def history(self) -> DataFrame:
+        """Every published version of the six tables: ``table_name, version, path, committed_at``."""
+        from screenlake.schemas import STORED_TABLES
+
+        return (
+            self.commits()
+            .where(F.col("table_name").isin(list(STORED_TABLES)))
+            .select("table_name", "version", "path", "committed_at")
+        )
+
+    def read_version(self, table: StoredTable | str, path: str) -> DataFrame:
+        """The rows of one published version of a table."""
+        table = stored_table(table) if isinstance(table, str) else table
+        return self.spark.read.schema(table.schema).parquet(path).select(*table.schema.fieldNames())

@@ -143,3 +143,19 @@ def test_load_campaign_counts_match_file_load(spark, small_dir):
     for campaign, n in per_campaign.items():
         assert counts[(campaign, "hydrogen_all_res")] == n
     assert len(counts) == 6 * len({c for c, _ in counts})
+
+
+def test_load_history_never_loses_rows(spark, small_dir):
+    history = load.load_history(spark, small_dir).collect()
+    by_key: dict = {}
+    for r in history:
+        by_key.setdefault((r.table_name, r.campaign), []).append((r.version, r.load_no, r.rows))
+    assert by_key
+    for series in by_key.values():
+        series.sort()
+        assert [load_no for _, load_no, _ in series] == sorted(load_no for _, load_no, _ in series)
+        rows = [n for _, _, n in series]
+        assert rows == sorted(rows)
+    final = {(r.campaign, r.table_name): r.rows for r in load.load_campaign_rows(spark, small_dir).collect()}
+    for (table, campaign), series in by_key.items():
+        assert series[-1][2] == final[(campaign, table)]
