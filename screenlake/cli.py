@@ -1,8 +1,8 @@
-"""Command-line entry of the load jobs, for ``spark-submit``.
+"""Command-line entry of the load jobs, for ``spark-submit`` (or ``python -m screenlake.cli``).
 
-    spark-submit -m screenlake.cli load-files --analysis-root ROOT --campaigns CAMPAIGNS --store STORE
-    spark-submit -m screenlake.cli load-rows  --tables-dir DIR --store STORE [--resume]
-    spark-submit -m screenlake.cli stream-files --landing LANDING --campaigns CAMPAIGNS --store STORE \
+    spark-submit --py-files screenlake.zip screenlake/cli.py load-files --analysis-root ROOT --campaigns CAMPAIGNS --store STORE
+    spark-submit --py-files screenlake.zip screenlake/cli.py load-rows  --tables-dir DIR --store STORE [--resume]
+    spark-submit --py-files screenlake.zip screenlake/cli.py stream-files --landing LANDING --campaigns CAMPAIGNS --store STORE \
         --checkpoint CHECKPOINT [--until-caught-up]
 
 ``load-files`` reads analysis text files laid out as
