@@ -101,7 +101,7 @@ def interaction_profile_clusters(spark: SparkSession, tables_dir: str, anchors:
     )
     scored = keyed.join(broadcast_if_small(popularity, MAX_BROADCAST_RECEPTORS), ["campaign", "receptor"])
     by_pop = F.sort_array(
-        F.transform("residues", lambda r: F.struct((-F.element_at(F.col("pop"), r)).alias("neg_pop"), r.alias("residue")))
+        F.transform("residues", lambda r: F.struct((-F.try_element_at(F.col("pop"), r)).alias("neg_pop"), r.alias("residue")))
     )
     top = F.transform(F.slice(by_pop, 1, anchors), lambda x: x["residue"])
     families = scored.select(
