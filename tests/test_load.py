@@ -159,3 +159,21 @@ def test_load_history_never_loses_rows(spark, small_dir):
     final = {(r.campaign, r.table_name): r.rows for r in load.load_campaign_rows(spark, small_dir).collect()}
     for (table, campaign), series in by_key.items():
         assert series[-1][2] == final[(campaign, table)]
+
+
+def test_keyed_store_path_reduces_each_load_before_writing(spark):
+    from screenlake.sources.keyed_sink import load_into_keyed_store
+
+    rows = spark.createDataFrame(TWO_LOADS, ROW_SCHEMA)
+    seen = []
+
+    def options(source, table):
+        seen.append(table.name)
+        return {}
+
+    load_into_keyed_store({"buried_areas": rows}, _campaigns(spark), load.TYPED_ORDER, [1, 2], "noop", options)
+    assert seen == [
+        "buried_area_all_res",
+        "buried_area_all_res_histogram_recep_mol",
+        "buried_area_all_res_histogram_molecule",
+    ] * 2
