@@ -106,3 +106,35 @@ def test_hourly_counts_keep_late_rows(spark):
     got = sorted((r.hour, r.bonds) for r in jobs.hourly_counts(store).collect())
     assert got == [(dt.datetime(2026, 2, 27, 9), 1), (dt.datetime(2026, 3, 1, 10), 2)]
     assert jobs.hourly_counts(store).where(F.col("bonds") <= 0).count() == 0
+
+
+LINES = "campaign string, load_no int, file_name string, line_no bigint, line string"
+# Two small bond files, made up for the test.
+FILE_A = [
+    ("c", 1, "c/load_01/b0/all-residue_hbonds_4.0A_30.0deg.dat", 1, "# ligand_atom\tx"),
+    ("c", 1, "c/load_01/b0/all-residue_hbonds_4.0A_30.0deg.dat", 2, "LIG-O\taccepts_from\tASP-1\tN\t2.5\t10.0\tr_-_m+----+1"),
+    ("c", 1, "c/load_01/b0/all-residue_hbonds_4.0A_30.0deg.dat", 3, "LIG-N\tdonates_to\tGLY-2\tO\t3.0\t20.0\tr_-_m+----+2"),
+]
+FILE_B = [
+    ("c", 1, "c/load_01/b1/all-residue_hbonds_4.0A_30.0deg.dat", 1, "# ligand_atom\tx"),
+    ("c", 1, "c/load_01/b1/all-residue_hbonds_4.0A_30.0deg.dat", 2, "LIG-O\taccepts_from\tSER-3\tOG\t1.5\t5.0\tr_-_n+----+1"),
+]
+PARTIAL = [
+    ("c", 1, "c/load_01/b2/all-residue_hbonds_4.0A_30.0deg.dat.partial", 1, "# ligand_atom\tx"),
+    ("c", 1, "c/load_01/b2/all-residue_hbonds_4.0A_30.0deg.dat.partial", 2, "LIG-O\taccepts_from\tSER-3"),
+]
+
+
+def test_line_ingest_takes_each_file_once(spark):
+    root = new_work_dir(spark, "line-stream-test")
+    landing, checkpoint = f"{root}/landing", f"{root}/checkpoint"
+    store = CampaignStore(spark, f"{root}/store", new=True)
+    batches = [FILE_A, FILE_B + PARTIAL, FILE_A]  # the last batch re-delivers file A
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, LINES).coalesce(1).write.mode("append").parquet(landing)
+        if i in (1, 2):
+            query = jobs.start_line_ingest_stream(jobs.line_stream(spark, landing), store, "hbonds", checkpoint, "lines")
+            query.awaitTermination()
+            assert query.exception() is None
+    got = sorted((r.file_name.split("/")[2], r.line_no, r.receptor_residue) for r in jobs.ingested_rows(store, "hbonds").collect())
+    assert got == [("b0", 2, "ASP-1"), ("b0", 3, "GLY-2"), ("b1", 2, "SER-3")]
