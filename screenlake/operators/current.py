@@ -9,7 +9,10 @@ an earlier load said about the poses it holds.  Two views follow:
   latest in file order within that load.
 
 Both are written as aggregations over ``(campaign, pose)`` so that partial
-(map-side) aggregation absorbs hot poses; nothing is collected per group.
+(map-side) aggregation absorbs hot poses; nothing unbounded is collected per
+group.  Reports that only need counts, sums or residue sets of current rows
+aggregate per (pose, load) first and then keep the latest load, so raw rows
+cross the network once.
 """
 
 from __future__ import annotations

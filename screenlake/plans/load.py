@@ -11,8 +11,9 @@ bonds, then buried areas), the job
 Upserts replace the stored row of every key the load holds and keep all
 other keys, so applying a load twice changes nothing and a run stopped part
 way can simply be rerun from the load it stopped in.  Every table write is
-a new version of that table in the :class:`CampaignStore`, published only
-once complete.
+a new version of that table in the :class:`CampaignStore`; the six writes of
+a load run as concurrent Spark jobs and are published together, with the
+load's completion marker, in one commit-log append.
 
 Rows come either from typed tables (file order ``seq``) or from analysis
 file lines parsed by :func:`screenlake.sources.lines.ingest` (file order
@@ -23,8 +24,8 @@ staging table partitioned by load, so each load reads only its own part.
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
