@@ -2,7 +2,7 @@
 
 Spark builds and aggregates the graphs (edge weights are counts over all
 poses); these functions then solve one graph per group inside one task.
-They are used only where a group's graph is bounded by reference data that
+They are used only where a group's graph is bounded by lookup data that
 does not grow with the tables: the residues of a receptor, or the
 (receptor, residue) sites of a campaign.
 """

@@ -1,10 +1,9 @@
 """Loading into an external store that upserts by primary key on insert.
 
 Some teams keep the six campaign tables in a wide-column database whose
-insert replaces the row with the same primary key (for example Apache
-Cassandra through its Spark connector, format
-``org.apache.spark.sql.cassandra`` with ``keyspace`` and ``table`` options).
-There an upsert needs no merge: each load is reduced to one row per key and
+insert replaces the row with the same primary key, written through the
+database's Spark connector (a data source ``format`` with options naming
+the key space and table).  There an upsert needs no merge: each load is reduced to one row per key and
 appended, loads in order.  The reduction must come first, because the
 parallel writes of one job have no order among themselves.
 
