@@ -3,9 +3,10 @@
 Some teams keep the six campaign tables in a wide-column database whose
 insert replaces the row with the same primary key, written through the
 database's Spark connector (a data source ``format`` with options naming
-the key space and table).  There an upsert needs no merge: each load is reduced to one row per key and
-appended, loads in order.  The reduction must come first, because the
-parallel writes of one job have no order among themselves.
+the key space and table).  There an upsert needs no merge: each load is
+reduced to one row per key and appended, loads in order.  The reduction
+must come first, because the parallel writes of one job have no order
+among themselves.
 
 The connector is not part of this library and this path is untested here;
 :func:`load_into_keyed_store` is exercised in the tests with Spark's no-op
