@@ -19,8 +19,10 @@ from screenlake.sources.tables import Tables
 # inside the errors the reports promise (5% and 3%).
 DISTINCT_MOLECULES_RSD = 0.01
 DISTINCT_POSES_RSD = 0.005
-# Quantile sketch accuracy: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
+# Quantile sketch accuracy: rank error at most n / accuracy, i.e. 0.1% of a
+# group's rows, a tenth of the 1% the report allows; the sketch kept per
+# group grows with the accuracy, so it is not set higher than needed.
+QUANTILE_ACCURACY = 1_000
 # Share of a receptor's bonds from which a residue is a heavy hitter.
 HEAVY_HITTER_SHARE = 0.05
 
