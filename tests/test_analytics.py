@@ -42,3 +42,12 @@ def test_matches_sql(spark, query, sql, scale):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     df = query(spark, tables_dir)
     assert_same_rows(spark_rows(df), duck_rows(duck(tables_dir), sql, df.columns))
+
+
+def test_campaign_overview_matches_sql(spark):
+    from screenlake.plans import overview
+
+    for scale in ("sf0.01", "odd"):
+        tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+        df = overview.campaign_overview(spark, tables_dir)
+        assert_same_rows(spark_rows(df), duck_rows(duck(tables_dir), overview.CAMPAIGN_OVERVIEW_SQL, df.columns))
