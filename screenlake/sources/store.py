@@ -34,6 +34,8 @@ COMMIT_LOG_SCHEMA = T.StructType(
         T.StructField("path", T.StringType()),
         T.StructField("token", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
+        # Parts of an append-only table that this entry supersedes (compaction).
+        T.StructField("replaces", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -99,10 +101,11 @@ class CampaignStore:
     def has_token(self, token: str) -> bool:
         return self.commits().where(F.col("token") == token).limit(1).count() > 0
 
-    def _append_log(self, entries: list[tuple[str, int, str | None]], token: str | None) -> None:
-        """Publish ``(table_name, version, path)`` entries with one log file."""
+    def _append_log(self, entries: list[tuple], token: str | None) -> None:
+        """Publish ``(table_name, version, path[, replaces])`` entries with one log file."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(name, version, path, token, now) for name, version, path in entries]
+        rows = [(e[0], e[1], e[2], token, now, e[3] if len(e) > 3 else None) for e in entries]
+        entries = [e[:3] for e in entries]
         self.spark.createDataFrame(rows, COMMIT_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         self._log_empty = False
         if self._heads is not None:
@@ -157,16 +160,37 @@ class CampaignStore:
         out.write.mode("errorifexists").partitionBy("campaign").parquet(path)
         return table.name, version, path
 
+    def _live_parts(self, table: StoredTable) -> list[str]:
+        """Published part ids of an append-only table, minus those compacted away."""
+        log = self.commits().where(F.col("table_name") == table.name).where(F.col("path").isNotNull())
+        entries = log.select("path", "replaces").collect()
+        replaced = {p for e in entries for p in (e.replaces or [])}
+        return [e.path.rsplit(f"/{APPEND_PART}=", 1)[1] for e in entries if e.path not in replaced]
+
     def read_appended(self, table: StoredTable) -> DataFrame:
-        """All published parts of an append-only table (empty before the first)."""
-        published = self.commits().where(F.col("table_name") == table.name).where(F.col("path").isNotNull())
-        parts = [r.path.rsplit(f"/{APPEND_PART}=", 1)[1] for r in published.select("path").collect()]
+        """All live published parts of an append-only table (empty before the first)."""
+        parts = self._live_parts(table)
         if not parts:
             return self.spark.createDataFrame([], table.schema)
         schema = T.StructType([*table.schema.fields, T.StructField(APPEND_PART, T.StringType())])
         rows = self.spark.read.schema(schema).parquet(f"{self.root}/{table.name}")
         return rows.where(F.col(APPEND_PART).isin(parts)).select(*table.schema.fieldNames())
 
+    def compact_appended(self, table: StoredTable, token: str | None = None) -> int:
+        """Rewrite the live parts of an append-only table as one part.
+
+        The new part and the list of parts it replaces are published in one
+        log append, so readers see either the old parts or the new one.  The
+        old folders stay on disk.  Returns the number of parts replaced.
+        """
+        parts = self._live_parts(table)
+        if len(parts) < 2:
+            return 0
+        paths = [f"{self.root}/{table.name}/{APPEND_PART}={p}" for p in parts]
+        name, version, path = self.stage_append(table, self.read_appended(table))
+        self._append_log([(name, version, path, paths)], token)
+        return len(parts)
+
     def history(self) -> DataFrame:
         """Every published version of the six tables: ``table_name, version, path, committed_at``."""
         from screenlake.schemas import STORED_TABLES

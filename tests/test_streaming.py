@@ -138,3 +138,16 @@ def test_line_ingest_takes_each_file_once(spark):
             assert query.exception() is None
     got = sorted((r.file_name.split("/")[2], r.line_no, r.receptor_residue) for r in jobs.ingested_rows(store, "hbonds").collect())
     assert got == [("b0", 2, "ASP-1"), ("b0", 3, "GLY-2"), ("b1", 2, "SER-3")]
+
+
+def test_compaction_keeps_rows_and_reduces_parts(spark):
+    store = CampaignStore(spark, new_work_dir(spark, "compact"), new=True)
+    for name in ("a.dat", "b.dat", "c.dat"):
+        part = spark.createDataFrame([("c", "hbonds", name)], "campaign string, source string, file_name string")
+        store.publish([store.stage_append(jobs.INGESTED_FILES, part)])
+    before = sorted(r.file_name for r in store.read_appended(jobs.INGESTED_FILES).collect())
+    assert store.compact_appended(jobs.INGESTED_FILES) == 3
+    reopened = CampaignStore(spark, store.root)
+    assert sorted(r.file_name for r in reopened.read_appended(jobs.INGESTED_FILES).collect()) == before
+    assert len(reopened._live_parts(jobs.INGESTED_FILES)) == 1
+    assert reopened.compact_appended(jobs.INGESTED_FILES) == 0
