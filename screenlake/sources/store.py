@@ -98,9 +98,6 @@ class CampaignStore:
         table = stored_table(table_name)
         return self.read(table).select(*table.public_columns)
 
-    def has_token(self, token: str) -> bool:
-        return self.commits().where(F.col("token") == token).limit(1).count() > 0
-
     def _append_log(self, entries: list[tuple], token: str | None) -> None:
         """Publish ``(table_name, version, path[, replaces])`` entries with one log file."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

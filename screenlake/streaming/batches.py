@@ -3,8 +3,8 @@
 Each micro-batch's writes are published with one commit-log append carrying
 a token made of the query name and the batch id.  A batch that Spark
 replays after a restart (its offsets were logged but its commit was not)
-finds its token and is skipped if it was published, or is written again if
-it was not; unpublished parts of an interrupted attempt are never read.
+is skipped if its token was published, or is written again if it was not;
+unpublished parts of an interrupted attempt are never read.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from screenlake.sources.store import CampaignStore
@@ -26,15 +27,29 @@ def batch_token(name: str, batch_id: int) -> str:
 def exactly_once(
     store: CampaignStore, name: str, write: Callable[[DataFrame, int], Entries]
 ) -> Callable[[DataFrame, int], None]:
-    """Wrap ``write(batch, batch_id) -> entries`` so each batch is published once."""
+    """Wrap ``write(batch, batch_id) -> entries`` so each batch is published once.
+
+    Batch ids only grow, so the handler reads the commit log once, for the
+    highest batch already published under ``name`` (by an earlier run of
+    the query), and afterwards keeps that number itself; the store has a
+    single writer.
+    """
+    state: dict[str, int | None] = {}
+
+    def last_published() -> int:
+        if "last" not in state:
+            store.refresh()
+            prefix = f"{name}:"
+            tokens = store.commits().where(F.startswith(F.col("token"), F.lit(prefix))).select("token").collect()
+            state["last"] = max((int(r.token[len(prefix):]) for r in tokens), default=-1)
+        return state["last"]
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        token = batch_token(name, batch_id)
-        store.refresh()
-        if store.has_token(token):
+        if batch_id <= last_published():
             return
         entries = write(batch, batch_id)
-        store.publish(entries, token)
+        store.publish(entries, batch_token(name, batch_id))
+        state["last"] = batch_id
 
     return run
 
