@@ -55,6 +55,8 @@ class CampaignStore:
         # Latest (version, path) per table, read from the log once; the
         # single writer keeps it current as it publishes.
         self._heads: dict[str, tuple[int, str | None]] | None = {} if new else None
+        # Live part ids per append-only table, likewise read once and kept current.
+        self._parts: dict[str, list[str]] | None = {} if new else None
         self._log_empty = new
 
     @property
@@ -71,8 +73,10 @@ class CampaignStore:
 
     def refresh(self) -> None:
         """Re-read the latest version of every table from the commit log."""
+        self._parts = None
         if self._log_empty:
             self._heads = {}
+            self._parts = {}
             return
         latest = self.commits().groupBy("table_name").agg(F.max(F.struct("version", "path")).alias("v"))
         self._heads = {r.table_name: (r.v.version, r.v.path) for r in latest.collect()}
@@ -105,6 +109,9 @@ class CampaignStore:
         entries = [e[:3] for e in entries]
         self.spark.createDataFrame(rows, COMMIT_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         self._log_empty = False
+        if self._parts is not None:
+            for name, _, path, _, _, replaces in rows:
+                self._note_part(name, path, replaces)
         if self._heads is not None:
             for name, version, path in entries:
                 if version > self._heads.get(name, (0, None))[0]:
@@ -157,12 +164,23 @@ class CampaignStore:
         out.write.mode("errorifexists").partitionBy("campaign").parquet(path)
         return table.name, version, path
 
+    def _note_part(self, name: str, path: str | None, replaces: list[str] | None) -> None:
+        marker = f"/{APPEND_PART}="
+        parts = self._parts.setdefault(name, [])
+        for old in replaces or []:
+            if marker in old and old.rsplit(marker, 1)[1] in parts:
+                parts.remove(old.rsplit(marker, 1)[1])
+        if path and marker in path:
+            parts.append(path.rsplit(marker, 1)[1])
+
     def _live_parts(self, table: StoredTable) -> list[str]:
         """Published part ids of an append-only table, minus those compacted away."""
-        log = self.commits().where(F.col("table_name") == table.name).where(F.col("path").isNotNull())
-        entries = log.select("path", "replaces").collect()
-        replaced = {p for e in entries for p in (e.replaces or [])}
-        return [e.path.rsplit(f"/{APPEND_PART}=", 1)[1] for e in entries if e.path not in replaced]
+        if self._parts is None:
+            self._parts = {}
+            log = self.commits().where(F.col("path").isNotNull()).orderBy("committed_at", "version")
+            for e in log.select("table_name", "path", "replaces").collect():
+                self._note_part(e.table_name, e.path, e.replaces)
+        return list(self._parts.get(table.name, []))
 
     def read_appended(self, table: StoredTable) -> DataFrame:
         """All live published parts of an append-only table (empty before the first)."""
