@@ -602,3 +602,26 @@ SELECT coalesce(hb.campaign, ba.campaign) AS campaign, coalesce(hb.pose, ba.pose
        hb.receptor_residue, hb.receptor_atom, hb.distance, ba.residue, ba.buried_area_residue
 FROM hb FULL OUTER JOIN ba ON hb.campaign = ba.campaign AND hb.pose = ba.pose
 """
+
+
+def residue_contact_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current bonds per receptor residue and ligand atom, for interaction heat maps.
+
+    Long form (one row per non-empty cell): campaign, receptor,
+    receptor_residue, ligand_atom, bonds, and the distinct poses making them.
+    """
+    t = Tables(spark, tables_dir)
+    per_pose = current_group_aggregates(
+        t.hbonds, ["receptor_residue", "ligand_atom"], [F.count(F.lit(1)).alias("bonds")]
+    )
+    keyed = poses.with_pose_keys(per_pose, t.campaigns, ("receptor",))
+    return keyed.groupBy("campaign", "receptor", "receptor_residue", "ligand_atom").agg(
+        F.sum("bonds").alias("bonds"), F.count(F.lit(1)).alias("poses")
+    )
+
+
+RESIDUE_CONTACT_MATRIX_SQL = f"""
+WITH {_CURRENT_HBONDS_SQL}, {_keys_sql("cur")}
+SELECT campaign, receptor, receptor_residue, ligand_atom, count(*) AS bonds, count(DISTINCT pose) AS poses
+FROM k GROUP BY ALL
+"""

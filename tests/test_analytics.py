@@ -33,6 +33,7 @@ ORACLE_CASES = [
     (A.bonds_beyond_cutoff, A.BONDS_BEYOND_CUTOFF_SQL),
     (A.campaign_load_summary, A.CAMPAIGN_LOAD_SUMMARY_SQL),
     (A.pose_interaction_summary, A.POSE_INTERACTION_SUMMARY_SQL),
+    (A.residue_contact_matrix, A.RESIDUE_CONTACT_MATRIX_SQL),
 ]
 
 
