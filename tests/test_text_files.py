@@ -66,3 +66,26 @@ def test_load_from_text_files_equals_load_from_line_table(spark, small_dir):
     stored = store.read("hydrogen_all_res").select(*from_table.columns)
     assert spark_rows(stored) == spark_rows(from_table)
     assert L.ingest(lines_of(lines, SOURCE_BURIED), SOURCE_BURIED).where(F.col("pose").isNull()).count() == 0
+
+
+def test_hand_built_files(spark):
+    # Files made up for the test: CRLF endings, no final newline, non-ASCII text.
+    root = tempfile.mkdtemp(prefix="screenlake-files-")
+    folder = os.path.join(root, "camp", "load_02", "batch_7")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "all-residue_buried_areas.dat"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("# residue\tarea\tshare\tpose\r\nÅLA-3\t0.1\t0.2\tr_-_ñ+----+1\r\n# residue\tarea\tshare\tpose\r\nGLY-7\t0.3\t0.4\tr_-_m+----+2")
+    with open(os.path.join(root, "camp", "notes.txt"), "w") as fh:
+        fh.write("not an analysis file\n")
+    lines = read_analysis_lines(spark, root)
+    buried = lines_of(lines, SOURCE_BURIED)
+    got = sorted((r.campaign, r.load_no, r.line_no, r.line) for r in buried.collect())
+    assert got == [
+        ("camp", 2, 1, "# residue\tarea\tshare\tpose\r"),
+        ("camp", 2, 2, "ÅLA-3\t0.1\t0.2\tr_-_ñ+----+1\r"),
+        ("camp", 2, 3, "# residue\tarea\tshare\tpose\r"),
+        ("camp", 2, 4, "GLY-7\t0.3\t0.4\tr_-_m+----+2"),
+    ]
+    rows = sorted((r.line_no, r.residue, r.pose) for r in L.ingest(buried, SOURCE_BURIED).collect())
+    assert rows == [(2, "ÅLA-3", "r_-_ñ+----+1"), (4, "GLY-7", "r_-_m+----+2")]
+    assert lines_of(lines, SOURCE_HBONDS).count() == 0
