@@ -1,0 +1 @@
+"""Column expressions: pose keys (``poses``) and analysis-line fields (``fields``)."""

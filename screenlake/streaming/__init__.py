@@ -1,0 +1 @@
+"""Structured Streaming jobs (``jobs``) and exactly-once batch publishing (``batches``)."""
