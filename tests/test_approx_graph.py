@@ -189,3 +189,27 @@ def test_minhash_pairs_are_true_and_identical_sets_are_found(spark, small_dir):
             if s1 == s2:
                 # identical sets share every bucket, so both reach the same leader
                 assert linked[(c, r, m1)] & (linked[(c, r, m2)] | {m2}) or m1 in linked[(c, r, m2)]
+
+
+def test_profile_clusters_match_brute_force(spark, small_dir):
+    rows = duck(small_dir).sql(
+        KEYS.format(rows="cur") + "SELECT DISTINCT campaign, receptor, pose, receptor_residue FROM k"
+    ).fetchall()
+    sets = defaultdict(set)
+    for c, r, p, res in rows:
+        sets[(c, r, p)].add(res)
+    popularity = defaultdict(int)
+    for (c, r, _), residues in sets.items():
+        for res in residues:
+            popularity[(c, r, res)] += 1
+    family = {}
+    for (c, r, p), residues in sets.items():
+        ranked = sorted(residues, key=lambda res: (-popularity[(c, r, res)], res))
+        family[(c, r, p)] = "+".join(sorted(ranked[:2]))
+    sizes = defaultdict(int)
+    for (c, r, _), f in family.items():
+        sizes[(c, r, f)] += 1
+    got = {(x.campaign, x.receptor, x.pose): (x.family, x.family_poses, tuple(x.residues))
+           for x in graph.interaction_profile_clusters(spark, small_dir).collect()}
+    expected = {k: (f, sizes[(k[0], k[1], f)], tuple(sorted(sets[k]))) for k, f in family.items()}
+    assert got == expected
