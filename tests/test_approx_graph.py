@@ -213,3 +213,35 @@ def test_profile_clusters_match_brute_force(spark, small_dir):
            for x in graph.interaction_profile_clusters(spark, small_dir).collect()}
     expected = {k: (f, sizes[(k[0], k[1], f)], tuple(sorted(sets[k]))) for k, f in family.items()}
     assert got == expected
+
+
+def test_minhash_finds_highly_similar_molecules(spark, mid_dir):
+    """Recall check: molecules with exact Jaccard >= 0.8 end up linked (directly or via a leader)."""
+    from itertools import combinations
+
+    from screenlake.plans import similarity as S
+
+    sets = {(r.campaign, r.receptor, r.molecule): frozenset(r.residues)
+            for r in S.molecule_residue_sets(spark, mid_dir).collect()}
+    parent: dict = {}
+
+    def find(x):
+        while parent.get(x, x) != x:
+            x = parent[x]
+        return x
+
+    for p in S.similar_molecules_minhash(spark, mid_dir).collect():
+        a, b = find((p.campaign, p.receptor, p.molecule_a)), find((p.campaign, p.receptor, p.molecule_b))
+        if a != b:
+            parent[b] = a
+    by_receptor = defaultdict(list)
+    for key, residues in sets.items():
+        by_receptor[key[:2]].append((key, residues))
+    similar = found = 0
+    for members in by_receptor.values():
+        for (ka, sa), (kb, sb) in combinations(members, 2):
+            if len(sa & sb) / len(sa | sb) >= 0.8:
+                similar += 1
+                found += find(ka) == find(kb)
+    assert similar > 0
+    assert found >= 0.9 * similar
