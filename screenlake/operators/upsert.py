@@ -63,3 +63,22 @@ def refuse_empty(df: DataFrame, column: str, what: str) -> DataFrame:
     bad = F.col(column).isNull() | (F.col(column) == "")
     message = F.concat(F.lit(f"refusing a null or empty {what} in campaign "), F.coalesce(F.col("campaign"), F.lit("?")))
     return df.where(F.when(bad, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
+
+
+def merge_load_totals(stored: DataFrame, new: DataFrame, keys: Sequence[str], load: str = "load_no") -> DataFrame:
+    """Merge running per-load totals: per key keep the highest load; for the
+    same load the new total replaces the stored one (it already includes it).
+
+    Both frames hold ``keys``, the total and ``load``, one row per key.
+    Applying the same totals again changes nothing.
+    """
+    keys = list(keys)
+    touched = new.select(*keys)
+    kept = stored.join(touched, keys, "left_anti")
+    tagged = stored.join(touched, keys, "left_semi").withColumn("_new", F.lit(0)).unionByName(
+        new.select(*stored.columns).withColumn("_new", F.lit(1))
+    )
+    carried = [c for c in stored.columns if c not in keys]
+    packed = F.struct(F.col(load).alias("_l"), F.col("_new"), *[F.col(c) for c in carried])
+    winners = tagged.groupBy(*keys).agg(F.max(packed).alias("_w"))
+    return kept.unionByName(winners.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in carried]))

@@ -10,8 +10,9 @@ Merges do not depend on arrival order:
 
 - detail rows: per (campaign, pose) the row latest by (load, file order)
   wins, so a row of a lower load never replaces one of a higher load;
-- histograms: per key, counts of the highest load seen, summed over the
-  batches holding that load;
+- histograms: per key, the count of the highest load seen (row streams keep
+  running counts in Spark's state store; the file-load stream adds each
+  file's counts once);
 - files: a ledger of ingested file names makes a re-delivered file a no-op.
 """
 
@@ -24,7 +25,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from screenlake.operators.current import last_row_per_key
 from screenlake.operators.histograms import load_histograms
-from screenlake.operators.upsert import merge_latest, merge_latest_load_counts, refuse_empty, replace_keys
+from screenlake.functions import poses
+from screenlake.operators.upsert import (
+    merge_latest,
+    merge_latest_load_counts,
+    merge_load_totals,
+    refuse_empty,
+    replace_keys,
+)
 from screenlake.plans.files import malformed_lines
 from screenlake.plans.load import with_provenance
 from screenlake.schemas import DETAIL_BY_SOURCE, FIELDS_BY_SOURCE, HISTOGRAMS_BY_SOURCE, StoredTable
@@ -113,12 +121,40 @@ def _persisted(batch: DataFrame, work):
 def start_histogram_stream(
     rows: DataFrame, campaigns: DataFrame, store: CampaignStore, source: str, checkpoint: str, name: str
 ) -> StreamingQuery:
-    """Keep a source's two histograms current from a stream of typed rows."""
+    """Keep a source's two histograms current from a stream of typed rows.
 
-    def write(batch: DataFrame, _batch_id: int) -> Entries:
-        return _persisted(batch, lambda b: _histogram_writes(store, campaigns, source, b))
+    Spark's state store keeps the exact running count of every (key, load)
+    in the checkpoint; each micro-batch emits the totals it changed, and the
+    stored histograms keep, per key, the total of the highest load seen.
+    Re-applying a batch writes the same totals, so replays are harmless.
+    """
+    pair_table, mol_table = HISTOGRAMS_BY_SOURCE[source]
+    keyed = poses.with_pose_keys(rows.select("campaign", "load_no", "pose"), campaigns, ("recep_mol", "molecule"))
+    entries = F.array(
+        F.struct(F.lit(pair_table.name).alias("histogram"), F.col("recep_mol").alias("key")),
+        F.struct(F.lit(mol_table.name).alias("histogram"), F.col("molecule").alias("key")),
+    )
+    totals = (
+        keyed.select("campaign", "load_no", F.explode(entries).alias("h"))
+        .groupBy("campaign", F.col("h.histogram").alias("histogram"), F.col("h.key").alias("key"), "load_no")
+        .agg(F.count(F.lit(1)).alias("number"))
+    )
 
-    return run_stream(rows, exactly_once(store, name, write), checkpoint, name)
+    def write(batch: DataFrame, _batch_id: int) -> Entries:
+        out = []
+        for table in (pair_table, mol_table):
+            changed = batch.where(F.col("histogram") == table.name)
+            latest = changed.groupBy("campaign", "key").agg(
+                F.max_by("number", "load_no").alias("number"), F.max("load_no").alias("load_no")
+            )
+            latest = refuse_empty(latest.withColumnRenamed("key", table.key), table.key, table.key)
+            stored = store.read(table)
+            merged = merge_load_totals(stored, latest.select(*stored.columns), ["campaign", table.key])
+            out.append(store.stage(table, merged))
+        return out
+
+    handler = exactly_once(store, name, lambda b, i: _persisted(b, lambda x: write(x, i)))
+    return run_stream(totals, handler, checkpoint, name, output_mode="update")
 
 
 def start_detail_stream(rows: DataFrame, store: CampaignStore, source: str, checkpoint: str, name: str) -> StreamingQuery:

@@ -151,3 +151,16 @@ def test_compaction_keeps_rows_and_reduces_parts(spark):
     assert sorted(r.file_name for r in reopened.read_appended(jobs.INGESTED_FILES).collect()) == before
     assert len(reopened._live_parts(jobs.INGESTED_FILES)) == 1
     assert reopened.compact_appended(jobs.INGESTED_FILES) == 0
+
+
+def test_load_totals_merge_is_idempotent_and_keeps_highest_load(spark):
+    from screenlake.operators.upsert import merge_load_totals
+
+    schema = "campaign string, molecule string, number bigint, load_no int"
+    stored = spark.createDataFrame([("c", "m1", 5, 2), ("c", "m2", 4, 1), ("c", "m3", 1, 1)], schema)
+    totals = spark.createDataFrame([("c", "m1", 9, 1), ("c", "m2", 6, 1), ("c", "m4", 2, 3)], schema)
+    once = merge_load_totals(stored, totals, ["campaign", "molecule"])
+    twice = merge_load_totals(once, totals, ["campaign", "molecule"])
+    expected = [("c", "m1", 5, 2), ("c", "m2", 6, 1), ("c", "m3", 1, 1), ("c", "m4", 2, 3)]
+    assert sorted(tuple(r) for r in once.collect()) == expected
+    assert sorted(tuple(r) for r in twice.collect()) == expected
