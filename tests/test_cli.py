@@ -23,3 +23,32 @@ def test_load_rows_then_resume_changes_nothing(spark, small_dir, capsys):
     assert counts == expected
     cli.main(["load-rows", "--tables-dir", small_dir, "--store", store_root, "--resume"])
     assert CampaignStore(spark, store_root).completed_loads() == [1, 2, 3]
+
+
+def test_load_files_from_text(spark, small_dir, capsys):
+    import os
+    import tempfile
+
+    from screenlake.sources.tables import Tables
+
+    root = tempfile.mkdtemp(prefix="screenlake-cli-files-")
+    t = Tables(spark, small_dir)
+    for table in ("hbond_lines", "buried_area_lines"):
+        rows = t.read(table).dropDuplicates(["file_name", "line_no"]).orderBy("file_name", "line_no").collect()
+        by_file: dict = {}
+        for r in rows:
+            by_file.setdefault(r.file_name, []).append(r.line)
+        for name, texts in by_file.items():
+            path = os.path.join(root, "analysis", name)
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(path, "w", encoding="utf-8", newline="") as fh:
+                fh.write("".join(x + "\n" for x in texts))
+    store_root = new_work_dir(spark, "cli-files")
+    cli.main(["load-files", "--analysis-root", os.path.join(root, "analysis"),
+              "--campaigns", f"{small_dir}/campaigns.parquet", "--store", store_root])
+    assert "hydrogen_all_res" in capsys.readouterr().out
+    from screenlake.plans.load import load_hbond_files
+
+    stored = CampaignStore(spark, store_root).scan("hydrogen_all_res")
+    expected = load_hbond_files(spark, small_dir)
+    assert sorted(map(tuple, stored.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))

@@ -132,3 +132,12 @@ def test_more_reports_match_sql(spark, query, sql, scale):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     df = query(spark, tables_dir)
     assert_same_rows(spark_rows(df), duck_rows(duck(tables_dir), sql, df.columns))
+
+
+def test_register_views_for_sql_users(spark, small_dir):
+    from screenlake.sources.tables import Tables, register_views
+
+    views_made = register_views(Tables(spark, small_dir), ("campaigns", "hbonds"), prefix="t_")
+    assert views_made == ["t_campaigns", "t_hbonds"]
+    n = spark.sql("SELECT count(*) AS n FROM t_hbonds h JOIN t_campaigns c ON c.campaign = h.campaign").first().n
+    assert n == spark.read.parquet(f"{small_dir}/hbonds.parquet").count()

@@ -10,6 +10,7 @@ from pyspark.sql.utils import CapturedException
 from screenlake.plans import files, histograms, load
 from screenlake.session import new_work_dir
 from screenlake.sources.store import CampaignStore
+from screenlake.sources.tables import Tables
 
 from .conftest import assert_same_rows, duck, duck_rows, spark_rows
 
@@ -177,3 +178,14 @@ def test_keyed_store_path_reduces_each_load_before_writing(spark):
         "buried_area_all_res_histogram_recep_mol",
         "buried_area_all_res_histogram_molecule",
     ] * 2
+
+
+def test_every_stored_table_reads_back_with_its_columns(spark, small_dir):
+    from screenlake.schemas import STORED_TABLES
+
+    store = load.new_store(spark, "scan-all")
+    load.load_typed_rows(store, Tables(spark, small_dir))
+    for name, table in STORED_TABLES.items():
+        df = load.scan_stored_table(store, name)
+        assert df.columns == table.public_columns
+        assert df.count() > 0
