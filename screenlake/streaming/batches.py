@@ -25,14 +25,18 @@ def batch_token(name: str, batch_id: int) -> str:
 
 
 def exactly_once(
-    store: CampaignStore, name: str, write: Callable[[DataFrame, int], Entries]
+    store: CampaignStore,
+    name: str,
+    write: Callable[[DataFrame, int], Entries],
+    after_publish: Callable[[int], None] | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """Wrap ``write(batch, batch_id) -> entries`` so each batch is published once.
 
     Batch ids only grow, so the handler reads the commit log once, for the
     highest batch already published under ``name`` (by an earlier run of
     the query), and afterwards keeps that number itself; the store has a
-    single writer.
+    single writer.  ``after_publish(batch_id)`` runs after a batch is
+    published (for housekeeping such as compaction).
     """
     state: dict[str, int | None] = {}
 
@@ -50,6 +54,8 @@ def exactly_once(
         entries = write(batch, batch_id)
         store.publish(entries, batch_token(name, batch_id))
         state["last"] = batch_id
+        if after_publish is not None:
+            after_publish(batch_id)
 
     return run
 

@@ -193,6 +193,20 @@ def start_hourly_count_stream(
 # --- file-line streams ------------------------------------------------------------
 
 
+def _compaction(store: CampaignStore, tables: list[StoredTable], every: int | None):
+    """Housekeeping run after every ``every``-th published batch: compact the
+    append-only tables so they stay a handful of parts.  ``None`` turns it off."""
+    if not every:
+        return None
+
+    def compact(batch_id: int) -> None:
+        if (batch_id + 1) % every == 0:
+            for table in tables:
+                store.compact_appended(table)
+
+    return compact
+
+
 def _new_files(store: CampaignStore, lines: DataFrame, source: str) -> DataFrame:
     """Lines of files not ingested before (a re-delivered file is skipped)."""
     seen = store.read_appended(INGESTED_FILES).where(F.col("source") == source).select("file_name")
@@ -204,7 +218,14 @@ def _ledger_entry(store: CampaignStore, lines: DataFrame, source: str) -> tuple[
     return store.stage_append(INGESTED_FILES, files)
 
 
-def start_line_ingest_stream(lines: DataFrame, store: CampaignStore, source: str, checkpoint: str, name: str) -> StreamingQuery:
+def start_line_ingest_stream(
+    lines: DataFrame,
+    store: CampaignStore,
+    source: str,
+    checkpoint: str,
+    name: str,
+    compact_every: int | None = None,
+) -> StreamingQuery:
     """Parse arriving whole files of complete analysis files into typed rows, each file once."""
     table = ingested_rows_table(source)
 
@@ -216,10 +237,13 @@ def start_line_ingest_stream(lines: DataFrame, store: CampaignStore, source: str
         finally:
             fresh.unpersist()
 
-    return run_stream(lines, exactly_once(store, name, write), checkpoint, name)
+    housekeeping = _compaction(store, [table, INGESTED_FILES], compact_every)
+    return run_stream(lines, exactly_once(store, name, write, housekeeping), checkpoint, name)
 
 
-def start_quarantine_stream(lines: DataFrame, store: CampaignStore, checkpoint: str, name: str) -> StreamingQuery:
+def start_quarantine_stream(
+    lines: DataFrame, store: CampaignStore, checkpoint: str, name: str, compact_every: int | None = None
+) -> StreamingQuery:
     """Set malformed lines of arriving files (partial ones included) apart as they come.
 
     ``lines`` carries a ``source`` column.  Malformed lines go to the
@@ -244,7 +268,9 @@ def start_quarantine_stream(lines: DataFrame, store: CampaignStore, checkpoint:
                 part.unpersist()
         return entries
 
-    return run_stream(lines, exactly_once(store, name, write), checkpoint, name)
+    appended = [QUARANTINED_LINES, INGESTED_FILES, *[ingested_rows_table(s) for s in FIELDS_BY_SOURCE]]
+    housekeeping = _compaction(store, appended, compact_every)
+    return run_stream(lines, exactly_once(store, name, write, housekeeping), checkpoint, name)
 
 
 def start_campaign_file_stream(
@@ -254,6 +280,7 @@ def start_campaign_file_stream(
     checkpoint: str,
     name: str,
     available_now: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Streaming load job: arriving whole files update each campaign's six tables.
 
@@ -277,7 +304,10 @@ def start_campaign_file_stream(
                 fresh.unpersist()
         return entries
 
-    return run_stream(lines, exactly_once(store, name, write), checkpoint, name, available_now=available_now)
+    housekeeping = _compaction(store, [INGESTED_FILES], compact_every)
+    return run_stream(
+        lines, exactly_once(store, name, write, housekeeping), checkpoint, name, available_now=available_now
+    )
 
 
 def hourly_counts(store: CampaignStore) -> DataFrame:

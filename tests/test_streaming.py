@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from screenlake.plans import load
@@ -125,7 +126,8 @@ PARTIAL = [
 ]
 
 
-def test_line_ingest_takes_each_file_once(spark):
+@pytest.mark.parametrize("compact_every", [None, 1])
+def test_line_ingest_takes_each_file_once(spark, compact_every):
     root = new_work_dir(spark, "line-stream-test")
     landing, checkpoint = f"{root}/landing", f"{root}/checkpoint"
     store = CampaignStore(spark, f"{root}/store", new=True)
@@ -133,11 +135,15 @@ def test_line_ingest_takes_each_file_once(spark):
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, LINES).coalesce(1).write.mode("append").parquet(landing)
         if i in (1, 2):
-            query = jobs.start_line_ingest_stream(jobs.line_stream(spark, landing), store, "hbonds", checkpoint, "lines")
+            query = jobs.start_line_ingest_stream(
+                jobs.line_stream(spark, landing), store, "hbonds", checkpoint, "lines", compact_every=compact_every
+            )
             query.awaitTermination()
             assert query.exception() is None
     got = sorted((r.file_name.split("/")[2], r.line_no, r.receptor_residue) for r in jobs.ingested_rows(store, "hbonds").collect())
     assert got == [("b0", 2, "ASP-1"), ("b0", 3, "GLY-2"), ("b1", 2, "SER-3")]
+    if compact_every:
+        assert len(store._live_parts(jobs.ingested_rows_table("hbonds"))) == 1
 
 
 def test_compaction_keeps_rows_and_reduces_parts(spark):
