@@ -3,7 +3,8 @@
     spark-submit --py-files screenlake.zip screenlake/cli.py load-files --analysis-root ROOT --campaigns CAMPAIGNS --store STORE
     spark-submit --py-files screenlake.zip screenlake/cli.py load-rows  --tables-dir DIR --store STORE [--resume]
     spark-submit --py-files screenlake.zip screenlake/cli.py stream-files --landing LANDING --campaigns CAMPAIGNS --store STORE \
-        --checkpoint CHECKPOINT [--until-caught-up]
+        --checkpoint CHECKPOINT [--until-caught-up] [--compact-every N]
+    spark-submit --py-files screenlake.zip screenlake/cli.py compact --store STORE
 
 ``load-files`` reads analysis text files laid out as
 ``ROOT/<campaign>/load_<NN>/<batch>/<name>`` and applies every load in order
@@ -15,6 +16,8 @@ tables.  Both print the stored row count of every campaign table.
 ``LANDING`` (Parquet with ``source, campaign, load_no, file_name, line_no,
 line``, whole analysis files per landed file); it runs until stopped, or
 until the landed files are processed with ``--until-caught-up``.
+``compact`` rewrites each append-only table of a store (file ledger,
+ingested rows, quarantine) as one part.
 """
 
 from __future__ import annotations
@@ -47,15 +50,22 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--store", required=True)
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--until-caught-up", action="store_true")
+    stream.add_argument("--compact-every", type=int, default=None, help="compact append-only tables every N batches")
+    compact = sub.add_parser("compact", help="compact the append-only tables of a store")
+    compact.add_argument("--store", required=True)
     args = parser.parse_args(argv)
 
     spark = build_session()
     store = CampaignStore(spark, args.store)
+    if args.command == "compact":
+        for table in jobs.APPEND_ONLY_TABLES:
+            print(f"{table.name}: {store.compact_appended(table)} parts compacted")
+        return
     if args.command == "stream-files":
         lines = jobs.line_stream(spark, args.landing, with_source=True)
         query = jobs.start_campaign_file_stream(
             lines, spark.read.parquet(args.campaigns), store, args.checkpoint, "campaign_files",
-            available_now=args.until_caught_up,
+            available_now=args.until_caught_up, compact_every=args.compact_every,
         )
         query.awaitTermination()
         return

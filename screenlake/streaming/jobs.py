@@ -83,6 +83,10 @@ def ingested_rows_table(source: str) -> StoredTable:
     )
 
 
+# Every append-only table the streams write.
+APPEND_ONLY_TABLES = (INGESTED_FILES, QUARANTINED_LINES, *[ingested_rows_table(s) for s in FIELDS_BY_SOURCE])
+
+
 # --- merges of one micro-batch -------------------------------------------------
 
 

@@ -52,3 +52,16 @@ def test_load_files_from_text(spark, small_dir, capsys):
     stored = CampaignStore(spark, store_root).scan("hydrogen_all_res")
     expected = load_hbond_files(spark, small_dir)
     assert sorted(map(tuple, stored.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_compact_command(spark, capsys):
+    from screenlake.streaming import jobs
+
+    store_root = new_work_dir(spark, "cli-compact")
+    store = CampaignStore(spark, store_root, new=True)
+    for name in ("a.dat", "b.dat"):
+        part = spark.createDataFrame([("c", "hbonds", name)], "campaign string, source string, file_name string")
+        store.publish([store.stage_append(jobs.INGESTED_FILES, part)])
+    cli.main(["compact", "--store", store_root])
+    assert "ingested_files: 2 parts compacted" in capsys.readouterr().out
+    assert CampaignStore(spark, store_root).read_appended(jobs.INGESTED_FILES).count() == 2
