@@ -9,9 +9,8 @@ Three inputs recur:
   upsert keeps (highest ``seq`` within the highest load).
 
 Receptor, molecule and mode keys follow :mod:`screenlake.functions.poses`.
-Distinct counts are taken in two steps (first per pose, then per group), so
-no aggregate needs more than one distinct column and hot groups are
-combined map-side.  ``*_SQL`` constants restate results in SQL for the tests.
+Distinct counts are taken in two steps (first per pose, then per group),
+so they run over reduced rows and hot groups are combined map-side.  ``*_SQL`` constants restate results in SQL for the tests.
 """
 
 from __future__ import annotations
