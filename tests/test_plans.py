@@ -63,3 +63,22 @@ def test_hot_pose_holding_a_third_of_rows(spark):
     last = last_row_per_key(df, ("campaign", "pose"), ("load_no", "seq"), ["seq", "load_no"])
     hot_last = last.where(F.col("pose") == "r_-_hot+----+1").first()
     assert (hot_last.load_no, hot_last.seq) == (3, 2999)
+
+
+def test_hot_file_holding_a_third_of_lines(spark):
+    from screenlake.sources import lines as L
+
+    # Made-up files: one with a third of all lines (header repeated and the
+    # whole file delivered twice), plus many small ones.
+    header = "# residue\tarea\tshare\tpose"
+    hot = [("c", 1, "c/load_01/b0/hot.dat", 1, header)]
+    hot += [("c", 1, "c/load_01/b0/hot.dat", i, f"R-{i}\t0.1\t0.2\tr_-_m+----+{i % 9}") for i in range(2, 1500)]
+    hot += [("c", 1, "c/load_01/b0/hot.dat", 1500, header)]
+    hot = hot * 2
+    cold = [("c", 1, f"c/load_01/b{f}/x.dat", n, header if n == 1 else f"A-{n}\t0.1\t0.2\tr_-_x+----+1")
+            for f in range(1, 301) for n in range(1, 11)]
+    lines = spark.createDataFrame(hot + cold, "campaign string, load_no int, file_name string, line_no bigint, line string")
+    rows = L.ingest(lines.repartition(16), "buried_areas")
+    per_file = {r.file_name: r["count"] for r in rows.groupBy("file_name").count().collect()}
+    assert per_file["c/load_01/b0/hot.dat"] == 1498
+    assert len(per_file) == 301 and all(n == 9 for f, n in per_file.items() if f != "c/load_01/b0/hot.dat")
