@@ -17,6 +17,7 @@ Layout:
 - ``plans``      the jobs and reports, each a function of
                  ``(spark, tables_dir)`` over the standard input tables
 - ``streaming``  Structured Streaming forms of the load and screening jobs
+- ``cli``        command-line entry for ``spark-submit`` (load, stream, compact)
 """
 
 __all__ = ["__version__"]
