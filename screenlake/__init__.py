@@ -10,10 +10,10 @@ the cluster.
 Layout:
 
 - ``functions``  column expressions (pose keys, number checks, line cleanup)
-- ``sources``    readers of the input tables, analysis text files and the
-                 versioned campaign table store
+- ``sources``    readers of the input tables and analysis text files, the
+                 line rules and parsing, and the versioned campaign store
 - ``operators``  DataFrame-to-DataFrame building blocks (current rows,
-                 histograms, upserts, line checks, graph ranking)
+                 histograms, upserts, size-checked broadcasts, graph solvers)
 - ``plans``      the jobs and reports, each a function of
                  ``(spark, tables_dir)`` over the standard input tables
 - ``streaming``  Structured Streaming forms of the load and screening jobs
