@@ -9,6 +9,7 @@ unpublished parts of an interrupted attempt are never read.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -69,7 +70,10 @@ def run_stream(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a ``foreachBatch`` query; with ``available_now`` it stops when caught up."""
-    writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode(output_mode)
+    # The query name only labels the run (progress, monitoring); the batch
+    # tokens use ``name`` itself, so a suffix keeps concurrent runs apart.
+    label = f"{name}-{uuid.uuid4().hex[:8]}"
+    writer = stream.writeStream.queryName(label).option("checkpointLocation", checkpoint).outputMode(output_mode)
     writer = writer.foreachBatch(handler)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
