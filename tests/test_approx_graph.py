@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import defaultdict
 
+import pytest
+
 import numpy as np
 
 from screenlake.plans import analytics as A
@@ -22,7 +25,9 @@ k AS (
 """
 
 
-def test_distinct_molecule_estimates(spark, mid_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_molecule_estimates(spark, scale):
+    mid_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     exact = dict(
         ((c, r), n)
         for c, r, n in duck(mid_dir).sql(
@@ -35,7 +40,9 @@ def test_distinct_molecule_estimates(spark, mid_dir):
         assert abs(r.molecules_est - exact[(r.campaign, r.receptor)]) <= 0.05 * exact[(r.campaign, r.receptor)]
 
 
-def test_distinct_pose_estimates(spark, mid_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_pose_estimates(spark, scale):
+    mid_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     sql = """SELECT campaign, load_no, 'hbonds', count(DISTINCT pose) FROM hbonds GROUP BY ALL
              UNION ALL SELECT campaign, load_no, 'buried_areas', count(DISTINCT pose) FROM buried_areas GROUP BY ALL"""
     exact = {(c, l, s): n for c, l, s, n in duck(mid_dir).sql(sql).fetchall()}
