@@ -53,7 +53,9 @@ def test_distinct_pose_estimates(spark, scale):
         assert abs(r.poses_est - n) <= 0.03 * n
 
 
-def test_distance_quantiles_within_rank_error(spark, mid_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distance_quantiles_within_rank_error(spark, scale):
+    mid_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     values = defaultdict(list)
     for c, res, d in duck(mid_dir).sql("SELECT campaign, receptor_residue, distance FROM hbonds").fetchall():
         values[(c, res)].append(d)
@@ -69,7 +71,9 @@ def test_distance_quantiles_within_rank_error(spark, mid_dir):
             assert lo <= est <= hi
 
 
-def test_heavy_hitters(spark, mid_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_heavy_hitters(spark, scale):
+    mid_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     rows = duck(mid_dir).sql(
         KEYS.format(rows="hbonds") + "SELECT campaign, receptor, receptor_residue, count(*) FROM k GROUP BY ALL"
     ).fetchall()
