@@ -82,3 +82,9 @@ def test_hot_file_holding_a_third_of_lines(spark):
     per_file = {r.file_name: r["count"] for r in rows.groupBy("file_name").count().collect()}
     assert per_file["c/load_01/b0/hot.dat"] == 1498
     assert len(per_file) == 301 and all(n == 9 for f, n in per_file.items() if f != "c/load_01/b0/hot.dat")
+
+
+def test_current_row_reports_do_not_join_rows_back(spark, small_dir):
+    plan = _plan(analytics.residue_hbond_hotspots(spark, small_dir))
+    assert "Window" in plan
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
