@@ -189,3 +189,13 @@ def test_every_stored_table_reads_back_with_its_columns(spark, small_dir):
         df = load.scan_stored_table(store, name)
         assert df.columns == table.public_columns
         assert df.count() > 0
+
+
+def test_loads_apply_in_ascending_order_from_a_given_load(spark):
+    rows = spark.createDataFrame(TWO_LOADS[::-1], ROW_SCHEMA)
+    assert load.load_numbers([rows]) == [1, 2]
+    store = CampaignStore(spark, new_work_dir(spark, "from-load"), new=True)
+    applied = load.run_loads(store, _campaigns(spark), {"buried_areas": rows}, load.TYPED_ORDER, from_load=2)
+    assert applied == [2]
+    assert store.completed_loads() == [2]
+    assert sorted(r.residue for r in store.read("buried_area_all_res").collect()) == ["HIS-8", "VAL-6"]
