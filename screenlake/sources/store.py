@@ -10,9 +10,15 @@ after a write, never half of one; an interrupted write leaves an
 unreferenced folder that nothing reads.  Writers never delete or overwrite;
 older versions stay readable.
 
+Append-only tables (file ledger, ingested rows, quarantine) grow by parts,
+``<root>/<table>/part=<id>/``, each published the same way; readers scan the
+table once, pruned to the live parts.  Compaction rewrites the live parts as
+one and publishes it together with the list of parts it replaces.
+
 The log is a small Parquet dataset (one row per commit) read with Spark, so
 the store works on any file system Spark can write.  One writer at a time
-is assumed per store.
+is assumed per store; the writer keeps the latest versions and live parts
+in memory after reading the log once.
 """
 
 from __future__ import annotations
