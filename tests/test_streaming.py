@@ -170,3 +170,28 @@ def test_load_totals_merge_is_idempotent_and_keeps_highest_load(spark):
     expected = [("c", "m1", 5, 2), ("c", "m2", 6, 1), ("c", "m3", 1, 1), ("c", "m4", 2, 3)]
     assert sorted(tuple(r) for r in once.collect()) == expected
     assert sorted(tuple(r) for r in twice.collect()) == expected
+
+
+def test_watermarked_hours_drop_rows_arriving_after_the_watermark(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 3, 5, 10, 15)
+    later = t0 + dt.timedelta(hours=48)
+    row = lambda seq, ts: (seq, "c", 1, "A-1", 0.1, 0.1, "r_-_m+----+1", ts)
+    batches = [
+        [row(1, t0), row(2, t0)],
+        [row(3, later)],
+        [row(4, t0)],  # 48 hours late: its hour was finalised, so it is dropped
+    ]
+    root = new_work_dir(spark, "watermark-test")
+    landing, checkpoint = f"{root}/landing", f"{root}/checkpoint"
+    store = CampaignStore(spark, f"{root}/store", new=True)
+    for rows in batches:  # one batch per run, restarting from the checkpoint each time
+        spark.createDataFrame(rows, ROWS).coalesce(1).write.mode("append").parquet(landing)
+        query = jobs.start_hourly_count_stream(
+            jobs.row_stream(spark, landing, ROWS), store, checkpoint, "watermark-test", watermark="24 hours"
+        )
+        query.awaitTermination()
+        assert query.exception() is None
+    got = {r.hour: r.bonds for r in jobs.hourly_counts(store).collect()}
+    assert got.get(dt.datetime(2026, 3, 5, 10)) == 2
