@@ -178,7 +178,11 @@ def start_hourly_count_stream(
     Without a watermark every late row still counts: the aggregation state
     (in the checkpoint) keeps each hour open and every batch replaces the
     hours it changed.  With a watermark, an hour is written once the
-    watermark passes its end and rows arriving later are dropped.
+    watermark passes its end and rows arriving later are dropped.  As
+    everywhere in Structured Streaming, a row is judged late against the
+    watermark of the previous micro-batch, so a row arriving in the batch
+    right after the watermark jumped may still count before its hour is
+    finalised.
     """
     timed = rows.where(F.col("docked_at").isNotNull())
     if watermark:

@@ -186,7 +186,9 @@ def test_watermarked_hours_drop_rows_arriving_after_the_watermark(spark):
     root = new_work_dir(spark, "watermark-test")
     landing, checkpoint = f"{root}/landing", f"{root}/checkpoint"
     store = CampaignStore(spark, f"{root}/store", new=True)
-    for rows in batches:  # one batch per run, restarting from the checkpoint each time
+    # One batch per run, restarting from the checkpoint each time: a run ends
+    # with a batch that moves the watermark, so the late row meets it.
+    for rows in batches:
         spark.createDataFrame(rows, ROWS).coalesce(1).write.mode("append").parquet(landing)
         query = jobs.start_hourly_count_stream(
             jobs.row_stream(spark, landing, ROWS), store, checkpoint, "watermark-test", watermark="24 hours"
