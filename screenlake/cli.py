@@ -37,22 +37,22 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="screenlake")
     sub = parser.add_subparsers(dest="command", required=True)
     files = sub.add_parser("load-files", help="load analysis text files")
-    files.add_argument("--analysis-root", required=True)
-    files.add_argument("--campaigns", required=True)
-    files.add_argument("--store", required=True)
+    files.add_argument("--analysis-root", required=True, help="folder of <campaign>/load_<NN>/<batch>/<name> files")
+    files.add_argument("--campaigns", required=True, help="Parquet dataset of campaign settings")
+    files.add_argument("--store", required=True, help="campaign store folder (shared by all executors)")
     rows = sub.add_parser("load-rows", help="load typed bond and buried-area tables")
-    rows.add_argument("--tables-dir", required=True)
-    rows.add_argument("--store", required=True)
+    rows.add_argument("--tables-dir", required=True, help="folder holding campaigns, hbonds and buried_areas")
+    rows.add_argument("--store", required=True, help="campaign store folder (shared by all executors)")
     rows.add_argument("--resume", action="store_true", help="continue after the last published load")
     stream = sub.add_parser("stream-files", help="keep the tables current from landing line files")
-    stream.add_argument("--landing", required=True)
-    stream.add_argument("--campaigns", required=True)
-    stream.add_argument("--store", required=True)
-    stream.add_argument("--checkpoint", required=True)
-    stream.add_argument("--until-caught-up", action="store_true")
+    stream.add_argument("--landing", required=True, help="folder where whole files land as line rows")
+    stream.add_argument("--campaigns", required=True, help="Parquet dataset of campaign settings")
+    stream.add_argument("--store", required=True, help="campaign store folder (shared by all executors)")
+    stream.add_argument("--checkpoint", required=True, help="streaming checkpoint folder")
+    stream.add_argument("--until-caught-up", action="store_true", help="stop once the landed files are processed")
     stream.add_argument("--compact-every", type=int, default=None, help="compact append-only tables every N batches")
     compact = sub.add_parser("compact", help="compact the append-only tables of a store")
-    compact.add_argument("--store", required=True)
+    compact.add_argument("--store", required=True, help="campaign store folder")
     args = parser.parse_args(argv)
 
     spark = build_session()
