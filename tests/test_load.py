@@ -199,3 +199,14 @@ def test_loads_apply_in_ascending_order_from_a_given_load(spark):
     assert applied == [2]
     assert store.completed_loads() == [2]
     assert sorted(r.residue for r in store.read("buried_area_all_res").collect()) == ["HIS-8", "VAL-6"]
+
+
+def test_closed_form_state_equals_the_load_by_load_store(spark, small_dir):
+    stored = spark_rows(load.upsert_histograms(spark, small_dir))
+    closed = spark_rows(histograms.final_histogram_rows(spark, small_dir))
+    assert_same_rows(stored, closed)
+    from screenlake.plans import analytics
+
+    detail = load.upsert_hbonds(spark, small_dir)
+    closed_detail = analytics.stored_detail(Tables(spark, small_dir).hbonds, list(detail.columns[1:])).select(*detail.columns)
+    assert_same_rows(spark_rows(detail), spark_rows(closed_detail))
