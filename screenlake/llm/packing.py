@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -119,6 +120,12 @@ class WordTokenizer:
         ]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this worker process, with the words it has met in earlier tasks."""
+    return WordTokenizer(path)
+
+
 def pack(
     df: DataFrame,
     tokenizer_path: str,
@@ -137,7 +144,7 @@ def pack(
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         sequences = OpenSequences(sequence_tokens, open_sequences, TaskContext.get().partitionId() << 40)
         for batch in batches:
             texts = batch["text"].fillna("").to_numpy()
