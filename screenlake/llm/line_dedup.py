@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screenlake.llm.key_filter import with_partner_flag
 from screenlake.llm.tables import read_table, staged, without
-from screenlake.llm.words import words
 
 #: Shorter lines are left alone: one word more or less changes what they say.
 MIN_WORDS = 8
@@ -41,19 +41,18 @@ def _lines(df: DataFrame, id_column: str) -> DataFrame:
         F.col(id_column).alias("id"), F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("place", "text")
     )
     split = numbered.select(
-        F.struct("id", "text_hash", "place").alias("at"), words(F.lower("text")).alias("words")
+        F.struct("id", "text_hash", "place").alias("at"),
+        F.filter(F.split(F.lower("text"), " "), lambda w: w != "").alias("words"),
     ).where(F.size("words") >= MIN_WORDS)
     n = F.size("words")
 
     def half(size: Column) -> list[Column]:
         return [F.xxhash64(F.slice("words", 1, size), size), F.xxhash64(F.slice("words", n - size + 1, size), -size)]
 
-    short, long = F.floor((n - 1) / 2).cast("int"), F.floor(n / 2).cast("int")
-    return split.select(
-        "at", "words",
-        F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b")).alias("line"),
-        F.array_distinct(F.array(*half(short), *half(long))).alias("halves"),
-    )
+    # An even number of words, at most half of them; lines of neighbouring lengths mostly agree on it.
+    size = (2 * F.floor((n - 1) / 4)).cast("int")
+    shorter = F.when(n % 4 == 1, F.array(*half(size - 2))).otherwise(F.array().cast("array<long>"))
+    return split.select("at", "words", F.xxhash64("words").alias("line"), F.concat(F.array(*half(size)), shorter).alias("halves"))
 
 
 def near_identical_lines(lines: DataFrame) -> DataFrame:
@@ -104,34 +103,48 @@ def drop_repeated_lines(df: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """``df`` with ``text`` freed of repeated lines, ``n_lines`` and ``n_dropped``.
 
     A line goes if the same words, or words one edit away, stand earlier: in a
-    document with a lesser id, or further up in the same one.  Case and white
-    space don't matter; lines under eight words stay.  Null and empty texts
+    document with a lesser id, or further up in the same one.  Case and spaces
+    don't matter; lines under eight words stay.  Null and empty texts
     pass unchanged with no lines dropped.  Rows with equal id and text are
     one document and all keep the same lines.  Columns named ``n_lines`` or
     ``n_dropped`` are replaced.
     """
     lines = staged(_lines(df, id_column).drop("words"), "lines")
-    distinct = staged(lines.groupBy("line").agg(
+    distinct = lines.groupBy("line").agg(
         F.min("at").alias("first"), F.count("*").alias("times"), F.first("halves").alias("halves")
-    ), "distinct-lines")
+    )
+    distinct = staged(distinct, "distinct-lines")
     halves = distinct.select("line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    partnered = staged(halves.join(shared, "half").select("line").distinct(), "lines-with-partner")
-    firsts = distinct.join(partnered, "line", "left_semi").select("line", F.col("first").alias("at"))
-    documents = firsts.select(F.col("at.id").alias("_id"), F.col("at.text_hash").alias("_hash")).distinct()
+    partnered = halves.join(shared, "half").select("line").distinct()
+    firsts = staged(distinct.join(partnered, "line", "left_semi").select("line", F.col("first").alias("at")), "partnered-lines")
+
+    rows = without(df, "n_lines", "n_dropped", "_id", "_hash", "_dropped", "_key", "_open")
     same = F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    texts = _lines(df.select(id_column, "text").join(documents, same, "left_semi"), id_column).select("line", "at", "words")
-    texts = texts.join(firsts.select(F.col("line").alias("known"), F.col("at").alias("first")),
-                       (F.col("line") == F.col("known")) & F.col("at").eqNullSafe(F.col("first")), "left_semi")
-    near = near_identical_lines(staged(texts.dropDuplicates(["line"]), "candidate-lines"))
+
+    def documents_of(places: DataFrame) -> DataFrame:
+        return places.select(F.col("at.id").alias("_id"), F.col("at.text_hash").alias("_hash"))
+
+    holders = documents_of(firsts).distinct()
+    keys = holders.select(F.xxhash64("_id", "_hash").alias("_key"))
+    texts = df.select(id_column, "text", F.xxhash64(id_column, F.xxhash64("text")).alias("_key"))
+    texts = with_partner_flag(texts, keys, "_key", "_open").where("_open").join(holders, same, "left_semi")
+    first = (F.col("line") == F.col("known")) & F.col("at").eqNullSafe(F.col("first"))
+    known = firsts.select(F.col("line").alias("known"), F.col("at").alias("first"))
+    candidates = _lines(texts, id_column).select("line", "at", "words").join(known, first, "left_semi")
+    near = near_identical_lines(staged(candidates.dropDuplicates(["line"]), "candidate-lines"))
+
     repeated = distinct.join(near.withColumn("near", F.lit(True)), "line", "left").where("times > 1 or near")
     repeated = staged(repeated.select("line", "first", F.coalesce("near", F.lit(False)).alias("near")), "repeated-lines")
-    dropped = (
-        lines.join(repeated, "line").where(F.col("near") | (F.col("first") < F.col("at")))
-        .groupBy(F.col("at.id").alias("_id"), F.col("at.text_hash").alias("_hash")).agg(F.collect_set("at.place").alias("_dropped"))
-    )
-    rows = without(df, "n_lines", "n_dropped", "_id", "_hash", "_dropped")
-    joined = rows.join(dropped, same, "left")
+    dropped = lines.join(repeated, "line").where(F.col("near") | (F.col("first") < F.col("at")))
+    dropped = dropped.groupBy(F.col("at.id").alias("_id"), F.col("at.text_hash").alias("_hash"))
+    dropped = staged(dropped.agg(F.collect_set("at.place").alias("_dropped")), "dropped-lines")
+
+    # Documents that lose nothing need no join.
+    keyed = rows.withColumn("_key", F.xxhash64(id_column, F.xxhash64("text")))
+    marked = with_partner_flag(keyed, dropped.select(F.xxhash64("_id", "_hash").alias("_key")), "_key", "_open")
+    joined = marked.where("_open").join(dropped, same, "left").drop("_id", "_hash")
+    joined = joined.unionByName(marked.where("not _open").withColumn("_dropped", F.lit(None).cast("array<int>")))
     all_lines = F.split("text", "\n")
     left = F.array_join(F.filter(all_lines, lambda _, i: ~F.array_contains("_dropped", i)), "\n")
     text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(left)
