@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screenlake.llm.key_filter import with_partner_flag
 from screenlake.llm.tables import read_table, staged, without
 
 MIN_BYTES = 200
@@ -196,19 +197,22 @@ def remove_repeated_passages(df: DataFrame) -> DataFrame:
     first one too.  Null texts count as empty; repeated rows are copies of
     each other.  Columns named like an added one are replaced.
     """
-    rows = without(df, "kept_bytes", "n_spans", "_text", "_text_hash", "_matches", "_spans", "_open")
+    rows = without(df, "kept_bytes", "n_spans", "_text", "_text_hash", "_matches", "_spans", "_open", "_maybe")
     rows = rows.withColumn("_text", F.coalesce("text", F.lit(""))).withColumn("_text_hash", F.xxhash64("_text"))
     runs = rows.select(F.col("_text_hash").alias("text_hash"), F.col("_text").alias("text")).mapInPandas(_emit_runs, RUNS)
     matches = runs.repartition("anchor").mapInPandas(_match_runs, MATCHES)
     by_text = matches.groupBy(F.col("text_hash").alias("_known")).agg(
         F.collect_set(F.struct("first", "last", "anchor", "copied", "open")).alias("_matches")
     )
-    joined = rows.join(by_text, F.col("_text_hash") == F.col("_known"), "left").drop("_known")
-    is_open = F.coalesce(F.exists("_matches", lambda m: m["open"]), F.lit(False))
+    by_text = staged(by_text, "matched-runs")
+    # Texts without any match need neither join nor copy.
+    marked = with_partner_flag(rows, by_text.select(F.col("_known").alias("_text_hash")), "_text_hash", "_maybe")
+    joined = marked.where("_maybe").drop("_maybe").join(by_text, F.col("_text_hash") == F.col("_known"), "left").drop("_known")
+    is_open = F.coalesce(F.exists("_matches", lambda m: m["open"] & ~m["copied"]), F.lit(False))
     joined = staged(joined.withColumn("_open", is_open), "matched-texts")
 
     data = F.col("_text").cast("binary")
-    compared = joined.where("_open").dropDuplicates(["_text_hash"]).select(
+    compared = joined.select(
         F.col("_text_hash").alias("text_hash"), data.alias("data"), F.explode(F.filter("_matches", lambda m: m["open"])).alias("m")
     ).select(
         "text_hash", "m.first", "m.copied", "m.anchor",
@@ -228,7 +232,8 @@ def remove_repeated_passages(df: DataFrame) -> DataFrame:
 
     settled = joined.where("not _open").withColumn("_spans", F.lit(None).cast("array<struct<start:int,end:int>>"))
     opened = joined.where("_open").join(spans, F.col("_text_hash") == F.col("_known"), "left").drop("_known")
-    result = settled.unionByName(opened).withColumn("_result", without_passages("_text", "_matches", "_spans"))
+    unmatched = marked.where("not _maybe").drop("_maybe")
+    result = settled.unionByName(opened).unionByName(unmatched, allowMissingColumns=True).withColumn("_result", without_passages("_text", "_matches", "_spans"))
     return result.select(*[F.col(f"`{c}`") for c in rows.columns if not c.startswith("_text")], "_result.*")
 
 
