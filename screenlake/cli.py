@@ -29,7 +29,7 @@ from screenlake.schemas import SOURCE_BURIED, SOURCE_HBONDS, STORED_TABLES
 from screenlake.session import build_session
 from screenlake.sources.store import CampaignStore
 from screenlake.sources.tables import Tables
-from screenlake.sources.text import lines_of, read_analysis_lines
+from screenlake.sources.text import lines_of, read_analysis_lines, read_named_file
 from screenlake.streaming import jobs
 
 
@@ -40,6 +40,13 @@ def main(argv: list[str] | None = None) -> None:
     files.add_argument("--analysis-root", required=True, help="folder of <campaign>/load_<NN>/<batch>/<name> files")
     files.add_argument("--campaigns", required=True, help="Parquet dataset of campaign settings")
     files.add_argument("--store", required=True, help="campaign store folder (shared by all executors)")
+    named = sub.add_parser("load-named", help="load two analysis files into one campaign")
+    named.add_argument("--hbonds", required=True, help="hydrogen-bond file")
+    named.add_argument("--buried-areas", required=True, help="buried-area file")
+    named.add_argument("--campaign", required=True, help="campaign that the files belong to")
+    named.add_argument("--load-no", type=int, default=1, help="number of this load of the campaign")
+    named.add_argument("--campaigns", required=True, help="Parquet dataset of campaign settings")
+    named.add_argument("--store", required=True, help="campaign store folder (shared by all executors)")
     rows = sub.add_parser("load-rows", help="load typed bond and buried-area tables")
     rows.add_argument("--tables-dir", required=True, help="folder holding campaigns, hbonds and buried_areas")
     rows.add_argument("--store", required=True, help="campaign store folder (shared by all executors)")
@@ -69,20 +76,23 @@ def main(argv: list[str] | None = None) -> None:
         )
         query.awaitTermination()
         return
-    if args.command == "load-files":
-        campaigns = spark.read.parquet(args.campaigns)
-        lines = read_analysis_lines(spark, args.analysis_root)
-        staged = {s: load.stage_parsed_lines(spark, store, lines_of(lines, s), s) for s in (SOURCE_HBONDS, SOURCE_BURIED)}
-        load.run_loads(store, campaigns, staged, load.LINE_ORDER)
-        present = lines.select("campaign")
+    if args.command in ("load-files", "load-named"):
+        if args.command == "load-files":
+            lines = read_analysis_lines(spark, args.analysis_root)
+            by_source = {s: lines_of(lines, s) for s in (SOURCE_HBONDS, SOURCE_BURIED)}
+        else:
+            paths = {SOURCE_HBONDS: args.hbonds, SOURCE_BURIED: args.buried_areas}
+            by_source = {s: read_named_file(spark, p, args.campaign, args.load_no) for s, p in paths.items()}
+        staged = {s: load.stage_parsed_lines(spark, store, lines, s) for s, lines in by_source.items()}
+        load.run_loads(store, spark.read.parquet(args.campaigns), staged, load.LINE_ORDER)
+        present = by_source[SOURCE_HBONDS].select("campaign").unionByName(by_source[SOURCE_BURIED].select("campaign"))
     else:
         tables = Tables(spark, args.tables_dir)
         start = load.resume_point(store) if args.resume else None
         load.load_typed_rows(store, tables, from_load=start)
         present = tables.hbonds.select("campaign").unionByName(tables.buried_areas.select("campaign"))
-    load.stored_row_counts(store, present, list(STORED_TABLES)).orderBy("campaign", "table_name").show(
-        1000, truncate=False
-    )
+    for row in load.stored_row_counts(store, present, list(STORED_TABLES)).orderBy("campaign", "table_name").toLocalIterator():
+        print(*row, sep="\t")
 
 
 if __name__ == "__main__":

@@ -23,7 +23,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screenlake.operators.joins import broadcast_if_small
 
 # Characters stripped from both ends of derived keys: space, tab, LF, CR, VT, FF.
 KEY_WHITESPACE = " \t\n\r\x0b\x0c"
@@ -31,10 +30,6 @@ KEY_WHITESPACE = " \t\n\r\x0b\x0c"
 MODE_SEP = "_mode_sep"
 RECEPTOR_SEP = "_receptor_sep"
 
-# A campaigns table is configuration: one row per campaign.  Above this many
-# rows it is joined by shuffle instead of being broadcast.
-MAX_BROADCAST_CAMPAIGNS = 100_000
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -75,15 +70,14 @@ def mode(pose: Column | str, mode_sep: Column | str) -> Column:
 def with_separators(df: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Attach each row's campaign separators as ``_mode_sep``/``_receptor_sep``.
 
-    The campaigns table is broadcast after its size is checked; a row whose
-    campaign has no configuration fails the job, naming the campaign.
+    A row whose campaign has no configuration fails the job, naming the campaign.
     """
     cfg = campaigns.select(
         "campaign",
         F.col("mode_sep").alias(MODE_SEP),
         F.col("receptor_sep").alias(RECEPTOR_SEP),
     )
-    joined = df.join(broadcast_if_small(cfg, MAX_BROADCAST_CAMPAIGNS), "campaign", "left")
+    joined = df.join(cfg, "campaign", "left")
     missing = F.raise_error(
         F.concat(F.lit("campaign has no separator configuration: "), F.col("campaign"))
     )

@@ -25,7 +25,6 @@ from screenlake.operators.current import (
     current_rows,
     last_row_per_key,
 )
-from screenlake.operators.joins import broadcast_if_small
 from screenlake.schemas import BURIED_COLUMNS, HBOND_COLUMNS, SOURCE_BURIED, SOURCE_HBONDS
 from screenlake.sources.tables import Tables
 
@@ -506,9 +505,7 @@ FROM hbonds WHERE docked_at IS NOT NULL GROUP BY ALL
 def bonds_beyond_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bond rows whose distance or angle exceeds their campaign's analysis cut-offs."""
     t = Tables(spark, tables_dir)
-    cut = broadcast_if_small(
-        t.campaigns.select("campaign", "max_distance", "max_angle"), poses.MAX_BROADCAST_CAMPAIGNS
-    )
+    cut = t.campaigns.select("campaign", "max_distance", "max_angle")
     joined = t.hbonds.select("seq", "campaign", "pose", "distance", "angle").join(cut, "campaign")
     far = F.col("distance") > F.col("max_distance")
     wide = F.col("angle") > F.col("max_angle")

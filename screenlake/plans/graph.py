@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from screenlake.functions import poses
 from screenlake.operators import graph as G
 from screenlake.operators.current import current_residue_sets
-from screenlake.operators.joins import broadcast_if_small
 from screenlake.plans.analytics import pose_residue_sets, residue_pairs
 from screenlake.sources.tables import Tables
 
@@ -32,9 +31,6 @@ from screenlake.sources.tables import Tables
 # that does not occur in either).
 SITE_SEP = "\x1f"
 
-# Receptors (one popularity map each) up to which the maps are broadcast.
-MAX_BROADCAST_RECEPTORS = 100_000
-
 
 def residue_network_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of each receptor residue in the residue co-bonding network."""
@@ -99,7 +95,7 @@ def interaction_profile_clusters(spark: SparkSession, tables_dir: str, anchors:
         .groupBy("campaign", "receptor")
         .agg(F.map_from_entries(F.collect_list(F.struct("residue", "pop"))).alias("pop"))
     )
-    scored = keyed.join(broadcast_if_small(popularity, MAX_BROADCAST_RECEPTORS), ["campaign", "receptor"])
+    scored = keyed.join(popularity, ["campaign", "receptor"])
     by_pop = F.sort_array(
         F.transform("residues", lambda r: F.struct((-F.try_element_at(F.col("pop"), r)).alias("neg_pop"), r.alias("residue")))
     )

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenlake.functions import poses
-from screenlake.operators.joins import broadcast_if_small
 from screenlake.sources.tables import Tables
 
 
@@ -19,7 +18,7 @@ def with_recep_mol(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bond row with its receptor-molecule key."""
     t = Tables(spark, tables_dir)
     rows = t.hbonds.select("seq", "campaign", "pose")
-    return poses.with_pose_keys(rows, t.campaigns, ("recep_mol",))
+    return poses.with_pose_keys(rows, t.campaigns, ("recep_mol",)).select("seq", "campaign", "pose", "recep_mol")
 
 
 WITH_RECEP_MOL_SQL = """
@@ -33,7 +32,7 @@ def with_molecule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bond row with its molecule key (fails on a pose without receptor separator)."""
     t = Tables(spark, tables_dir)
     rows = t.hbonds.select("seq", "campaign", "pose")
-    return poses.with_pose_keys(rows, t.campaigns, ("molecule",))
+    return poses.with_pose_keys(rows, t.campaigns, ("molecule",)).select("seq", "campaign", "pose", "molecule")
 
 
 WITH_MOLECULE_SQL = """
@@ -131,7 +130,7 @@ def unknown_receptors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Receptors named in poses but absent from the campaign's receptor list."""
     t = Tables(spark, tables_dir)
     keyed = poses.with_pose_keys(distinct_poses(spark, tables_dir), t.campaigns, ("receptor",))
-    listed = broadcast_if_small(t.campaigns.select("campaign", "receptors"), poses.MAX_BROADCAST_CAMPAIGNS)
+    listed = t.campaigns.select("campaign", "receptors")
     joined = keyed.join(listed, "campaign", "left")
     known = F.coalesce(F.array_contains(F.col("receptors"), F.col("receptor")), F.lit(False))
     unknown = (F.col("receptor") == "") | ~known

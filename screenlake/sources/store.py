@@ -174,8 +174,8 @@ class CampaignStore:
         marker = f"/{APPEND_PART}="
         parts = self._parts.setdefault(name, [])
         for old in replaces or []:
-            if marker in old and old.rsplit(marker, 1)[1] in parts:
-                parts.remove(old.rsplit(marker, 1)[1])
+            if marker in old:
+                parts[:] = [p for p in parts if p != old.rsplit(marker, 1)[1]]
         if path and marker in path:
             parts.append(path.rsplit(marker, 1)[1])
 
@@ -183,9 +183,12 @@ class CampaignStore:
         """Published part ids of an append-only table, minus those compacted away."""
         if self._parts is None:
             self._parts = {}
-            log = self.commits().where(F.col("path").isNotNull()).orderBy("committed_at", "version")
-            for e in log.select("table_name", "path", "replaces").collect():
-                self._note_part(e.table_name, e.path, e.replaces)
+            # Live parts are those published less those replaced, in whatever
+            # order the log lists them: writers' clocks may disagree.
+            log = self.commits().where(F.col("path").isNotNull())
+            gone = log.select(F.explode("replaces").alias("path"))
+            for e in log.join(gone, "path", "left_anti").select("table_name", "path").collect():
+                self._note_part(e.table_name, e.path, None)
         return list(self._parts.get(table.name, []))
 
     def read_appended(self, table: StoredTable) -> DataFrame:

@@ -8,8 +8,7 @@ transfer).  The result has the columns of a line table:
 to the root.
 
 Lines split on ``\\n`` only, so a carriage return stays at the end of its
-line (the line rules drop it later).  Line numbers are exact without moving
-any line: Spark reads each file in splits; for every split the scan yields
+line (the line rules drop it later).  Spark reads each file in splits; for every split the scan yields
 its first row id and row count (a small table, one row per split), a window
 over the splits of each file turns counts into offsets, and each line's
 number is its offset plus its position in the split.
@@ -20,24 +19,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from screenlake.operators.joins import broadcast_if_small
 from screenlake.schemas import SOURCE_BURIED, SOURCE_HBONDS
+from screenlake.session import new_work_dir
 
 # File-name markers of the two analyses.
 NAME_MARKERS = {SOURCE_HBONDS: "all-residue_hbonds_", SOURCE_BURIED: "all-residue_buried_areas"}
 
 _RELATIVE = r"([^/]+/load_[0-9]+/[^/]+/[^/]+)$"
 
-# File splits (one per ~128 MB read) up to which their offsets are broadcast.
-MAX_BROADCAST_SPLITS = 2_000_000
 
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``path``, ``line_no`` and ``line`` of every line of the text files at ``path``.
 
-def read_analysis_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of every analysis file under ``root``, numbered from 1 per file."""
+    How Spark splits files depends on the cores it has at that moment.  The
+    lines are therefore written with their split once, and numbered from that
+    copy, so executors may come and go meanwhile.
+    """
     scan = (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
-        .text(root)
+        .text(path)
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("path"),
@@ -45,25 +46,39 @@ def read_analysis_lines(spark: SparkSession, root: str) -> DataFrame:
             F.monotonically_increasing_id().alias("row_id"),
         )
     )
-    splits = scan.groupBy("path", "block").agg(F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+    copy = new_work_dir(spark, "text-lines")
+    scan.write.parquet(copy)
+    lines = spark.read.schema(scan.schema).parquet(copy)
+    splits = lines.groupBy("path", "block").agg(F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "path",
-        "block",
-        "first_id",
-        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"),
-        F.regexp_extract("path", _RELATIVE, 1).alias("file_name"),
-    ).cache()
-    # One row per file split (small, kept in memory and recomputed from the
-    # files if an executor is lost): broadcast when the count allows, so lines are
-    # numbered where they were read; beyond that, a shuffle join.
-    numbered = scan.join(broadcast_if_small(offsets, MAX_BROADCAST_SPLITS), ["path", "block"]).select(
-        "file_name",
+    offsets = splits.select("path", "block", "first_id", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    # Spark gives paths percent-encoded, but leaves a plus sign as it is.
+    plain_path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    return lines.join(offsets, ["path", "block"]).select(
+        plain_path.alias("path"),
         (F.col("offset") + F.col("row_id") - F.col("first_id") + 1).alias("line_no"),
         "line",
     )
+
+
+def read_analysis_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of every analysis file under ``root``, numbered from 1 per file.
+
+    An analysis file outside the folder layout fails the job; other files are
+    read but belong to no analysis.
+    """
+    lines = numbered_lines(spark, root)
+    name = F.substring_index("path", "/", -1)
+    is_analysis = F.startswith(name, F.lit(NAME_MARKERS[SOURCE_HBONDS])) | F.startswith(name, F.lit(NAME_MARKERS[SOURCE_BURIED]))
+    file_name = F.regexp_extract("path", _RELATIVE, 1)
+    misplaced = F.raise_error(F.concat(F.lit("not at <campaign>/load_<NN>/<batch>/<name>: "), F.col("path")))
+    named = lines.select(
+        F.when(is_analysis & (file_name == ""), misplaced.cast("string")).otherwise(file_name).alias("file_name"),
+        "line_no",
+        "line",
+    )
     parts = F.split("file_name", "/")
-    return numbered.select(
+    return named.select(
         F.get(parts, 0).alias("campaign"),
         F.regexp_extract(F.get(parts, 1), r"load_([0-9]+)", 1).cast("int").alias("load_no"),
         "file_name",
@@ -72,6 +87,13 @@ def read_analysis_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def read_named_file(spark: SparkSession, path: str, campaign: str, load_no: int = 1) -> DataFrame:
+    """The lines of one file, wherever it lies and whatever its name, as part of a campaign's load."""
+    return numbered_lines(spark, path).select(
+        F.lit(campaign).alias("campaign"), F.lit(load_no).alias("load_no"), F.col("path").alias("file_name"), "line_no", "line"
+    )
+
+
 def lines_of(lines: DataFrame, source: str) -> DataFrame:
     """The lines of one analysis (``hbonds`` or ``buried_areas``), by file name."""
     name = F.element_at(F.split("file_name", "/"), -1)

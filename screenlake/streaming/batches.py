@@ -1,7 +1,8 @@
 """Exactly-once micro-batch writes into a :class:`CampaignStore`.
 
 Each micro-batch's writes are published with one commit-log append carrying
-a token made of the query name and the batch id.  A batch that Spark
+a token made of the query's name, the id kept in its checkpoint, and the
+batch id, so that a new checkpoint starts a new count of batches.  A batch that Spark
 replays after a restart (its offsets were logged but its commit was not)
 is skipped if its token was published, or is written again if it was not;
 unpublished parts of an interrupted attempt are never read.
@@ -21,8 +22,10 @@ from screenlake.sources.store import CampaignStore
 Entries = list[tuple[str, int, str | None]]
 
 
-def batch_token(name: str, batch_id: int) -> str:
-    return f"{name}:{batch_id}"
+def checkpointed_name(batch: DataFrame, name: str) -> str:
+    """``name`` with the streaming query's id, which lives as long as its checkpoint."""
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{name}/{query_id}" if query_id else name
 
 
 def exactly_once(
@@ -34,27 +37,29 @@ def exactly_once(
     """Wrap ``write(batch, batch_id) -> entries`` so each batch is published once.
 
     Batch ids only grow, so the handler reads the commit log once, for the
-    highest batch already published under ``name`` (by an earlier run of
-    the query), and afterwards keeps that number itself; the store has a
+    highest batch already published by an earlier run from the same
+    checkpoint, and afterwards keeps that number itself; the store has a
     single writer.  ``after_publish(batch_id)`` runs after a batch is
     published (for housekeeping such as compaction).
     """
-    state: dict[str, int | None] = {}
+    state: dict[str, int] = {}
 
-    def last_published() -> int:
-        if "last" not in state:
+    def last_published(query: str) -> int:
+        if query not in state:
             store.refresh()
-            prefix = f"{name}:"
-            tokens = store.commits().where(F.startswith(F.col("token"), F.lit(prefix))).select("token").collect()
-            state["last"] = max((int(r.token[len(prefix):]) for r in tokens), default=-1)
-        return state["last"]
+            tokens = store.commits().where(F.startswith(F.col("token"), F.lit(f"{query}:")))
+            number = F.substring_index("token", ":", -1).cast("long")
+            last = tokens.agg(F.max(number).alias("last")).first()["last"]
+            state[query] = -1 if last is None else last
+        return state[query]
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= last_published():
+        query = checkpointed_name(batch, name)
+        if batch_id <= last_published(query):
             return
         entries = write(batch, batch_id)
-        store.publish(entries, batch_token(name, batch_id))
-        state["last"] = batch_id
+        store.publish(entries, f"{query}:{batch_id}")
+        state[query] = batch_id
         if after_publish is not None:
             after_publish(batch_id)
 

@@ -215,14 +215,19 @@ def _compaction(store: CampaignStore, tables: list[StoredTable], every: int | No
     return compact
 
 
-def _new_files(store: CampaignStore, lines: DataFrame, source: str) -> DataFrame:
-    """Lines of files not ingested before (a re-delivered file is skipped)."""
-    seen = store.read_appended(INGESTED_FILES).where(F.col("source") == source).select("file_name")
+def _taken_by(job: str, source: str) -> str:
+    """How the file ledger marks files: each job takes every file once, whatever others took."""
+    return f"{job}:{source}"
+
+
+def _new_files(store: CampaignStore, lines: DataFrame, job: str, source: str) -> DataFrame:
+    """Lines of files that this job has not ingested before (a re-delivered file is skipped)."""
+    seen = store.read_appended(INGESTED_FILES).where(F.col("source") == _taken_by(job, source)).select("file_name")
     return lines.join(seen, "file_name", "left_anti")
 
 
-def _ledger_entry(store: CampaignStore, lines: DataFrame, source: str) -> tuple[str, int, str]:
-    files = lines.select("campaign", F.lit(source).alias("source"), "file_name").distinct()
+def _ledger_entry(store: CampaignStore, lines: DataFrame, job: str, source: str) -> tuple[str, int, str]:
+    files = lines.select("campaign", F.lit(_taken_by(job, source)).alias("source"), "file_name").distinct()
     return store.stage_append(INGESTED_FILES, files)
 
 
@@ -238,10 +243,10 @@ def start_line_ingest_stream(
     table = ingested_rows_table(source)
 
     def write(batch: DataFrame, _batch_id: int) -> Entries:
-        fresh = _new_files(store, L.complete_files_only(batch), source).persist()
+        fresh = _new_files(store, L.complete_files_only(batch), name, source).persist()
         try:
             rows = L.ingest(fresh, source)
-            return [store.stage_append(table, rows), _ledger_entry(store, fresh, source)]
+            return [store.stage_append(table, rows), _ledger_entry(store, fresh, name, source)]
         finally:
             fresh.unpersist()
 
@@ -262,7 +267,7 @@ def start_quarantine_stream(
     def write(batch: DataFrame, _batch_id: int) -> Entries:
         entries = []
         for source in FIELDS_BY_SOURCE:
-            part = _new_files(store, batch.where(F.col("source") == source).drop("source"), source).persist()
+            part = _new_files(store, batch.where(F.col("source") == source).drop("source"), name, source).persist()
             try:
                 bad = malformed_lines(part, source).withColumn("source", F.lit(source))
                 bad = bad.join(part.select("file_name", "campaign").distinct(), "file_name")
@@ -271,7 +276,7 @@ def start_quarantine_stream(
                 good = judged.where(~F.col("is_header_copy") & F.col("reason").isNull())
                 rows = L.parse_fields(good.drop("header", "is_header_copy", "reason"), source)
                 entries.append(store.stage_append(ingested_rows_table(source), rows))
-                entries.append(_ledger_entry(store, part, source))
+                entries.append(_ledger_entry(store, part, name, source))
             finally:
                 part.unpersist()
         return entries
@@ -301,12 +306,12 @@ def start_campaign_file_stream(
         entries = []
         for source in FIELDS_BY_SOURCE:
             part = batch.where(F.col("source") == source).drop("source")
-            fresh = _new_files(store, L.complete_files_only(part), source).persist()
+            fresh = _new_files(store, L.complete_files_only(part), name, source).persist()
             try:
                 rows = L.ingest(fresh, source).persist()
                 entries += _detail_writes(store, source, rows)
                 entries += _histogram_writes(store, campaigns, source, rows)
-                entries.append(_ledger_entry(store, fresh, source))
+                entries.append(_ledger_entry(store, fresh, name, source))
                 rows.unpersist()
             finally:
                 fresh.unpersist()
