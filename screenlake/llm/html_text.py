@@ -96,7 +96,7 @@ def _names(attributes: str) -> tuple[str, bool]:
 def blocks_of(page: str | None) -> list[Block]:
     """The text blocks of a page outside menus, forms, notices and the like."""
     page = page or ""
-    stack = [_Element("", "", False, True)]
+    stack = [_Element("", "", False, True, ("",))]
     blocks: list[Block] = []
     parts: list[str] = []
     linked, in_link, at = 0, 0, 0

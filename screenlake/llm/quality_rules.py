@@ -28,8 +28,8 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 
 def _line_hash(line: Column) -> Column:
-    """Hash of a line without regard to case, digits and white space."""
-    return F.xxhash64(F.lower(F.regexp_replace(line, r"[\s\d]+", " ")))
+    """Hash of a line without regard to case and white space."""
+    return F.xxhash64(F.lower(F.regexp_replace(line, r"\s+", " ")))
 
 
 def with_measures(df: DataFrame) -> DataFrame:
