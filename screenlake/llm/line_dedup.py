@@ -131,7 +131,8 @@ def drop_repeated_lines(df: DataFrame, id_column: str = "doc_id") -> DataFrame:
     texts = with_partner_flag(texts, keys, "_key", "_open").where("_open").join(holders, same, "left_semi")
     first = (F.col("line") == F.col("known")) & F.col("at").eqNullSafe(F.col("first"))
     known = firsts.select(F.col("line").alias("known"), F.col("at").alias("first"))
-    candidates = _lines(texts, id_column).select("line", "at", "words").join(known, first, "left_semi")
+    candidates = with_partner_flag(_lines(texts, id_column), known.select(F.col("known").alias("line")), "line", "_open")
+    candidates = candidates.where("_open").select("line", "at", "words").join(known, first, "left_semi")
     near = near_identical_lines(staged(candidates.dropDuplicates(["line"]), "candidate-lines"))
 
     repeated = distinct.join(near.withColumn("near", F.lit(True)), "line", "left").where("times > 1 or near")
