@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenlake.llm.decontamination import find_items
@@ -34,18 +34,26 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
 
 
+def _where(docs: DataFrame, condition: Column) -> DataFrame:
+    """The rows of ``docs`` that meet ``condition``, evaluated once the columns are there.
+
+    The optimizer would otherwise repeat the expressions behind them inside the
+    filter; it leaves a filter above numbered rows.
+    """
+    return docs.withColumn("_row", F.monotonically_increasing_id()).where(condition & (F.col("_row") >= 0)).drop("_row")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject short, repetitive and boilerplate documents; free the others of common lines."""
     judged = apply_quality_rules(docs).select(*docs.columns, "clean_text", "kept")
-    return _with_text(staged(judged, "judged-documents").where("kept"), "clean_text", docs.columns)
+    return _with_text(_where(judged, F.col("kept")), "clean_text", docs.columns)
 
 
 def drop_lines_seen_before(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that stand in an earlier document, and documents that mostly consist of them."""
     left = drop_repeated_lines(docs.withColumn("_chars", F.length("text")))
-    left = staged(left, "documents-without-repeated-lines")
     mostly_own = (F.col("n_dropped") == 0) | (F.length("text") >= (1 - MAX_REPEATED_SHARE) * F.col("_chars"))
-    return _with_text(left.where(mostly_own), "text", docs.columns)
+    return _with_text(_where(left, mostly_own), "text", docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
