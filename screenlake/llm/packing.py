@@ -9,6 +9,8 @@ needed and none may be opened, the fullest is closed first.
 from __future__ import annotations
 
 import os
+import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -67,56 +69,81 @@ class OpenSequences:
 class WordTokenizer:
     """Token ids of texts, looked up word by word.
 
-    The tokenizer file must drop white space and mark word ends, so that the
-    ids of a text are those of its words in a row.  Only words not met before
-    go through the tokenizer itself, many at a time.
+    The tokenizer file must drop white space, ignore case and mark word ends,
+    so that the ids of a text are those of its words in a row.  Only words not
+    met before go through the tokenizer itself, many at a time.
     """
 
-    #: White space for Python's split, but not for the tokenizer.
-    SEPARATORS = "\x1c\x1d\x1e\x1f"
+    #: Letters that combine with a mark in lower case only; such texts aren't the sum of their words in lower case.
+    ODD_MARK = re.compile("[HJTWY][\u0300-\U0010ffff]")
+    #: First UTF-8 bytes of characters below U+0300, and all later bytes.
+    BELOW_MARKS = bytes(range(0xCC))
+    #: A comma or stop that belongs to the punctuation before it.
+    JOINED_COMMA = re.compile(r",(?<=[^\w\s],|_,) ")
+    JOINED_STOP = re.compile(r"\.(?<=[^\w\s]\.|_\.) ")
+    PUNCTUATION = string.punctuation.encode()
+    #: Words that are tokenised in one piece.
+    GROUP = 200
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.word_end = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.word_end[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def _direct(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of new words; letters before a last comma or stop are one word of their own."""
-        parts = {}
-        for word in words:
-            stem, tail = (word[:-1], word[-1]) if word[-1] in ",." and word[:-1].isalpha() else (word, "")
-            parts[word] = (stem.lower() if stem.isascii() else stem, tail)
-        new = {p for pair in parts.values() for p in pair if p} - self.known.keys()
-        letters, others = [w for w in new if w.isalpha()], [w for w in new if not w.isalpha()]
-        for i in range(0, len(letters), 50):
-            some = letters[i : i + 50]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, dtype="<u4")
-            ends = np.flatnonzero(self.word_end[ids]) + 1
-            if len(ends) == len(some):
-                self.known.update(zip(some, (x.tobytes() for x in np.split(ids, ends[:-1]))))
+    def _words(self, text: str) -> list[bytes] | None:
+        """The words of a text in lower case, with most commas and stops as words of their own.
+
+        None if the text must go through the tokenizer as a whole.
+        """
+        data = text.encode()
+        if "<|" in text or (data.translate(None, self.BELOW_MARKS) and self.ODD_MARK.search(text)):
+            return None
+        data = data.lower()
+        if not self.JOINED_COMMA.search(text) and not self.JOINED_STOP.search(text):
+            data = data.replace(b", ", b" , ").replace(b". ", b" . ")
+        return data.split()
+
+    def _learn(self, new: set[bytes]) -> None:
+        """Remember the ids of new words.
+
+        Punctuation after letters is a word of its own.  ASCII letters need no
+        normalising and go to the model itself.  Other words of letters have
+        one word end each, which tells them apart.
+        """
+        ends = {w: w.rstrip(self.PUNCTUATION) for w in new if not w.isalpha()}
+        parts = {w: (stem, w[len(stem) :]) for w, stem in ends.items() if stem != w and stem.decode().isalpha()}
+        new = (new - parts.keys()).union(*parts.values()) - self.known.keys()
+        plain = [w for w in new if w.isalpha()]
+        found = ([t.id for t in self.model.tokenize(w.decode())] for w in plain)
+        self.known.update(zip(plain, (np.array(ids, dtype="<u4").tobytes() for ids in found)))
+        words = [w.decode() for w in new if not w.isalpha()]
+        letters, others = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()]
+        groups = [letters[i : i + self.GROUP] for i in range(0, len(letters), self.GROUP)]
+        for group, ids in zip(groups, self._direct([" ".join(g) for g in groups])):
+            ends = (4 * np.flatnonzero(self.word_end[np.frombuffer(ids, dtype="<u4")]) + 4).tolist()
+            if len(ends) == len(group):
+                self.known.update(zip(map(str.encode, group), map(ids.__getitem__, map(slice, [0, *ends], ends))))
             else:
-                others += some
-        self.known.update(zip(others, self._direct(others)))
-        for word, (stem, tail) in parts.items():
-            self.known[word] = self.known[stem] + self.known[tail] if tail else self.known[stem]
+                others += group
+        self.known.update(zip(map(str.encode, others), self._direct(others)))
+        self.known.update({w: self.known[stem] + self.known[tail] for w, (stem, tail) in parts.items()})
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        odd = {i for i, t in enumerate(texts) if any(c in t for c in self.SEPARATORS)}
-        words = [[] if i in odd else t.split() for i, t in enumerate(texts)]
-        self._learn(set().union(*words) - self.known.keys())
+        words = [self._words(t) for t in texts]
+        self._learn(set().union(*filter(None, words)) - self.known.keys())
         return [
-            self._direct([texts[i]])[0] if i in odd else b"".join(map(self.known.__getitem__, w))
-            for i, w in enumerate(words)
+            self._direct([t])[0] if w is None else b"".join(map(self.known.__getitem__, w)) for t, w in zip(texts, words)
         ]
 
 

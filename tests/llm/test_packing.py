@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from screenlake.llm.packing import OpenSequences, default_tokenizer, pack
+from screenlake.llm.packing import OpenSequences, WordTokenizer, default_tokenizer, pack
 
 
 def test_round_trip(documents):
@@ -28,6 +28,16 @@ def test_round_trip(documents):
     assert os.path.exists(default_tokenizer())
 
 
+def test_words_give_the_ids_of_the_whole_text():
+    words = WordTokenizer(default_tokenizer())
+    texts = [
+        "Hello, world. it's 3.14 ... ok., x", "J\u030c H\u0331x y", "<|ENDOFTEXT|> a <|endoftext|>", "é, è. ?, !. _, a_. b", "don't, 'S. x'll",
+        "\u00a0x\u2003y z\u3000w", "ΣΑΣ, ς. İstanbul I\u0307", "²½, ٣. 1,000. x2", "a\n, b. \u0301c", "한글, 가. \u1112\u1161\u11ab", "Word!! word&&& WORD,*** 'word'",
+    ]
+    for text in [*texts, " ".join(texts)]:
+        assert words.encode([text]) == words._direct([text])
+
+
 def test_fullest_sequence_closes_first():
     sequences = OpenSequences(capacity=10, limit=2)
     assert [sequences.place(n) for n in (6, 7, 3, 8, 4)] == [(0, 0), (1, 0), (1, 7), (2, 0), (0, 6)]
