@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenlake.schemas import BURIED_COLUMNS, HBOND_COLUMNS, SOURCE_BURIED, SOURCE_HBONDS
+from screenlake.session import new_work_dir
 from screenlake.sources import lines as L
 from screenlake.sources.tables import Tables
 
@@ -107,9 +108,22 @@ def malformed_lines(lines: DataFrame, source: str) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
+def separate_malformed_lines(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
+    """Write all data lines to ``target`` and return them, malformed ones apart from good ones.
+
+    They lie in the folders ``malformed=true``, with a reason, and
+    ``malformed=false``.  Both are written in one pass over the lines.
+    """
+    judged = _per_source(Tables(spark, tables_dir), lambda lines, source: L.judged_lines(lines, source).where("not is_header_copy"))
+    columns = ["source", "campaign", "load_no", "file_name", "line_no", "line", "reason"]
+    apart = judged.select(*columns, F.col("reason").isNotNull().alias("malformed"))
+    apart.write.partitionBy("malformed").parquet(target)
+    return spark.read.schema(apart.schema).parquet(target)
+
+
 def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every malformed data line of all files, complete or partial, with the reason."""
-    out = _per_source(Tables(spark, tables_dir), malformed_lines)
+    out = separate_malformed_lines(spark, tables_dir, new_work_dir(spark, "quarantine")).where("malformed")
     return out.select("source", "file_name", "line_no", "line", "reason")
 
 

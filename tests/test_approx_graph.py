@@ -227,32 +227,24 @@ def test_profile_clusters_match_brute_force(spark, small_dir):
 
 
 def test_minhash_finds_highly_similar_molecules(spark, mid_dir):
-    """Recall check: molecules with exact Jaccard >= 0.8 end up linked (directly or via a leader)."""
+    """Classes of equal sets are complete; of different sets with Jaccard >= 0.8, at least 90% are paired directly."""
     from itertools import combinations
 
     from screenlake.plans import similarity as S
 
-    sets = {(r.campaign, r.receptor, r.molecule): frozenset(r.residues)
-            for r in S.molecule_residue_sets(spark, mid_dir).collect()}
-    parent: dict = {}
-
-    def find(x):
-        while parent.get(x, x) != x:
-            x = parent[x]
-        return x
-
-    for p in S.similar_molecules_minhash(spark, mid_dir).collect():
-        a, b = find((p.campaign, p.receptor, p.molecule_a)), find((p.campaign, p.receptor, p.molecule_b))
-        if a != b:
-            parent[b] = a
+    classes = defaultdict(list)
+    for r in S.molecule_residue_sets(spark, mid_dir).collect():
+        classes[(r.campaign, r.receptor, frozenset(r.residues))].append(r.molecule)
+    found = {(p.campaign, p.receptor, p.molecule_a, p.molecule_b): p.same_set for p in S.similar_molecules_minhash(spark, mid_dir).collect()}
+    members = {(c, r, min(names), m) for (c, r, _), names in classes.items() for m in names if m != min(names)}
+    assert {pair for pair, same in found.items() if same} == members
     by_receptor = defaultdict(list)
-    for key, residues in sets.items():
-        by_receptor[key[:2]].append((key, residues))
-    similar = found = 0
-    for members in by_receptor.values():
-        for (ka, sa), (kb, sb) in combinations(members, 2):
-            if len(sa & sb) / len(sa | sb) >= 0.8:
-                similar += 1
-                found += find(ka) == find(kb)
-    assert similar > 0
-    assert found >= 0.9 * similar
+    for (c, r, residues), names in classes.items():
+        by_receptor[(c, r)].append((min(names), residues))
+    similar = [
+        (*receptor, a, b)
+        for receptor, sets in by_receptor.items()
+        for (a, sa), (b, sb) in combinations(sorted(sets, key=lambda x: x[0]), 2)
+        if len(sa & sb) / len(sa | sb) >= 0.8
+    ]
+    assert sum(found.get(pair) is False for pair in similar) >= 0.9 * len(similar)

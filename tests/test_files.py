@@ -109,3 +109,13 @@ def test_hbond_fields_by_position(spark):
     assert [(r.ligand_atom, r.receptor_residue, r.distance, r.angle, r.pose) for r in got] == [
         ("LIG-O", "ASP-1", 2.5, -15.0, "r_-_m+----+1")
     ]
+
+
+def test_malformed_lines_lie_apart_from_good_ones(spark, small_dir, tmp_path):
+    files.separate_malformed_lines(spark, small_dir, str(tmp_path / "lines"))
+    bad = spark.read.parquet(str(tmp_path / "lines" / "malformed=true"))
+    good = spark.read.parquet(str(tmp_path / "lines" / "malformed=false"))
+    columns = ["file_name", "line_no", "line"]
+    assert bad.where("reason is null").count() == 0 and good.where("reason is not null").count() == 0
+    bonds = bad.union(good).where("source = 'hbonds'").select(columns)
+    assert sorted(bonds.collect()) == sorted(files.drop_header_lines(spark, small_dir).collect())
