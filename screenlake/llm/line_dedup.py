@@ -40,10 +40,10 @@ def _lines(df: DataFrame, id_column: str) -> DataFrame:
     numbered = df.select(
         F.col(id_column).alias("id"), F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("place", "text")
     )
-    split = numbered.select(
-        F.struct("id", "text_hash", "place").alias("at"),
-        F.filter(F.split(F.lower("text"), " "), lambda w: w != "").alias("words"),
-    ).where(F.size("words") >= MIN_WORDS)
+    # A pattern finds long enough lines without splitting them twice.
+    split = numbered.where(F.col("text").rlike(f"^ *+(?:[^ ]++ ++){{{MIN_WORDS - 1}}}[^ ]")).select(
+        F.struct("id", "text_hash", "place").alias("at"), F.array_remove(F.split(F.lower("text"), " "), "").alias("words")
+    )
     n = F.size("words")
 
     def half(size: Column) -> list[Column]:
@@ -137,6 +137,7 @@ def drop_repeated_lines(df: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
     repeated = distinct.join(near.withColumn("near", F.lit(True)), "line", "left").where("times > 1 or near")
     repeated = staged(repeated.select("line", "first", F.coalesce("near", F.lit(False)).alias("near")), "repeated-lines")
+    lines = with_partner_flag(lines.select("line", "at"), repeated, "line", "_open").where("_open").drop("_open")
     dropped = lines.join(repeated, "line").where(F.col("near") | (F.col("first") < F.col("at")))
     dropped = dropped.groupBy(F.col("at.id").alias("_id"), F.col("at.text_hash").alias("_hash"))
     dropped = staged(dropped.agg(F.collect_set("at.place").alias("_dropped")), "dropped-lines")
