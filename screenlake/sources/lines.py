@@ -50,12 +50,9 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     Adds ``had_cr`` (the line ended in CR) and ``copies`` (rows delivered for
     this line number).  Copies are combined map-side before the shuffle.
     """
-    per_line = lines.groupBy("file_name", "line_no").agg(
-        F.min("campaign").alias("campaign"),
-        F.min("load_no").alias("load_no"),
-        F.min("line").alias("raw_line"),
-        F.count(F.lit(1)).alias("copies"),
-    )
+    # Copies are equal in every column, so this stays a hash aggregate.
+    whole_row = ("campaign", "load_no", "file_name", "line_no", F.col("line").alias("raw_line"))
+    per_line = lines.groupBy(*whole_row).agg(F.count(F.lit(1)).alias("copies"))
     return per_line.select(
         "campaign",
         "load_no",
@@ -74,10 +71,20 @@ def with_header_flag(clean: DataFrame) -> DataFrame:
     return joined.withColumn("is_header_copy", F.coalesce(F.col("line") == F.col("header"), F.lit(False)))
 
 
+def with_copy_flag(clean: DataFrame) -> DataFrame:
+    """Add ``is_header_copy``.
+
+    Headers are matched by file and text, which spreads the lines of a very
+    large file over many tasks.
+    """
+    headers = clean.where(F.col("line_no") == 1).select("file_name", "line", F.lit(True).alias("_copy"))
+    joined = clean.join(headers, ["file_name", "line"], "left")
+    return joined.select(*clean.columns, F.coalesce("_copy", F.lit(False)).alias("is_header_copy"))
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Distinct, CR-free lines with every header copy removed."""
-    flagged = with_header_flag(distinct_lines(lines))
-    return flagged.where(~F.col("is_header_copy")).drop("header", "is_header_copy")
+    return with_copy_flag(distinct_lines(lines)).where(~F.col("is_header_copy")).drop("is_header_copy")
 
 
 def _number_positions(source: str) -> list[int]:
@@ -99,7 +106,7 @@ def malformed_reason(source: str, fields: Column) -> Column:
 
 def judged_lines(lines: DataFrame, source: str) -> DataFrame:
     """Distinct lines with ``is_header_copy`` and, for data lines, ``reason``."""
-    flagged = with_header_flag(distinct_lines(lines))
+    flagged = with_copy_flag(distinct_lines(lines))
     reason = F.when(~F.col("is_header_copy"), malformed_reason(source, split_fields("line")))
     return flagged.withColumn("reason", reason)
 
@@ -138,5 +145,5 @@ def ingest(lines: DataFrame, source: str) -> DataFrame:
     Output: ``campaign, load_no, file_name, line_no`` and the source's fields.
     """
     judged = judged_lines(complete_files_only(lines), source)
-    good = fail_on_malformed(judged, source).drop("header", "is_header_copy", "reason")
+    good = fail_on_malformed(judged, source).drop("is_header_copy", "reason")
     return parse_fields(good, source)

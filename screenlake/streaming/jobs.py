@@ -274,7 +274,7 @@ def start_quarantine_stream(
                 entries.append(store.stage_append(QUARANTINED_LINES, bad))
                 judged = L.judged_lines(L.complete_files_only(part), source)
                 good = judged.where(~F.col("is_header_copy") & F.col("reason").isNull())
-                rows = L.parse_fields(good.drop("header", "is_header_copy", "reason"), source)
+                rows = L.parse_fields(good.drop("is_header_copy", "reason"), source)
                 entries.append(store.stage_append(ingested_rows_table(source), rows))
                 entries.append(_ledger_entry(store, part, name, source))
             finally:
