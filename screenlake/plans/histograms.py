@@ -309,3 +309,17 @@ SELECT campaign, histogram, load_no, count(*) AS keys, count(*) FILTER (WHERE pr
        count(*) FILTER (WHERE prev IS NOT NULL AND prev <> n) AS changed_keys
 FROM marked GROUP BY ALL
 """
+
+
+#: Every load that holds a key of a stored table; ``number`` is null in the two detail tables.
+STORED_KEY_LOADS_SQL = f"""
+WITH r AS (
+  SELECT 'hydrogen_all_res' AS d, campaign, load_no, pose FROM hbonds
+  UNION ALL SELECT 'buried_area_all_res', campaign, load_no, pose FROM buried_areas),
+k AS (SELECT r.*, trim(split_part(r.pose, c.mode_sep, 1), {_WS}) AS recep_mol, c.receptor_sep
+      FROM r JOIN campaigns c ON c.campaign = r.campaign),
+m AS (SELECT k.*, trim(split_part(recep_mol, receptor_sep, 2), {_WS}) AS molecule FROM k)
+SELECT DISTINCT campaign, d AS table_name, pose AS key, load_no, NULL::bigint AS number FROM m
+UNION ALL SELECT campaign, d || '_histogram_recep_mol', recep_mol, load_no, count(*) FROM m GROUP BY ALL
+UNION ALL SELECT campaign, d || '_histogram_molecule', molecule, load_no, count(*) FROM m GROUP BY ALL
+"""
