@@ -83,8 +83,7 @@ def main(argv: list[str] | None = None) -> None:
         else:
             paths = {SOURCE_HBONDS: args.hbonds, SOURCE_BURIED: args.buried_areas}
             by_source = {s: read_named_file(spark, p, args.campaign, args.load_no) for s, p in paths.items()}
-        staged = {s: load.stage_parsed_lines(spark, store, lines, s) for s, lines in by_source.items()}
-        load.run_loads(store, spark.read.parquet(args.campaigns), staged, load.LINE_ORDER)
+        load.load_line_frames(store, spark.read.parquet(args.campaigns), by_source)
         present = by_source[SOURCE_HBONDS].select("campaign").unionByName(by_source[SOURCE_BURIED].select("campaign"))
     else:
         tables = Tables(spark, args.tables_dir)

@@ -46,6 +46,7 @@ from screenlake.session import new_work_dir
 from screenlake.sources import lines as L
 from screenlake.sources.store import LOAD_DONE, CampaignStore
 from screenlake.sources.tables import Tables
+from screenlake.sources.text import read_named_file
 
 SOURCES = (SOURCE_HBONDS, SOURCE_BURIED)
 TYPED_ORDER = ("seq",)
@@ -193,6 +194,29 @@ def load_file_lines(store: CampaignStore, tables: Tables, sources=SOURCES, parts
     return run_loads(store, tables.campaigns, rows, LINE_ORDER, parts, **kwargs)
 
 
+def load_line_frames(store: CampaignStore, campaigns: DataFrame, by_source: dict[str, DataFrame], **kwargs) -> list[int]:
+    """Run the load job over the lines of analysis text files, given per source."""
+    staged = {s: stage_parsed_lines(store.spark, store, lines, s) for s, lines in by_source.items()}
+    return run_loads(store, campaigns, staged, LINE_ORDER, **kwargs)
+
+
+def load_named_files(
+    store: CampaignStore, folder: str, hbonds: str, buried_areas: str, campaign: str, mode_sep: str, receptor_sep: str
+) -> None:
+    """Load one bond file and one buried-area file of a folder as the campaign's next load.
+
+    Names and folder follow no layout.  A missing file fails the run; a file
+    with only a header stores nothing.
+    """
+    names = {SOURCE_HBONDS: hbonds, SOURCE_BURIED: buried_areas}
+    load_no = resume_point(store) or 1
+    by_source = {s: read_named_file(store.spark, f"{folder}/{name}", campaign, load_no) for s, name in names.items()}
+    separators = store.spark.createDataFrame(
+        [(campaign, mode_sep, receptor_sep)], "campaign string, mode_sep string, receptor_sep string"
+    )
+    load_line_frames(store, separators, by_source, load_sequence=[load_no])
+
+
 # Reports of (spark, tables_dir): each runs the job into a fresh store.
 
 

@@ -64,16 +64,17 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_analysis_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every analysis file under ``root``, numbered from 1 per file.
 
-    An analysis file outside the folder layout fails the job; other files are
-    read but belong to no analysis.
+    A file with another name or outside the folder layout fails the job,
+    unless it ends in ``.partial``.
     """
     lines = numbered_lines(spark, root)
     name = F.substring_index("path", "/", -1)
     is_analysis = F.startswith(name, F.lit(NAME_MARKERS[SOURCE_HBONDS])) | F.startswith(name, F.lit(NAME_MARKERS[SOURCE_BURIED]))
     file_name = F.regexp_extract("path", _RELATIVE, 1)
-    misplaced = F.raise_error(F.concat(F.lit("not at <campaign>/load_<NN>/<batch>/<name>: "), F.col("path")))
+    fits = (is_analysis & (file_name != "")) | F.endswith("path", F.lit(".partial"))
+    misplaced = F.raise_error(F.concat(F.lit("no analysis file at <campaign>/load_<NN>/<batch>/<name>: "), F.col("path")))
     named = lines.select(
-        F.when(is_analysis & (file_name == ""), misplaced.cast("string")).otherwise(file_name).alias("file_name"),
+        F.when(fits, file_name).otherwise(misplaced.cast("string")).alias("file_name"),
         "line_no",
         "line",
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from screenlake.plans import load
@@ -75,8 +76,8 @@ def test_hand_built_files(spark):
     os.makedirs(folder)
     with open(os.path.join(folder, "all-residue_buried_areas.dat"), "w", encoding="utf-8", newline="") as fh:
         fh.write("# residue\tarea\tshare\tpose\r\nÅLA-3\t0.1\t0.2\tr_-_ñ+----+1\r\n# residue\tarea\tshare\tpose\r\nGLY-7\t0.3\t0.4\tr_-_m+----+2")
-    with open(os.path.join(root, "camp", "notes.txt"), "w") as fh:
-        fh.write("not an analysis file\n")
+    with open(os.path.join(root, "camp", "all-residue_hbonds_.dat.partial"), "w") as fh:
+        fh.write("cut off\n")
     lines = read_analysis_lines(spark, root)
     buried = lines_of(lines, SOURCE_BURIED)
     got = sorted((r.campaign, r.load_no, r.line_no, r.line) for r in buried.collect())
@@ -89,3 +90,7 @@ def test_hand_built_files(spark):
     rows = sorted((r.line_no, r.residue, r.pose) for r in L.ingest(buried, SOURCE_BURIED).collect())
     assert rows == [(2, "ÅLA-3", "r_-_ñ+----+1"), (4, "GLY-7", "r_-_m+----+2")]
     assert lines_of(lines, SOURCE_HBONDS).count() == 0
+    with open(os.path.join(folder, "notes.txt"), "w") as fh:
+        fh.write("not an analysis file\n")
+    with pytest.raises(Exception, match="notes.txt"):
+        read_analysis_lines(spark, root).collect()
