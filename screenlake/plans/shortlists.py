@@ -20,13 +20,11 @@ from pyspark.sql import functions as F
 
 from screenlake.functions import poses
 from screenlake.operators.current import current_group_aggregates, current_residue_sets, last_row_per_key
+from screenlake.plans.analytics import EXACT_AREA
 from screenlake.plans.keys import POSE_KEYS_SQL, distinct_poses
 from screenlake.schemas import HBOND_COLUMNS
 from screenlake.sources.tables import Tables
 
-#: Exact type for summing areas before they are compared.
-EXACT_AREA = "decimal(38,10)"
-
 
 def missing_dockings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed receptors on which a campaign's molecule has no pose yet, in either analysis.
