@@ -7,7 +7,7 @@ document of which little is left is rejected.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenlake.llm.tables import read_table, staged, without
@@ -23,6 +23,11 @@ COMMON_DOCUMENTS = 20
 COMMON_SHARE = 0.01
 #: A document must keep this share of its characters once common lines are gone.
 MIN_OWN_SHARE = 0.2
+#: Copies agree in these shares of all their word pairs, and of those outside frequent lines.
+COPY_SHARE = 0.8
+COPY_OWN_SHARE = 0.5
+#: Parts of a text's sketch; copies agree in at least one of them.
+SKETCH_PARTS = 8
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -78,29 +83,66 @@ def with_measures(df: DataFrame) -> DataFrame:
     return measured.withColumn("base_failed", failed)
 
 
+def _word_pairs(lines: Column) -> Column:
+    """Distinct hashes of each word with the next one of its line; a last word stands alone."""
+
+    def pairs(line: Column) -> Column:
+        found = words(F.lower(line))
+        return F.zip_with(found, F.slice(found, 2, F.size(found)), lambda a, b: F.hash(a, b))
+
+    return F.array_distinct(F.flatten(F.transform(lines, pairs)))
+
+
+def near_copies(texts: DataFrame) -> DataFrame:
+    """``page`` and ``original`` of each text that nearly equals one with a lesser ``page``.
+
+    ``texts`` has ``page``, ``host`` and the word pairs of its ``own`` and of
+    its ``shared`` lines.  Candidates agree in a part of their MinHash sketch,
+    and each is compared with the first text of that part only.  Texts that
+    agree in shared lines but not in their own are no copies, however long the
+    shared lines are.
+    """
+    every = F.concat("own", "shared")
+    least = [F.array_min(F.transform(every, lambda x, seed=i: F.xxhash64(x, F.lit(seed)))) for i in range(2 * SKETCH_PARTS)]
+    sketches = texts.select("page", "host", F.array(*least).alias("least"))
+    parts = [F.xxhash64("host", F.lit(i), F.slice("least", 2 * i + 1, 2)) for i in range(SKETCH_PARTS)]
+    parts = staged(sketches.select("page", F.explode(F.array(*parts)).alias("part")), "sketch-parts")
+    firsts = parts.groupBy("part").agg(F.min("page").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
+    pairs = parts.join(firsts, "part").where("original < page").select("page", "original").distinct()
+
+    first = texts.select(F.col("page").alias("original"), F.col("own").alias("first_own"), every.alias("first_every"))
+    compared = pairs.join(texts.select("page", "own", every.alias("every")), "page").join(first, "original")
+
+    def mostly_in(part: str, other: str, share: float) -> Column:
+        return F.size(F.array_except(part, other)) <= (1 - share) * F.size(part)
+
+    near = (
+        mostly_in("own", "first_every", COPY_OWN_SHARE) & mostly_in("first_own", "every", COPY_OWN_SHARE)
+        & mostly_in("every", "first_every", COPY_SHARE) & mostly_in("first_every", "every", COPY_SHARE)
+    )
+    return compared.where(near).groupBy("page").agg(F.min("original").alias("original"))
+
+
 def common_lines(df: DataFrame, id_column: str, host_column: str) -> DataFrame:
     """The common lines of each document: ``id``, ``text_hash``, ``common`` hashes and ``common_chars``.
 
-    Copies of a document, exact or near, are not many documents: those made
-    up of shared lines count once per least shared line.  So a group of
-    copies doesn't make its own lines common, and is left to near-duplicate
-    removal.
+    Every distinct document of a host that holds a line counts.  Equal and
+    nearly equal texts are one document.  So a group of copies doesn't make
+    its own lines common, and is left to near-duplicate removal.
     """
     lines = F.transform(
         lines_with_words(F.col("text")), lambda x: F.struct(_line_hash(x).alias("line"), F.length(x).alias("chars"))
     )
+    host = F.col(host_column)
+    page = F.xxhash64(host.isNull(), host, F.xxhash64("text")).alias("page")
     documents = staged(
         df.select(
-            F.col(id_column).alias("id"),
-            F.col(host_column).alias("host"),
-            F.xxhash64("text").alias("text_hash"),
-            F.monotonically_increasing_id().alias("row"),
+            F.col(id_column).alias("id"), host.alias("host"), F.xxhash64("text").alias("text_hash"), page,
             F.array_distinct(lines).alias("lines"),
         ),
         "lines",
     )
-    total = F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["chars"])
-    occurrences = documents.select("id", "host", "text_hash", "row", total.alias("chars_in_all"), F.inline("lines"))
+    occurrences = documents.select("id", "host", "text_hash", "page", F.inline("lines"))
     limits = documents.groupBy("host").agg(
         F.greatest(F.lit(COMMON_DOCUMENTS), F.count("*") * COMMON_SHARE).alias("limit")
     )
@@ -110,18 +152,21 @@ def common_lines(df: DataFrame, id_column: str, host_column: str) -> DataFrame:
             F.col("n") > F.col("limit")
         ).select(F.col("host").alias("common_host"), F.col("line").alias("common_line"))
 
+    # Copies only lower a count, so they are sought among the holders of frequent lines.
     same_line = (F.col("line") == F.col("common_line")) & F.col("host").eqNullSafe(F.col("common_host"))
     frequent = staged(above_limit(occurrences.groupBy("host", "line").agg(F.count("*").alias("n"))), "frequent-lines")
-    own = Window.partitionBy("row")
-    shared = occurrences.join(frequent, same_line).select(
-        "id", "host", "text_hash", "row", "line", "chars",
-        F.when(2 * F.sum("chars").over(own) > F.col("chars_in_all"), F.min("line").over(own)).alias("family"),
-    )
-    shared = staged(shared, "shared-lines")
-    families = shared.groupBy("host", "line").agg(
-        (F.count_distinct("family") + F.count_if(F.col("family").isNull())).alias("n")
+    shared = staged(occurrences.join(frequent, same_line).drop("common_host", "common_line"), "shared-lines")
+    holders = staged(shared.groupBy("page").agg(F.collect_set("line").alias("frequent")), "holders")
+    split = df.select(page, host.alias("host"), lines_with_words(F.col("text")).alias("lines")).join(holders, "page")
+    texts = split.select(
+        "page", "host",
+        _word_pairs(F.filter("lines", lambda x: ~F.array_contains("frequent", _line_hash(x)))).alias("own"),
+        _word_pairs(F.filter("lines", lambda x: F.array_contains("frequent", _line_hash(x)))).alias("shared"),
     )
-    common = shared.join(staged(above_limit(families), "common-lines"), same_line)
+    copies = staged(near_copies(staged(texts.dropDuplicates(["page"]), "word-pairs")), "near-copies")
+    distinct = shared.select("host", "line", "page").distinct().join(copies, "page", "left")
+    counts = distinct.groupBy("host", "line").agg(F.count_distinct(F.coalesce("original", "page")).alias("n"))
+    common = shared.join(staged(above_limit(counts), "common-lines"), same_line)
     return (
         common.select("id", "text_hash", "line", "chars").distinct().groupBy("id", "text_hash")
         .agg(F.collect_set("line").alias("common"), F.sum("chars").alias("common_chars"))
@@ -134,8 +179,7 @@ def apply_quality_rules(df: DataFrame, id_column: str = "doc_id", host_column: s
     ``clean_text`` lacks the lines common on the document's host.  ``kept`` is
     false if ``base_failed``, or if less than a fifth of the characters are
     left.  A null text has no words and fails; rows without a host form one
-    host; a repeated row counts as a further document and gets the same
-    verdict.  Columns named like an added one are replaced.
+    host; a repeated row gets the same verdict.  Columns named like an added one are replaced.
     """
     common = common_lines(df, id_column, host_column).withColumnsRenamed({"id": "_id", "text_hash": "_hash"})
     rows = without(df, "clean_text", "kept", "common", "common_chars", "_id", "_hash", "_text_hash", "_chars")

@@ -39,3 +39,15 @@ def test_common_lines_go_and_depleted_documents_fail(documents):
     assert {i for i, r in result.items() if not r["kept"]} == {100}
     assert result[5]["clean_text"] == own(5, 60)
     assert result[205]["clean_text"] == copies[5][1]
+
+
+def test_notice_that_is_most_of_every_page_is_common(documents):
+    notice = own("notice", 60)
+    pages = [(i, f"{notice}\n{own(i, 10)}") for i in range(60)]
+    # Each copy has a word changed in another one of its lines.
+    article = [own(f"article{k}", 12) for k in range(30)]
+    copies = [(100 + i, "\n".join(x + " new" * (k == i % 30) for k, x in enumerate(article))) for i in range(60)]
+    result = {r["doc_id"]: r for r in apply_quality_rules(documents(pages + copies)).collect()}
+    assert {i for i, r in result.items() if not r["kept"]} == set(range(60))
+    assert all(result[i]["clean_text"] == own(i, 10) for i in range(60))
+    assert all(result[i]["clean_text"] == text for i, text in copies)
