@@ -1,9 +1,9 @@
-"""Near-identical lines across documents, by a deletion-neighbourhood join.
+"""Repeated lines across documents: equal ones by hash, near-identical ones by a deletion-neighbourhood join.
 
 Two lines are near-identical if one word replaced, added or removed turns one
 into the other.  Each line emits its variants with one word left out as hashed
 keys; lines within the bound share a key.  Of near-identical lines the
-earliest stays.
+earliest stays.  Equal lines of any length are found by the hash of their words.
 
 Variants are many, so only lines that could have a partner emit them: one edit
 leaves the first or the second half of a line as it was, and most lines share
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from screenlake.llm.key_filter import with_partner_flag
 from screenlake.llm.tables import read_table, staged, without
 
-#: Shorter lines are left alone: one word more or less changes what they say.
+#: Shorter lines are only compared for equality: one word more or less changes what they say.
 MIN_WORDS = 8
 
 
@@ -31,18 +31,19 @@ def _placed_hash(word: Column, place: Column) -> Column:
 
 
 def _lines(df: DataFrame, id_column: str) -> DataFrame:
-    """One row per line of ``MIN_WORDS`` words or more.
+    """One row per line that has a word.
 
     ``at`` orders lines by document and place.  ``line`` identifies the
     line's words; ``halves`` has the hashes of its beginnings and ends that
-    an edit can leave alone.
+    an edit can leave alone, and is empty under ``MIN_WORDS`` words.
     """
     numbered = df.select(
         F.col(id_column).alias("id"), F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("place", "text")
     )
-    # A pattern finds long enough lines without splitting them twice.
-    split = numbered.where(F.col("text").rlike(f"^ *+(?:[^ ]++ ++){{{MIN_WORDS - 1}}}[^ ]")).select(
-        F.struct("id", "text_hash", "place").alias("at"), F.array_remove(F.split(F.lower("text"), " "), "").alias("words")
+    # Splitting at a single space is fast; few lines hold other white space.
+    text = F.when(F.col("text").rlike(r"[\x09-\x0D]"), F.translate("text", "\t\x0b\x0c\r", "    ")).otherwise(F.col("text"))
+    split = numbered.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(
+        F.struct("id", "text_hash", "place").alias("at"), F.array_remove(F.split(F.lower(text), " "), "").alias("words")
     )
     n = F.size("words")
 
@@ -52,7 +53,8 @@ def _lines(df: DataFrame, id_column: str) -> DataFrame:
     # An even number of words, at most half of them; lines of neighbouring lengths mostly agree on it.
     size = (2 * F.floor((n - 1) / 4)).cast("int")
     shorter = F.when(n % 4 == 1, F.array(*half(size - 2))).otherwise(F.array().cast("array<long>"))
-    return split.select("at", "words", F.xxhash64("words").alias("line"), F.concat(F.array(*half(size)), shorter).alias("halves"))
+    halves = F.when(n >= MIN_WORDS, F.concat(F.array(*half(size)), shorter)).otherwise(F.array().cast("array<long>"))
+    return split.select("at", "words", F.xxhash64("words").alias("line"), halves.alias("halves"))
 
 
 def near_identical_lines(lines: DataFrame) -> DataFrame:
@@ -102,9 +104,10 @@ def near_identical_lines(lines: DataFrame) -> DataFrame:
 def drop_repeated_lines(df: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """``df`` with ``text`` freed of repeated lines, ``n_lines`` and ``n_dropped``.
 
-    A line goes if the same words, or words one edit away, stand earlier: in a
-    document with a lesser id, or further up in the same one.  Case and spaces
-    don't matter; lines under eight words stay.  Null and empty texts
+    A line goes if the same words stand earlier: in a document with a lesser
+    id, or further up in the same one.  From eight words on, it also goes if
+    words one edit away do.  Case and white space don't matter; lines without
+    words stay.  Null and empty texts
     pass unchanged with no lines dropped.  Rows with equal id and text are
     one document and all keep the same lines.  Columns named ``n_lines`` or
     ``n_dropped`` are replaced.

@@ -20,12 +20,10 @@ def expected(rows):
         kept = []
         for line in text.split("\n"):
             words = line.lower().split()
-            if len(words) >= 8 and any(near(words, s) for s in seen):
-                seen.append(words)
-                continue
-            if len(words) >= 8:
-                seen.append(words)
-            kept.append(line)
+            repeated = words in seen or len(words) >= 8 and any(len(s) >= 8 and near(words, s) for s in seen)
+            seen.append(words)
+            if not repeated:
+                kept.append(line)
         out[i] = "\n".join(kept)
     return out
 
@@ -51,5 +49,12 @@ def test_odd_rows(documents):
     line = "one two three four five six seven eight"
     rows = [(None, line), (1, None), (2, ""), (3, line), (3, line), (4, "short line\nshort line")]
     result = sorted((r["doc_id"] or 0, r["text"] or "", r["n_dropped"]) for r in drop_repeated_lines(documents(rows)).collect())
-    assert result == [(0, line, 0), (1, "", 0), (2, "", 0), (3, "", 1), (3, "", 1), (4, "short line\nshort line", 0)]
+    assert result == [(0, line, 0), (1, "", 0), (2, "", 0), (3, "", 1), (3, "", 1), (4, "short line", 1)]
     assert drop_repeated_lines(documents([])).count() == 0
+
+
+def test_short_and_tabbed_lines_repeat_too(documents):
+    tabbed = "one\ttwo\tthree\tfour\tfive\tsix\tseven\teight"
+    rows = [(1, f"All rights reserved.\n\n{tabbed}\nend"), (2, f"all  rights reserved.\n\n{tabbed} nine\nmine"), (3, "all rights\nEND\r")]
+    result = {r["doc_id"]: (r["text"], r["n_dropped"]) for r in drop_repeated_lines(documents(rows)).collect()}
+    assert result == {1: (rows[0][1], 0), 2: ("\nmine", 2), 3: ("all rights", 1)}
