@@ -19,9 +19,6 @@ from screenlake.llm.quality_rules import apply_quality_rules
 from screenlake.llm.simhash import near_duplicate_groups
 from screenlake.llm.tables import read_table, staged
 
-#: A document that loses more of its text than this to earlier ones is a copy and goes.
-MAX_REPEATED_SHARE = 0.5
-
 
 def _with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
     """The ``columns`` of ``docs`` with another text, and its length where they have one."""
@@ -50,10 +47,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_lines_seen_before(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that stand in an earlier document, and documents that mostly consist of them."""
-    left = drop_repeated_lines(docs.withColumn("_chars", F.length("text")))
-    mostly_own = (F.col("n_dropped") == 0) | (F.length("text") >= (1 - MAX_REPEATED_SHARE) * F.col("_chars"))
-    return _with_text(_where(left, mostly_own), "text", docs.columns)
+    """Remove lines that stand in an earlier document, and documents left without words.
+
+    All others stay, however little is left: a removed line may stand nowhere
+    but in a document that lost most of its own.
+    """
+    left = drop_repeated_lines(docs)
+    return _with_text(_where(left, F.col("text").rlike(r"[^\x20\x09-\x0D]")), "text", docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
