@@ -2,8 +2,8 @@
 
 Known forms are assignments to telling names, access key ids and long
 hexadecimal numbers.  Other credentials have no form, but they are new: a
-compressor primed with common identifiers and the code around a string saves
-nothing on it.  Such strings are reported where the context is sensitive.
+compressor primed with common words and the text around a string saves
+little on it.  Such strings are reported where the context is sensitive.
 """
 
 from __future__ import annotations
@@ -22,16 +22,17 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Strings to measure.  An equals sign belongs to one only as padding at its end.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_!@#$%^*~-]{8,}(?:={1,2}(?![A-Za-z0-9+/_!@#$%^*~=-]))?")
 SENSITIVE = re.compile(r"key|auth|bearer|credential|pwd|passw|secret|token|private|signature|connection|login", re.I | re.A)
 KINDS = ("assign", "access", "hex", "novel")
 #: Characters around a candidate that the compressor sees, and those before it that make it sensitive.
 CONTEXT_CHARS = 200
 SENSITIVE_CHARS = 32
-#: Marginal bytes per character from which a string counts as unexplained.
-MIN_NOVELTY = 0.7
+#: Marginal bytes per character from which a string counts as unexplained; words mostly add less, however short.
+MIN_NOVELTY = 0.62
 
-#: Words that code and configuration use everywhere.
+#: Words that code, configuration and the prose around them use everywhere.
 IDENTIFIERS = (
     "abstract access account action address admin application argument array attribute authentication authorization "
     "background boolean buffer button callback certificate character class client collection column command component "
@@ -46,6 +47,12 @@ IDENTIFIERS = (
     "repository request resource response result return schema script secret security selector service session "
     "settings signature source static status storage string structure template temporary test timeout timestamp token "
     "transaction true undefined update username validation value variable version visible website width window "
+    "bearer login logging passwords credentials tokens connected authenticated authorized although another available "
+    "because before between business children community company complete consider continue could customer day different "
+    "during everyone everything following government however hundred important included information interest international "
+    "material morning national necessary nothing particular people perhaps personal political position possible present "
+    "probably problem question received remember required research something sometimes together tomorrow understand "
+    "university usually without yesterday Monday Tuesday Wednesday Thursday Friday Saturday Sunday January September "
     "0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ http:// https:// www. .com .org = \": { } ; "
 )
 
@@ -54,12 +61,13 @@ class Novelty:
     """Bytes that a string adds to its compressed surroundings."""
 
     def __init__(self, identifiers: str = IDENTIFIERS):
-        primed = zstandard.ZstdCompressionDict(identifiers.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self.compressor = zstandard.ZstdCompressor(level=9, dict_data=primed, write_content_size=False)
+        # As part of the input, unlike a dictionary, they also tell how frequent each character is.
+        self.known = identifiers.encode()
+        self.compressor = zstandard.ZstdCompressor(level=9, write_content_size=False)
 
     def per_char(self, text: str, start: int, end: int) -> float:
         around = text[max(0, start - CONTEXT_CHARS) : start] + text[end : end + CONTEXT_CHARS]
-        context, candidate = around.encode("utf-8", "replace"), text[start:end].encode()
+        context, candidate = self.known + around.encode("utf-8", "replace"), text[start:end].encode()
         added = len(self.compressor.compress(context + candidate)) - len(self.compressor.compress(context))
         return added / len(candidate)
 
@@ -76,8 +84,7 @@ def find_secrets(text: str | None, novelty: Novelty) -> list[tuple[str, int, int
     known = list(spans)
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        mixed = re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
-        if not mixed or not SENSITIVE.search(text, max(0, start - SENSITIVE_CHARS), start):
+        if not SENSITIVE.search(text, max(0, start - SENSITIVE_CHARS), start):
             continue
         if any(s < end and start < e for _, s, e in known):
             continue
