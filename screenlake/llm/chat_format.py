@@ -9,6 +9,8 @@ are then written as one conversation each.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,29 +33,34 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\(\\*){_CONTROL}", "$1$2")
 
 
-def look_up(messages: DataFrame) -> list[DataFrame]:
-    """For each power of two, every message's ancestor that many replies up.
+def look_up(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Ancestors at distances of 1, 2, 4 and so on, and the messages without a reply with their path's score.
 
-    ``messages`` has ``tree``, ``id``, ``parent`` and ``score``.  Each table has
-    ``tree``, ``id``, ``up`` (null beyond the first message), and ``total``, the
-    score of the messages passed.  The last one has no ancestors left, unless
-    messages answer each other in a circle.
+    ``messages`` has ``tree``, ``id``, ``parent`` and ``score``.  Each table of
+    the list has ``tree``, ``id`` and ``up``, for messages that have an
+    ancestor that far only.  So each round joins fewer messages than the one
+    before it.  The second result has ``tree``, ``id`` and ``total``.  Messages
+    that answer each other in a circle reach no first message and are left out of it.
     """
-    ids = messages.select("tree", F.col("id").alias("up"))
-    known = messages.select("tree", "id", F.col("parent").alias("up"), F.coalesce("score", F.lit(0.0)).alias("total"))
+    ids = messages.select("tree", F.col("id").alias("up"), F.lit(True).alias("known"))
+    first = messages.select("tree", "id", F.col("parent").alias("up"), F.coalesce("score", F.lit(0.0)).alias("total"))
     # An answer to a missing message starts a conversation.
-    known = known.join(ids.withColumn("known", F.lit(True)), ["tree", "up"], "left")
-    rounds = [staged(known.select("tree", "id", F.when(F.col("known"), F.col("up")).alias("up"), "total"), "replies")]
-    most = None
-    while rounds[-1].where("up is not null").head(1):
-        most = most or rounds[0].count()
-        if 2 ** (len(rounds) - 1) > most:
+    first = first.join(ids, ["tree", "up"], "left")
+    reached = staged(first.select("tree", "id", F.when(F.col("known"), F.col("up")).alias("up"), "total"), "replies")
+    answered = reached.select("tree", F.col("up").alias("id")).where("id is not null").distinct()
+    tables, done, n_messages = [], [reached.where("up is null")], reached.count()
+    while 2 ** len(tables) <= n_messages:
+        going = reached.where("up is not null")
+        if not going.head(1):
             break
-        last = rounds[-1]
-        further = last.select("tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"))
-        doubled = last.join(further, ["tree", "up"], "left")
-        rounds.append(staged(doubled.select("tree", "id", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total")), "replies"))
-    return rounds
+        tables.append(going.select("tree", "id", "up"))
+        known = reduce(DataFrame.union, [going, *done])
+        further = known.select("tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"))
+        doubled = going.join(further, ["tree", "up"])
+        reached = staged(doubled.select("tree", "id", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total")), "replies")
+        done.append(reached.where("up is null"))
+    ends = reduce(DataFrame.union, done).join(answered, ["tree", "id"], "left_anti")
+    return tables, ends.select("tree", "id", "total")
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -63,17 +70,14 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     lesser last ``id``.  Returns ``tree``, ``path`` (the id of its last message),
     ``id`` and ``behind``, the number of messages after it.
     """
-    rounds = look_up(messages)
-    parents = rounds[0].select("tree", F.col("up").alias("id")).where("id is not null").distinct()
-    leaves = rounds[-1].where("up is null").join(parents, ["tree", "id"], "left_anti")
+    tables, ends = look_up(messages)
     order = Window.partitionBy("tree").orderBy(F.desc("total"), "id")
-    chosen = leaves.withColumn("place", F.row_number().over(order)).where(F.col("place") <= branches)
-    members = chosen.select("tree", F.col("id").alias("path"), "id", F.lit(0).cast("long").alias("behind"))
-    for distance, table in reversed([(2**i, t) for i, t in enumerate(rounds[:-1])]):
-        found = members.join(table.select("tree", "id", "up"), ["tree", "id"])
-        itself = F.struct("id", "behind")
-        above = F.when(F.col("up").isNotNull(), F.struct(F.col("up").alias("id"), (F.col("behind") + distance).alias("behind")))
-        members = found.select("tree", "path", F.explode(F.array(itself, above)).alias("m")).where("m is not null").select("tree", "path", "m.*")
+    chosen = ends.withColumn("place", F.row_number().over(order)).where(F.col("place") <= branches)
+    members = staged(chosen.select("tree", F.col("id").alias("path"), "id", F.lit(0).cast("long").alias("behind")), "path-ends")
+    for i in reversed(range(len(tables))):
+        above = members.join(tables[i], ["tree", "id"])
+        above = above.select("tree", "path", F.col("up").alias("id"), (F.col("behind") + 2**i).alias("behind"))
+        members = members.union(staged(above, "path-members"))
     return members
 
 
@@ -88,7 +92,7 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     """
     tree = F.struct(F.col("tree").alias("of")).alias("tree")  # never null, so that joins find it
     messages = messages.select(tree, "id", "parent", "score", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
-    paths = staged(best_paths(messages, branches), "reply-paths")
+    paths = best_paths(messages, branches)
 
     def segment(text: Column, trained: Column) -> Column:
         return F.struct(text.alias("text"), trained.alias("trained"))
