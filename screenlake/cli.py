@@ -1,10 +1,10 @@
 """Command-line entry of the load jobs, for ``spark-submit`` (or ``python -m screenlake.cli``).
 
     spark-submit --py-files screenlake.zip screenlake/cli.py load-files --analysis-root ROOT --campaigns CAMPAIGNS --store STORE
-    spark-submit --py-files screenlake.zip screenlake/cli.py load-rows  --tables-dir DIR --store STORE [--resume]
+    spark-submit --py-files screenlake.zip screenlake/cli.py load-rows  --tables-dir DIR --store STORE [--from-load N]
     spark-submit --py-files screenlake.zip screenlake/cli.py stream-files --landing LANDING --campaigns CAMPAIGNS --store STORE \
-        --checkpoint CHECKPOINT [--until-caught-up] [--compact-every N]
-    spark-submit --py-files screenlake.zip screenlake/cli.py compact --store STORE
+        --checkpoint CHECKPOINT [--until-caught-up]
+    spark-submit --py-files screenlake.zip screenlake/cli.py compact --store STORE --target NEW_STORE
 
 ``load-files`` reads analysis text files laid out as
 ``ROOT/<campaign>/load_<NN>/<batch>/<name>`` and applies every load in order
@@ -16,8 +16,8 @@ tables.  Both print the stored row count of every campaign table.
 ``LANDING`` (Parquet with ``source, campaign, load_no, file_name, line_no,
 line``, whole analysis files per landed file); it runs until stopped, or
 until the landed files are processed with ``--until-caught-up``.
-``compact`` rewrites each append-only table of a store (file ledger,
-ingested rows, quarantine) as one part.
+``compact`` copies a store that streams have written in many small parts to
+a new one, where each load is in one.  Stop the streams meanwhile.
 """
 
 from __future__ import annotations
@@ -50,29 +50,29 @@ def main(argv: list[str] | None = None) -> None:
     rows = sub.add_parser("load-rows", help="load typed bond and buried-area tables")
     rows.add_argument("--tables-dir", required=True, help="folder holding campaigns, hbonds and buried_areas")
     rows.add_argument("--store", required=True, help="campaign store folder (shared by all executors)")
-    rows.add_argument("--resume", action="store_true", help="continue after the last published load")
+    rows.add_argument("--from-load", type=int, default=None, help="apply only this load and later ones, as after a run that stopped in it")
     stream = sub.add_parser("stream-files", help="keep the tables current from landing line files")
     stream.add_argument("--landing", required=True, help="folder where whole files land as line rows")
     stream.add_argument("--campaigns", required=True, help="Parquet dataset of campaign settings")
     stream.add_argument("--store", required=True, help="campaign store folder (shared by all executors)")
     stream.add_argument("--checkpoint", required=True, help="streaming checkpoint folder")
     stream.add_argument("--until-caught-up", action="store_true", help="stop once the landed files are processed")
-    stream.add_argument("--compact-every", type=int, default=None, help="compact append-only tables every N batches")
-    compact = sub.add_parser("compact", help="compact the append-only tables of a store")
+    compact = sub.add_parser("compact", help="copy a store, with each load in one part")
     compact.add_argument("--store", required=True, help="campaign store folder")
+    compact.add_argument("--target", required=True, help="folder of the new store")
     args = parser.parse_args(argv)
 
     spark = build_session()
     store = CampaignStore(spark, args.store)
     if args.command == "compact":
-        for table in jobs.APPEND_ONLY_TABLES:
-            print(f"{table.name}: {store.compact_appended(table)} parts compacted")
+        for table in (*STORED_TABLES.values(), *jobs.STREAM_TABLES):
+            store.copy_merged(table, CampaignStore(spark, args.target))
         return
     if args.command == "stream-files":
         lines = jobs.line_stream(spark, args.landing, with_source=True)
         query = jobs.start_campaign_file_stream(
             lines, spark.read.parquet(args.campaigns), store, args.checkpoint, "campaign_files",
-            available_now=args.until_caught_up, compact_every=args.compact_every,
+            available_now=args.until_caught_up,
         )
         query.awaitTermination()
         return
@@ -87,8 +87,7 @@ def main(argv: list[str] | None = None) -> None:
         present = by_source[SOURCE_HBONDS].select("campaign").unionByName(by_source[SOURCE_BURIED].select("campaign"))
     else:
         tables = Tables(spark, args.tables_dir)
-        start = load.resume_point(store) if args.resume else None
-        load.load_typed_rows(store, tables, from_load=start)
+        load.load_typed_rows(store, tables, from_load=args.from_load)
         present = tables.hbonds.select("campaign").unionByName(tables.buried_areas.select("campaign"))
     for row in load.stored_row_counts(store, present, list(STORED_TABLES)).orderBy("campaign", "table_name").toLocalIterator():
         print(*row, sep="\t")

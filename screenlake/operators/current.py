@@ -49,22 +49,26 @@ def last_row_per_key(
     keys: Sequence[str],
     order: Sequence[str | Column],
     columns: Sequence[str],
+    count: str | None = None,
 ) -> DataFrame:
     """Per key, the row with the largest ``order`` tuple, as a ``max(struct)``.
 
+    ``count`` names an additional column with the number of the key's rows.
+
     ``order`` fields come first in the struct, so comparison is decided by
     them; the remaining ``columns`` ride along.  This is a plain aggregate,
     so Spark combines partial maxima map-side before the shuffle.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     order_names = [f"_o{i}" for i in range(len(order_cols))]
-    carried = [c for c in columns if c not in keys]
+    carried = [c for c in columns if c not in keys and c != count]
     packed = F.struct(
         *[c.alias(n) for c, n in zip(order_cols, order_names)],
         *[F.col(c) for c in carried],
     )
-    best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
-    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in carried])
+    counted = [F.count(F.lit(1)).alias(count)] if count else []
+    best = df.groupBy(*keys).agg(F.max(packed).alias("_best"), *counted)
+    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in carried], *([count] if count else []))
 
 
 def current_residue_sets(df: DataFrame, residue: str, keys: Sequence[str] = POSE_KEY) -> DataFrame:

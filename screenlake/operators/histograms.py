@@ -6,10 +6,8 @@ key, load after load, so after all loads a key holds its count in the
 highest load that has it, and a molecule's number need not equal the sum of
 its pairs' numbers.
 
-The molecule of a row is a function of its ``recep_mol``, so a load's
-molecule histogram is derived from the same load's pair histogram.  Rows are
-shuffled once (after map-side partial counts); the second aggregation runs
-over distinct pairs only.
+Keys are derived row by row, before counting, so that an empty one can be
+traced to its pose.
 """
 
 from __future__ import annotations
@@ -18,37 +16,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenlake.functions import poses
+from screenlake.operators.checks import refuse_empty
+from screenlake.schemas import HISTOGRAMS_BY_SOURCE
 
 
-def load_pair_histogram(keyed: DataFrame) -> DataFrame:
-    """``(campaign, load_no, recep_mol, number)`` from rows with ``recep_mol``."""
-    return keyed.groupBy("campaign", "load_no", "recep_mol").agg(F.count(F.lit(1)).alias("number"))
-
-
-def load_molecule_histogram(pair_histogram: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Fold one load's pair counts into molecule counts.
+def load_histogram(rows: DataFrame, campaigns: DataFrame, key: str) -> DataFrame:
+    """``(campaign, load_no, key, number)`` of a typed table; ``key`` is ``recep_mol`` or ``molecule``.
 
-    Only valid on per-load (not stored) pair histograms: within one load
-    every row of a pair has the same molecule.
+    An empty key fails the job, naming the pose.
     """
-    with_sep = poses.with_separators(pair_histogram, campaigns)
-    keyed = with_sep.withColumn(
-        "molecule", poses.molecule("recep_mol", poses.RECEPTOR_SEP, "recep_mol")
-    ).drop(poses.MODE_SEP, poses.RECEPTOR_SEP)
-    return keyed.groupBy("campaign", "load_no", "molecule").agg(F.sum("number").alias("number"))
+    keyed = poses.with_pose_keys(rows.select("campaign", "load_no", "pose"), campaigns, (key,))
+    keyed = refuse_empty(keyed, key, f"{key} of a pose", F.col("pose"))
+    return keyed.groupBy("campaign", "load_no", key).agg(F.count(F.lit(1)).alias("number"))
 
 
 def load_histograms(rows: DataFrame, campaigns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both per-load histograms of a typed table (pose column ``pose``)."""
-    keyed = poses.with_pose_keys(rows.select("campaign", "load_no", "pose"), campaigns, ("recep_mol",))
-    pairs = load_pair_histogram(keyed)
-    return pairs, load_molecule_histogram(pairs, campaigns)
+    return load_histogram(rows, campaigns, "recep_mol"), load_histogram(rows, campaigns, "molecule")
 
 
-def load_histogram(rows: DataFrame, campaigns: DataFrame, key: str) -> DataFrame:
-    """One per-load histogram: ``key`` is ``recep_mol`` or ``molecule``."""
-    pairs, molecules = load_histograms(rows, campaigns)
-    return {"recep_mol": pairs, "molecule": molecules}[key]
+def count_both_keys(rows: DataFrame, campaigns: DataFrame, source: str) -> DataFrame:
+    """Both histograms of a source in one pass: ``table_name, campaign, load_no, key, number``.
+
+    ``rows`` has ``campaign``, ``load_no``, ``pose`` and ``n_rows``, how often
+    each row counts.  Works on streams too.
+    """
+    keyed = poses.with_pose_keys(rows.select("campaign", "load_no", "pose", "n_rows"), campaigns, ("recep_mol", "molecule"))
+    tables = [F.struct(F.lit(t.name).alias("table_name"), F.col(t.key).alias("key")) for t in HISTOGRAMS_BY_SOURCE[source]]
+    keys = keyed.select("campaign", "load_no", "pose", "n_rows", F.explode(F.array(*tables)).alias("k"))
+    keys = keys.select("campaign", "load_no", "pose", "n_rows", "k.table_name", "k.key")
+    keys = refuse_empty(keys, "key", "key of a pose", F.col("pose"))
+    return keys.groupBy("table_name", "campaign", "load_no", "key").agg(F.sum("n_rows").alias("number"))
 
 
 def latest_load_counts(per_load: DataFrame, key: str) -> DataFrame:

@@ -1,38 +1,35 @@
-"""The load job: fill each campaign's six stored tables, load by load.
+"""The load job: fill each campaign's six stored tables.
 
-For every load number in ascending order, and for each source (hydrogen
-bonds, then buried areas), the job
+For each source (hydrogen bonds, buried areas) and load, the job
 
-1. keeps the last row of each pose in the load (latest in file order) and
-   upserts it into the detail table, keyed by ``(campaign, pose)``;
-2. counts the load's rows per receptor-molecule pair and per molecule and
-   upserts both counts into the histograms, keyed by ``(campaign, key)``.
+1. keeps the last row of each pose (latest in file order) for the detail table,
+   keyed by ``(campaign, pose)``;
+2. counts the load's rows per receptor-molecule pair and per molecule for the
+   histograms, keyed by ``(campaign, key)``.
 
-Upserts replace the stored row of every key the load holds and keep all
-other keys, so applying a load twice changes nothing and a run stopped part
-way can simply be rerun from the load it stopped in.  Every table write is
-a new version of that table in the :class:`CampaignStore`; the six writes of
-a load run as concurrent Spark jobs and are published together, with the
-load's completion marker, in one commit-log append.
+All loads go through one pass over the input.  The stored detail rows say how
+often each pose occurred, so the histograms are counted from them.  The
+:class:`CampaignStore` keeps each load's rows apart and reads the newest of
+each key: the rows of a load replace those of earlier loads key by key, and
+applying a load twice changes nothing.  A run that stopped part way is simply
+run again, from the load it stopped in.
 
 Rows come either from typed tables (file order ``seq``) or from analysis
 file lines parsed by :func:`screenlake.sources.lines.ingest` (file order
-``file_name``, then ``line_no``).  Parsed lines are written once to a
-staging table partitioned by load, so each load reads only its own part.
+``file_name``, then ``line_no``).
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from screenlake.operators.checks import refuse_empty
 from screenlake.operators.current import last_row_per_key
-from screenlake.operators.histograms import load_histograms
-from screenlake.operators.upsert import refuse_empty, replace_keys
+from screenlake.operators.histograms import count_both_keys
 from screenlake.schemas import (
     DETAIL_BY_SOURCE,
     HISTOGRAMS_BY_SOURCE,
@@ -40,11 +37,10 @@ from screenlake.schemas import (
     SOURCE_BURIED,
     SOURCE_HBONDS,
     STORED_TABLES,
-    StoredTable,
 )
 from screenlake.session import new_work_dir
 from screenlake.sources import lines as L
-from screenlake.sources.store import LOAD_DONE, CampaignStore
+from screenlake.sources.store import WHOLE_LOAD, CampaignStore
 from screenlake.sources.tables import Tables
 from screenlake.sources.text import read_named_file
 
@@ -63,64 +59,33 @@ def with_provenance(rows: DataFrame) -> DataFrame:
     return rows.withColumns(missing) if missing else rows
 
 
-def load_numbers(frames: Sequence[DataFrame]) -> list[int]:
-    """Distinct load numbers over the inputs, ascending (a handful of values)."""
-    union = None
-    for f in frames:
-        part = f.select("load_no").distinct()
-        union = part if union is None else union.unionByName(part)
-    return sorted(r.load_no for r in union.distinct().collect() if r.load_no is not None)
-
-
-def source_load_writes(
+def load_source(
     store: CampaignStore,
     campaigns: DataFrame,
     source: str,
-    load_rows: DataFrame,
-    order: Sequence[str],
-    parts: Sequence[str] = ALL_PARTS,
-) -> list[tuple[StoredTable, DataFrame]]:
-    """The merged new contents of each table one load of one source touches."""
-    writes: list[tuple[StoredTable, DataFrame]] = []
-    if DETAIL in parts:
-        table = DETAIL_BY_SOURCE[source]
-        carried = [n for n, _ in table.columns] + [n for n, _ in table.provenance]
-        detail = last_row_per_key(load_rows, ("campaign", "pose"), order, carried)
-        detail = refuse_empty(detail, "pose", "pose")
-        writes.append((table, replace_keys(store.read(table), detail, ["campaign", "pose"])))
-    if HISTOGRAMS in parts:
-        pairs, molecules = load_histograms(load_rows, campaigns)
-        for table, counts in zip(HISTOGRAMS_BY_SOURCE[source], (pairs, molecules)):
-            counts = refuse_empty(counts, table.key, table.key)
-            writes.append((table, replace_keys(store.read(table), counts, ["campaign", table.key])))
-    return writes
-
-
-def apply_load(
-    store: CampaignStore,
-    campaigns: DataFrame,
-    rows_by_source: dict[str, DataFrame],
-    load_no: int,
+    rows: DataFrame,
     order: Sequence[str],
     parts: Sequence[str] = ALL_PARTS,
-    token: str | None = None,
+    part: str = WHOLE_LOAD,
 ) -> None:
-    """Apply one load to every table it touches and publish them together.
+    """Write the detail rows and histograms of all loads in ``rows``, reading ``rows`` once.
 
-    The tables are independent, so their writes run as concurrent Spark jobs;
-    the load becomes visible with one commit-log append, together with its
-    completion marker.
+    ``part`` names the share of each load that the detail rows are.  The
+    histograms are always counted over whole loads.
     """
-    writes = []
-    for source in SOURCES:
-        if source in rows_by_source:
-            # Each write re-reads only the columns it needs; the histograms
-            # need three narrow ones, cheaper than caching whole rows.
-            load_rows = rows_by_source[source].where(F.col("load_no") == load_no)
-            writes += source_load_writes(store, campaigns, source, load_rows, order, parts)
-    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
-        entries = list(pool.map(lambda w: store.stage(*w), writes))
-    store.publish(entries + [store.load_done_entry(load_no)], token)
+    if DETAIL in parts:
+        table = DETAIL_BY_SOURCE[source]
+        detail = refuse_empty(last_row_per_key(
+            with_provenance(rows), ("campaign", "load_no", "pose"), order, table.schema.fieldNames(), count="n_rows"
+        ), "pose", "pose")
+        seen = Observation()
+        store.write(table, detail.observe(seen, F.min("load_no").alias("first"), F.max("load_no").alias("last")), part)
+        if HISTOGRAMS not in parts or seen.get["first"] is None:
+            return
+        rows = store.written(table).where(F.col("load_no").between(seen.get["first"], seen.get["last"]))
+    else:
+        rows = rows.withColumn("n_rows", F.lit(1).cast("bigint"))
+    store.write_counts(source, count_both_keys(rows, campaigns, source))
 
 
 def run_loads(
@@ -131,37 +96,28 @@ def run_loads(
     parts: Sequence[str] = ALL_PARTS,
     from_load: int | None = None,
     load_sequence: Sequence[int] | None = None,
-    token: str | None = None,
-) -> list[int]:
-    """Apply loads in ascending order (or the given sequence); returns the loads applied."""
-    rows_by_source = {s: with_provenance(r) for s, r in rows_by_source.items()}
-    loads = list(load_sequence) if load_sequence is not None else load_numbers(list(rows_by_source.values()))
-    if from_load is not None:
-        loads = [n for n in loads if n >= from_load]
-    for load_no in loads:
-        apply_load(store, campaigns, rows_by_source, load_no, order, parts, token)
-    return loads
-
-
-def resume_point(store: CampaignStore) -> int | None:
-    """The load to restart from: the one after the last fully applied load."""
-    done = store.completed_loads()
-    return done[-1] + 1 if done else None
-
+) -> None:
+    """Apply all loads, or those from ``from_load`` on, in one pass per source.
 
-def stage_parsed_lines(spark: SparkSession, store: CampaignStore, lines: DataFrame, source: str) -> DataFrame:
-    """Parse complete files once and keep the rows as a staging table by load."""
-    path = f"{store.root}/_staging/{source}-{uuid.uuid4().hex[:12]}"
-    parsed = L.ingest(lines, source)
-    parsed.write.partitionBy("load_no").parquet(path)
-    return spark.read.schema(parsed.schema).parquet(path)
+    With ``load_sequence``, the given loads are applied one after the other.
+    The sources are independent and run at the same time.
+    """
+    if load_sequence is not None:
+        chosen = [F.col("load_no") == n for n in load_sequence]
+    else:
+        chosen = [F.col("load_no") >= from_load if from_load is not None else F.col("load_no").isNotNull()]
+    for condition in chosen:
+        with ThreadPoolExecutor(max_workers=len(SOURCES)) as pool:
+            list(pool.map(
+                lambda item: load_source(store, campaigns, item[0], item[1].where(condition), order, parts), rows_by_source.items()
+            ))
 
 
 def stored_row_counts(store: CampaignStore, campaigns: DataFrame, table_names: Sequence[str]) -> DataFrame:
     """Rows stored per campaign and table (0 where none), for the given campaigns."""
     counts = None
     for name in table_names:
-        part = store.read(name).groupBy("campaign").agg(F.count(F.lit(1)).alias("rows"))
+        part = store.keys(name).groupBy("campaign").agg(F.count(F.lit(1)).alias("rows"))
         part = part.withColumn("table_name", F.lit(name))
         counts = part if counts is None else counts.unionByName(part)
     grid = campaigns.select("campaign").distinct().select(
@@ -172,32 +128,22 @@ def stored_row_counts(store: CampaignStore, campaigns: DataFrame, table_names: S
 
 
 def new_store(spark: SparkSession, purpose: str) -> CampaignStore:
-    return CampaignStore(spark, new_work_dir(spark, purpose), new=True)
+    return CampaignStore(spark, new_work_dir(spark, purpose))
 
 
-def load_typed_rows(
-    store: CampaignStore, tables: Tables, sources=SOURCES, parts=ALL_PARTS, **kwargs
-) -> list[int]:
-    """Run the load job over the typed tables (file order ``seq``).
-
-    Each load selects its rows with a ``load_no`` filter, which Parquet
-    pushdown turns into row-group skipping when the input was written load
-    by load.
-    """
-    rows = {s: tables.rows(s) for s in sources}
-    return run_loads(store, tables.campaigns, rows, TYPED_ORDER, parts, **kwargs)
+def load_typed_rows(store: CampaignStore, tables: Tables, sources=SOURCES, parts=ALL_PARTS, **kwargs) -> None:
+    """Run the load job over the typed tables (file order ``seq``)."""
+    run_loads(store, tables.campaigns, {s: tables.rows(s) for s in sources}, TYPED_ORDER, parts, **kwargs)
 
 
-def load_file_lines(store: CampaignStore, tables: Tables, sources=SOURCES, parts=ALL_PARTS, **kwargs) -> list[int]:
-    """Run the load job over delivered file lines (complete files only)."""
-    rows = {s: stage_parsed_lines(tables.spark, store, tables.lines(s), s) for s in sources}
-    return run_loads(store, tables.campaigns, rows, LINE_ORDER, parts, **kwargs)
+def load_line_frames(store: CampaignStore, campaigns: DataFrame, by_source: dict[str, DataFrame], **kwargs) -> None:
+    """Run the load job over the lines of analysis files, given per source (complete files only)."""
+    run_loads(store, campaigns, {s: L.ingest(lines, s) for s, lines in by_source.items()}, LINE_ORDER, **kwargs)
 
 
-def load_line_frames(store: CampaignStore, campaigns: DataFrame, by_source: dict[str, DataFrame], **kwargs) -> list[int]:
-    """Run the load job over the lines of analysis text files, given per source."""
-    staged = {s: stage_parsed_lines(store.spark, store, lines, s) for s, lines in by_source.items()}
-    return run_loads(store, campaigns, staged, LINE_ORDER, **kwargs)
+def load_file_lines(store: CampaignStore, tables: Tables, sources=SOURCES) -> None:
+    """Run the load job over the tables of delivered file lines."""
+    load_line_frames(store, tables.campaigns, {s: tables.lines(s) for s in sources})
 
 
 def load_named_files(
@@ -209,12 +155,12 @@ def load_named_files(
     with only a header stores nothing.
     """
     names = {SOURCE_HBONDS: hbonds, SOURCE_BURIED: buried_areas}
-    load_no = resume_point(store) or 1
+    load_no = max(store.loads(), default=0) + 1
     by_source = {s: read_named_file(store.spark, f"{folder}/{name}", campaign, load_no) for s, name in names.items()}
     separators = store.spark.createDataFrame(
         [(campaign, mode_sep, receptor_sep)], "campaign string, mode_sep string, receptor_sep string"
     )
-    load_line_frames(store, separators, by_source, load_sequence=[load_no])
+    load_line_frames(store, separators, by_source)
 
 
 # Reports of (spark, tables_dir): each runs the job into a fresh store.
@@ -373,9 +319,9 @@ def repeat_load_unchanged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     tables = Tables(spark, tables_dir)
     single = new_store(spark, "repeat_load_single")
-    loads = load_typed_rows(single, tables)
+    load_typed_rows(single, tables)
     doubled = new_store(spark, "repeat_load_doubled")
-    load_typed_rows(doubled, tables, load_sequence=[n for n in loads for _ in (0, 1)])
+    load_typed_rows(doubled, tables, load_sequence=[n for n in single.loads() for _ in (0, 1)])
     present = tables.hbonds.select("campaign").unionByName(tables.buried_areas.select("campaign"))
     counts = stored_row_counts(doubled, present, list(STORED_TABLES))
     diffs = table_differences(single, doubled, list(STORED_TABLES))
@@ -384,18 +330,6 @@ def repeat_load_unchanged(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def resume_typed_load(spark: SparkSession, store_root: str, tables_dir: str) -> CampaignStore:
-    """Finish a typed-row load that stopped part way, from the load it stopped in.
-
-    Loads are published whole, so the restart point is the load after the
-    last published one; re-applying part of a load is harmless because
-    upserts by the same rows are idempotent.
-    """
-    store = CampaignStore(spark, store_root)
-    load_typed_rows(store, Tables(spark, tables_dir), from_load=resume_point(store))
-    return store
-
-
 def _file_load_detail_sql(ingest_sql: str, columns: str) -> str:
     return f"""
 WITH p AS ({ingest_sql})
@@ -442,40 +376,27 @@ LOAD_HBOND_FILES_SQL, LOAD_BURIED_AREA_FILES_SQL, LOAD_CAMPAIGN_SQL = _sql_const
 REPEAT_LOAD_UNCHANGED_SQL = f"SELECT *, true AS same_as_single FROM ({LOAD_CAMPAIGN_ROWS_SQL})"
 
 
-def version_row_counts(store: CampaignStore) -> DataFrame:
-    """Rows per campaign in every published version of every table, with the load that wrote it.
-
-    A load's table versions are published in one log append together with
-    the load's completion marker, so they share its commit time.
-    """
-    markers = store.commits().where(F.col("table_name") == LOAD_DONE).select("version", "committed_at").collect()
-    load_at = {m.committed_at: m.version for m in markers}
+def rows_after_each_load(store: CampaignStore) -> DataFrame:
+    """Per table, campaign and load: the keys that it wrote, those new to the table, and all stored by then."""
     out = None
-    for v in store.history().orderBy("table_name", "version").collect():
-        part = (
-            store.read_version(v.table_name, v.path)
-            .groupBy("campaign")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(
-                F.lit(v.table_name).alias("table_name"),
-                F.lit(v.version).cast("int").alias("version"),
-                F.lit(load_at.get(v.committed_at)).cast("int").alias("load_no"),
-                "campaign",
-                "rows",
-                F.lit(v.committed_at).alias("committed_at"),
-            )
+    for name in STORED_TABLES:
+        table = STORED_TABLES[name]
+        written = store.written(table).select("campaign", "load_no", F.col(table.key).alias("key")).distinct()
+        first = F.min("load_no").over(Window.partitionBy("campaign", "key"))
+        part = written.withColumn("first", first).groupBy("campaign", "load_no").agg(
+            F.count(F.lit(1)).alias("written"), F.count_if(F.col("first") == F.col("load_no")).alias("new")
         )
+        part = part.withColumn("table_name", F.lit(name))
         out = part if out is None else out.unionByName(part)
-    return out
+    so_far = Window.partitionBy("table_name", "campaign").orderBy("load_no")
+    return out.select("table_name", "campaign", "load_no", "written", "new", F.sum("new").over(so_far).alias("rows"))
 
 
 def load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Audit of a load run: stored rows per campaign after each load, for each table.
+    """Audit of a load run: what each load wrote to each campaign's tables, and the rows stored after it.
 
-    Runs the load job over the typed tables into a fresh store and reports,
-    per table version (one per load), the rows each campaign holds, so a
-    team can see how much every load added or replaced.
+    A load that replaced everything, or added nothing, stands out.
     """
     store = new_store(spark, "load_history")
     load_typed_rows(store, Tables(spark, tables_dir))
-    return version_row_counts(store)
+    return rows_after_each_load(store)

@@ -1,69 +1,58 @@
 """Taking back a faulty load.
 
-Keys whose stored row the load wrote get the row of the latest other load that
-holds them, or go if there is none.  All six tables are published together, and
-withdrawing the same load again changes nothing.
+The store keeps the rows of every load.  Without the faulty one, the newest row
+of a key is that of the latest other load that holds it; keys that no other
+load holds are gone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenlake.operators.current import last_row_per_key
-from screenlake.operators.histograms import final_histograms
 from screenlake.plans.histograms import STORED_KEY_LOADS_SQL
-from screenlake.plans.load import SOURCES, TYPED_ORDER, load_typed_rows, new_store, with_provenance
-from screenlake.schemas import DETAIL_BY_SOURCE, HISTOGRAMS_BY_SOURCE
+from screenlake.plans.load import load_typed_rows, new_store
+from screenlake.schemas import STORED_TABLES
+from screenlake.session import new_work_dir
 from screenlake.sources.store import CampaignStore
 from screenlake.sources.tables import Tables
 
 
-def withdraw(
-    store: CampaignStore, campaigns: DataFrame, rows_by_source: dict[str, DataFrame], load_no: int, order: Sequence[str]
-) -> DataFrame:
-    """Undo load ``load_no`` in every campaign's tables; one row per key that it had written.
+def withdraw(store: CampaignStore, load_no: int) -> DataFrame:
+    """Undo load ``load_no`` in every campaign's tables; one row per key whose stored row it had written.
 
-    ``rows_by_source`` has the input rows of all loads, in file order
-    ``order``.  The result has ``campaign``, ``table_name``, ``key``,
-    ``action`` (``restored`` or ``removed``), ``source_load`` and ``number``.
+    The result has ``campaign``, ``table_name``, ``key``, ``action``
+    (``restored`` or ``removed``), ``source_load`` and ``number``.  Withdrawing
+    the same load again changes nothing and returns no rows.
     """
-    writes, changes = [], []
-    for source, rows in rows_by_source.items():
-        others = with_provenance(rows).where(F.col("load_no") != load_no)
-        detail = DETAIL_BY_SOURCE[source]
-        carried = [n for n, _ in (*detail.columns, *detail.provenance)]
-        latest = last_row_per_key(others, ("campaign", "pose"), ("load_no", *order), carried)
-        tables = zip((detail, *HISTOGRAMS_BY_SOURCE[source]), (latest, *final_histograms(others, campaigns)))
-        for table, latest in tables:
-            keys, stored = ["campaign", table.key], store.read(table)
-            touched = stored.where(F.col("load_no") == load_no).select(*keys)
-            restored = latest.join(touched, keys, "left_semi").select(*stored.columns)
-            writes.append((table, stored.where(F.col("load_no") != load_no).unionByName(restored)))
-            number = F.col("number") if "number" in stored.columns else F.lit(None)
-            restored = restored.select(*keys, F.col("load_no").alias("source_load"), number.cast("bigint").alias("number"))
-            changes.append(
-                touched.join(restored, keys, "left").select(
-                    "campaign", F.lit(table.name).alias("table_name"), F.col(table.key).alias("key"),
-                    F.when(F.col("source_load").isNull(), "removed").otherwise("restored").alias("action"),
-                    "source_load", "number",
-                )
-            )
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        store.publish(list(pool.map(lambda w: store.stage(*w), writes)))
-    return reduce(DataFrame.unionByName, changes)
+    changes = []
+    for table in STORED_TABLES.values():
+        rows = store.written(table)
+        number = F.col("number") if "number" in rows.columns else F.lit(None).cast("bigint")
+        other = F.col("load_no") != load_no
+        held = rows.groupBy("campaign", F.col(table.key).alias("key")).agg(
+            F.max("load_no").alias("newest"),
+            F.max(F.when(other, F.struct("load_no", number.alias("number")))).alias("left"),
+        )
+        changes.append(held.where(F.col("newest") == load_no).select(
+            "campaign", F.lit(table.name).alias("table_name"), "key",
+            F.when(F.col("left").isNull(), "removed").otherwise("restored").alias("action"),
+            F.col("left.load_no").alias("source_load"), F.col("left.number").alias("number"),
+        ))
+    # The report is written before the rows that it tells of go.
+    report, path = reduce(DataFrame.unionByName, changes), new_work_dir(store.spark, "withdrawn-keys")
+    report.write.parquet(path)
+    store.empty_load(load_no)
+    return store.spark.read.schema(report.schema).parquet(path)
 
 
 def withdraw_load(spark: SparkSession, tables_dir: str, load_no: int = 2) -> DataFrame:
     """Load all typed rows, take one load back, and report every key that it had written."""
-    tables = Tables(spark, tables_dir)
     store = new_store(spark, "withdraw_load")
-    load_typed_rows(store, tables)
-    return withdraw(store, tables.campaigns, {s: tables.rows(s) for s in SOURCES}, load_no, TYPED_ORDER)
+    load_typed_rows(store, Tables(spark, tables_dir))
+    return withdraw(store, load_no)
 
 
 WITHDRAW_LOAD_SQL = f"""

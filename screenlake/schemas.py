@@ -37,25 +37,30 @@ FIELDS_BY_SOURCE = {SOURCE_HBONDS: HBOND_FIELDS, SOURCE_BURIED: BURIED_FIELDS}
 
 # Columns kept with every stored row to say where it came from: the load
 # that wrote it and, for detail rows, the position of the winning input
-# line (``seq`` for typed rows, ``file_name``/``line_no`` for file lines).
+# line (``seq`` for typed rows, ``file_name``/``line_no`` for file lines)
+# and the load's input rows of that pose.
+DETAIL_ORDER: tuple[str, ...] = ("load_no", "seq", "file_name", "line_no")
 PROVENANCE_DETAIL: list[tuple[str, T.DataType]] = [
     ("load_no", T.IntegerType()),
     ("seq", T.LongType()),
     ("file_name", T.StringType()),
     ("line_no", T.LongType()),
+    ("n_rows", T.LongType()),
 ]
 PROVENANCE_HISTOGRAM: list[tuple[str, T.DataType]] = [("load_no", T.IntegerType())]
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """One of the six per-campaign tables: its columns and primary key."""
+    """A table of the store: its columns, its key within a campaign, and which row of a key is the newest."""
 
     name: str
     source: str
     key: str
     columns: tuple[tuple[str, T.DataType], ...]
     provenance: tuple[tuple[str, T.DataType], ...]
+    #: Of several rows with one key, that with the largest of these is read; without any, all are.
+    order: tuple[str, ...] = ()
 
     @property
     def public_columns(self) -> list[str]:
@@ -76,6 +81,8 @@ def _histogram(name: str, source: str, key: str) -> StoredTable:
         key=key,
         columns=((key, T.StringType()), ("number", T.LongType())),
         provenance=tuple(PROVENANCE_HISTOGRAM),
+        # Running counts of a load only grow, so the largest is the latest.
+        order=("load_no", "number"),
     )
 
 
@@ -85,6 +92,7 @@ HYDROGEN_ALL_RES = StoredTable(
     key="pose",
     columns=tuple(HBOND_FIELDS),
     provenance=tuple(PROVENANCE_DETAIL),
+    order=DETAIL_ORDER,
 )
 BURIED_AREA_ALL_RES = StoredTable(
     name="buried_area_all_res",
@@ -92,6 +100,7 @@ BURIED_AREA_ALL_RES = StoredTable(
     key="pose",
     columns=tuple(BURIED_FIELDS),
     provenance=tuple(PROVENANCE_DETAIL),
+    order=DETAIL_ORDER,
 )
 HBOND_HIST_RECEP_MOL = _histogram("hydrogen_all_res_histogram_recep_mol", SOURCE_HBONDS, "recep_mol")
 HBOND_HIST_MOLECULE = _histogram("hydrogen_all_res_histogram_molecule", SOURCE_HBONDS, "molecule")

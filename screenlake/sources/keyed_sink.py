@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from screenlake.operators.current import last_row_per_key
 from screenlake.operators.histograms import load_histograms
-from screenlake.operators.upsert import refuse_empty
+from screenlake.operators.checks import refuse_empty
 from screenlake.schemas import DETAIL_BY_SOURCE, HISTOGRAMS_BY_SOURCE, StoredTable
 
 # Options of one table in the external store, e.g. {"keyspace": ks, "table": name}.

@@ -15,10 +15,10 @@ A line table has ``campaign, load_no, file_name, line_no, line``.  Rules:
 Files whose name ends in ``.partial`` were cut off in transfer; loading skips
 them, while the quality reports include them.
 
-Everything is a built-in column expression or an aggregation.  The per-file
-header is joined back by file name; the header side has one row per file, so
-adaptive execution broadcasts it when its measured size allows and otherwise
-uses a shuffle join whose skewed partitions it splits.
+Everything is a built-in column expression or an aggregation.  A first pass
+over the line numbers tells each file's header and whether it was delivered
+twice.  That table is written, so Spark knows its size: while it is small, it is
+broadcast, and the lines of files delivered once are never shuffled.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from screenlake.functions.fields import is_decimal, split_fields, strip_trailing_cr, typed_field
 from screenlake.schemas import FIELDS_BY_SOURCE
+from screenlake.session import new_work_dir
 
 PARTIAL_SUFFIX = ".partial"
 
@@ -71,20 +72,39 @@ def with_header_flag(clean: DataFrame) -> DataFrame:
     return joined.withColumn("is_header_copy", F.coalesce(F.col("line") == F.col("header"), F.lit(False)))
 
 
-def with_copy_flag(clean: DataFrame) -> DataFrame:
-    """Add ``is_header_copy``.
+def file_headers(lines: DataFrame) -> DataFrame:
+    """``file_name``, ``header`` (null without a line 1) and ``repeated``, true if a line was delivered twice.
 
-    Headers are matched by file and text, which spreads the lines of a very
-    large file over many tasks.
+    Line numbers are counted exactly, in bitmaps of 32,768 numbers each.
     """
-    headers = clean.where(F.col("line_no") == 1).select("file_name", "line", F.lit(True).alias("_copy"))
-    joined = clean.join(headers, ["file_name", "line"], "left")
-    return joined.select(*clean.columns, F.coalesce("_copy", F.lit(False)).alias("is_header_copy"))
+    numbers = lines.groupBy("file_name", F.bitmap_bucket_number("line_no").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("rows"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("line_no"))).alias("numbers")
+    )
+    files = numbers.groupBy("file_name").agg(F.bool_or(F.col("rows") > F.col("numbers")).alias("repeated"))
+    first = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(F.max(strip_trailing_cr(F.col("line"))).alias("header"))
+    return files.join(first, "file_name", "left").select("file_name", "header", "repeated")
+
+
+def clean_lines(lines: DataFrame) -> DataFrame:
+    """Every line once and without its trailing CR, with ``is_header_copy``."""
+    spark, path = lines.sparkSession, new_work_dir(lines.sparkSession, "file-headers")
+    headers = file_headers(lines)
+    headers.write.parquet(path)
+    headers = spark.read.schema(headers.schema).parquet(path)
+    text = strip_trailing_cr(F.col("line"))
+    known = lines.join(headers, "file_name").select(
+        "campaign", "load_no", "file_name", "line_no", text.alias("line"),
+        F.coalesce(text == F.col("header"), F.lit(False)).alias("is_header_copy"), "repeated",
+    )
+    once = known.where(~F.col("repeated")).drop("repeated")
+    if not headers.where("repeated").head(1):
+        return once
+    return once.union(known.where("repeated").drop("repeated").distinct())
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Distinct, CR-free lines with every header copy removed."""
-    return with_copy_flag(distinct_lines(lines)).where(~F.col("is_header_copy")).drop("is_header_copy")
+    return clean_lines(lines).where(~F.col("is_header_copy")).drop("is_header_copy")
 
 
 def _number_positions(source: str) -> list[int]:
@@ -106,7 +126,7 @@ def malformed_reason(source: str, fields: Column) -> Column:
 
 def judged_lines(lines: DataFrame, source: str) -> DataFrame:
     """Distinct lines with ``is_header_copy`` and, for data lines, ``reason``."""
-    flagged = with_copy_flag(distinct_lines(lines))
+    flagged = clean_lines(lines)
     reason = F.when(~F.col("is_header_copy"), malformed_reason(source, split_fields("line")))
     return flagged.withColumn("reason", reason)
 
@@ -115,8 +135,7 @@ def parse_fields(data: DataFrame, source: str) -> DataFrame:
     """Typed columns of the source's fields, by tab position."""
     fields = split_fields("line")
     typed = [typed_field(fields, i, t).alias(name) for i, (name, t) in enumerate(FIELDS_BY_SOURCE[source])]
-    keep = [c for c in data.columns if c not in ("line", "had_cr", "copies")]
-    return data.select(*keep, *typed)
+    return data.select(*[c for c in data.columns if c != "line"], *typed)
 
 
 def fail_on_malformed(judged: DataFrame, source: str) -> DataFrame:

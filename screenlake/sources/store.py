@@ -1,231 +1,129 @@
-"""The campaign store: the six stored tables of every campaign, as Parquet.
-
-Each write of a table goes to a new folder,
-``<root>/<table>/version-<n>-<id>/campaign=<name>/``, and only becomes visible
-when a row naming that folder is appended to the commit log
-``<root>/_commits``.  Several tables can be published by one log append (one
-Parquet file), so a whole load becomes visible at once.  Readers take, per
-table, the highest committed version, so they see a table either before or
-after a write, never half of one; an interrupted write leaves an
-unreferenced folder that nothing reads.  Writers never delete or overwrite;
-older versions stay readable.
-
-Append-only tables (file ledger, ingested rows, quarantine) grow by parts,
-``<root>/<table>/part=<id>/``, each published the same way; readers scan the
-table once, pruned to the live parts.  Compaction rewrites the live parts as
-one and publishes it together with the list of parts it replaces.
-
-The log is a small Parquet dataset (one row per commit) read with Spark, so
-the store works on any file system Spark can write.  One writer at a time
-is assumed per store; the writer keeps the latest versions and live parts
-in memory after reading the log once.
+"""The campaign store: the stored tables of every campaign, as partitioned Parquet.
+
+A table is a folder, partitioned by campaign, load and part.  A load writes its
+own rows only: Spark's dynamic partition overwrite replaces what an earlier run
+of the same load wrote, and touches nothing else.  Reading picks the newest row
+of each key, which upserts it.  So work grows with the load and not with the
+store, a repeated load changes nothing, and a stopped one is run again.
+
+Streams write each micro-batch as a part of its own, named by the batch, so a
+replayed batch replaces itself.
+
+A write is staged beside the table and moved into place at its end, partition
+by partition: readers see each campaign's table before or after it.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from screenlake.schemas import StoredTable, stored_table
-
-COMMIT_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("version", T.LongType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("token", T.StringType()),
-        T.StructField("committed_at", T.TimestampType()),
-        # Parts of an append-only table that this entry supersedes (compaction).
-        T.StructField("replaces", T.ArrayType(T.StringType())),
-    ]
-)
+from screenlake.operators.current import last_row_per_key
+from screenlake.schemas import HISTOGRAMS_BY_SOURCE, STORED_TABLES, StoredTable, stored_table
 
-# Pseudo-table names used for progress markers in the commit log.
-LOAD_DONE = "_load_done"
-# Partition column naming the parts of an append-only table.
-APPEND_PART = "part"
+#: Part of a load that one run of a job writes as a whole.
+WHOLE_LOAD = "load"
+PARTITIONS = ("campaign", "load_no", "part")
+COUNTS = T.StructType([
+    T.StructField("key", T.StringType()), T.StructField("number", T.LongType()), T.StructField("campaign", T.StringType()),
+    T.StructField("load_no", T.IntegerType()),
+])
 
 
 class CampaignStore:
-    """Versioned per-campaign tables under one root folder."""
+    """The tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, new: bool = False):
-        """Open the store at ``root``; ``new`` says the folder was just made and is empty."""
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Latest (version, path) per table, read from the log once; the
-        # single writer keeps it current as it publishes.
-        self._heads: dict[str, tuple[int, str | None]] | None = {} if new else None
-        # Live part ids per append-only table, likewise read once and kept current.
-        self._parts: dict[str, list[str]] | None = {} if new else None
-        self._log_empty = new
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def commits(self) -> DataFrame:
-        if self._log_empty:
-            return self.spark.createDataFrame([], COMMIT_LOG_SCHEMA)
+
+    def _replace(self, rows: DataFrame, folder: str, part: str, by: tuple[str, ...] = ()) -> None:
+        rows = rows.withColumn("part", F.lit(part))
+        partitions = [c for c in (*by, *PARTITIONS) if c in rows.columns]
+        out = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
+        out.parquet(f"{self.root}/{folder}")
+
+    def write(self, table: StoredTable, rows: DataFrame, part: str = WHOLE_LOAD) -> None:
+        """Replace ``part`` of the loads that ``rows`` belong to."""
+        if table.name in _COUNT_FOLDERS:
+            counts = rows.select(F.lit(table.name).alias("table_name"), F.col(table.key).alias("key"), "number", "campaign", "load_no")
+            self.write_counts(table.source, counts, part)
+        else:
+            self._replace(rows.select(*[F.col(f.name).cast(f.dataType) for f in table.schema]), table.name, part)
+
+    def write_counts(self, source: str, counts: DataFrame, part: str = WHOLE_LOAD) -> None:
+        """Replace ``part`` of both histograms of a source in one job.
+
+        ``counts`` has ``table_name``, ``campaign``, ``load_no``, ``key`` and ``number``.
+        """
+        typed = counts.select("table_name", *[F.col(f.name).cast(f.dataType) for f in COUNTS])
+        self._replace(typed, f"{source}_counts", part, by=("table_name",))
+
+    def _all_rows(self, table: StoredTable) -> DataFrame:
+        counts = table.name in _COUNT_FOLDERS
+        schema = T.StructType([*(COUNTS if counts else table.schema), T.StructField("part", T.StringType())])
         try:
-            return self.spark.read.schema(COMMIT_LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT_LOG_SCHEMA)
-
-    def refresh(self) -> None:
-        """Re-read the latest version of every table from the commit log."""
-        self._parts = None
-        if self._log_empty:
-            self._heads = {}
-            self._parts = {}
-            return
-        latest = self.commits().groupBy("table_name").agg(F.max(F.struct("version", "path")).alias("v"))
-        self._heads = {r.table_name: (r.v.version, r.v.path) for r in latest.collect()}
-
-    def _latest(self, table_name: str) -> tuple[int, str | None]:
-        if self._heads is None:
-            self.refresh()
-        return self._heads.get(table_name, (0, None))
-
-    def version(self, table_name: str) -> int:
-        return self._latest(table_name)[0]
+            rows = self.spark.read.schema(schema).parquet(f"{self.root}/{_COUNT_FOLDERS.get(table.name, table.name)}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            rows = self.spark.createDataFrame([], schema)
+        rows = rows.withColumnRenamed("key", table.key) if counts else rows
+        return rows.select(*table.schema.fieldNames(), "part")
+
+    def written(self, table: StoredTable | str) -> DataFrame:
+        """Every load's own rows, with their ``part``; withdrawn loads have none."""
+        table = stored_table(table) if isinstance(table, str) else table
+        return self._all_rows(table).where(F.col(table.key).isNotNull())
 
     def read(self, table: StoredTable | str) -> DataFrame:
-        """The latest committed rows of a table (empty before its first write)."""
+        """The newest row of each key (no rows before the first write)."""
+        table = stored_table(table) if isinstance(table, str) else table
+        names = table.schema.fieldNames()
+        if not table.order:
+            return self.written(table).select(*names)
+        return last_row_per_key(self.written(table), ("campaign", table.key), table.order, names).select(*names)
+
+    def keys(self, table: StoredTable | str) -> DataFrame:
+        """``campaign`` and ``key`` of every stored row."""
         table = stored_table(table) if isinstance(table, str) else table
-        _, path = self._latest(table.name)
-        if path is None:
-            return self.spark.createDataFrame([], table.schema)
-        return self.spark.read.schema(table.schema).parquet(path).select(*table.schema.fieldNames())
+        return self.written(table).select("campaign", F.col(table.key).alias("key")).distinct()
 
     def scan(self, table_name: str) -> DataFrame:
         """A table's own columns plus ``campaign``; unknown names fail."""
         table = stored_table(table_name)
         return self.read(table).select(*table.public_columns)
 
-    def _append_log(self, entries: list[tuple], token: str | None) -> None:
-        """Publish ``(table_name, version, path[, replaces])`` entries with one log file."""
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(e[0], e[1], e[2], token, now, e[3] if len(e) > 3 else None) for e in entries]
-        entries = [e[:3] for e in entries]
-        self.spark.createDataFrame(rows, COMMIT_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        self._log_empty = False
-        if self._parts is not None:
-            for name, _, path, _, _, replaces in rows:
-                self._note_part(name, path, replaces)
-        if self._heads is not None:
-            for name, version, path in entries:
-                if version > self._heads.get(name, (0, None))[0]:
-                    self._heads[name] = (version, path)
-
-    def write_version(self, table: StoredTable | str, rows: DataFrame) -> tuple[int, str]:
-        """Write ``rows`` as the next version's folder, not yet visible to readers."""
-        table = stored_table(table) if isinstance(table, str) else table
-        version = self.version(table.name) + 1
-        path = f"{self.root}/{table.name}/version-{version:08d}-{uuid.uuid4().hex[:12]}"
-        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in table.schema.fields])
-        out.write.mode("errorifexists").partitionBy("campaign").parquet(path)
-        return version, path
-
-    def stage(self, table: StoredTable | str, rows: DataFrame) -> tuple[str, int, str]:
-        """Write a new version; returns the entry to :meth:`publish`."""
-        name = table if isinstance(table, str) else table.name
-        version, path = self.write_version(table, rows)
-        return name, version, path
-
-    def publish(self, entries: list[tuple[str, int, str | None]], token: str | None = None) -> None:
-        """Make written versions the ones readers see, all at once."""
-        if entries:
-            self._append_log(list(entries), token)
-
-    def commit(self, table: StoredTable | str, rows: DataFrame, token: str | None = None) -> int:
-        """Write ``rows`` as the table's new version and publish it."""
-        entry = self.stage(table, rows)
-        self.publish([entry], token)
-        return entry[1]
-
-    @staticmethod
-    def load_done_entry(load_no: int) -> tuple[str, int, None]:
-        """Log entry marking a load as fully applied; publish it with the load's tables."""
-        return LOAD_DONE, int(load_no), None
-
-    def completed_loads(self) -> list[int]:
-        rows = self.commits().where(F.col("table_name") == LOAD_DONE).select("version").distinct().collect()
-        return sorted(r.version for r in rows)
-
-    # Append-only tables: parts are ``part=<id>`` folders under one table
-    # root, read with one scan pruned to the published parts.
-
-    def stage_append(self, table: StoredTable, rows: DataFrame) -> tuple[str, int, str]:
-        """Write ``rows`` as a new part of an append-only table; publish the entry to show it."""
-        version = self.version(table.name) + 1
-        part = f"{version:08d}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.root}/{table.name}/{APPEND_PART}={part}"
-        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in table.schema.fields])
-        out.write.mode("errorifexists").partitionBy("campaign").parquet(path)
-        return table.name, version, path
-
-    def _note_part(self, name: str, path: str | None, replaces: list[str] | None) -> None:
-        marker = f"/{APPEND_PART}="
-        parts = self._parts.setdefault(name, [])
-        for old in replaces or []:
-            if marker in old:
-                parts[:] = [p for p in parts if p != old.rsplit(marker, 1)[1]]
-        if path and marker in path:
-            parts.append(path.rsplit(marker, 1)[1])
-
-    def _live_parts(self, table: StoredTable) -> list[str]:
-        """Published part ids of an append-only table, minus those compacted away."""
-        if self._parts is None:
-            self._parts = {}
-            # Live parts are those published less those replaced, in whatever
-            # order the log lists them: writers' clocks may disagree.
-            log = self.commits().where(F.col("path").isNotNull())
-            gone = log.select(F.explode("replaces").alias("path"))
-            for e in log.join(gone, "path", "left_anti").select("table_name", "path").collect():
-                self._note_part(e.table_name, e.path, None)
-        return list(self._parts.get(table.name, []))
-
-    def read_appended(self, table: StoredTable) -> DataFrame:
-        """All live published parts of an append-only table (empty before the first)."""
-        parts = self._live_parts(table)
-        if not parts:
-            return self.spark.createDataFrame([], table.schema)
-        schema = T.StructType([*table.schema.fields, T.StructField(APPEND_PART, T.StringType())])
-        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{table.name}")
-        return rows.where(F.col(APPEND_PART).isin(parts)).select(*table.schema.fieldNames())
-
-    def compact_appended(self, table: StoredTable, token: str | None = None) -> int:
-        """Rewrite the live parts of an append-only table as one part.
-
-        The new part and the list of parts it replaces are published in one
-        log append, so readers see either the old parts or the new one.  The
-        old folders stay on disk.  Returns the number of parts replaced.
-        """
-        parts = self._live_parts(table)
-        if len(parts) < 2:
-            return 0
-        paths = [f"{self.root}/{table.name}/{APPEND_PART}={p}" for p in parts]
-        name, version, path = self.stage_append(table, self.read_appended(table))
-        self._append_log([(name, version, path, paths)], token)
-        return len(parts)
-
-    def history(self) -> DataFrame:
-        """Every published version of the six tables: ``table_name, version, path, committed_at``."""
-        from screenlake.schemas import STORED_TABLES
-
-        return (
-            self.commits()
-            .where(F.col("table_name").isin(list(STORED_TABLES)))
-            .select("table_name", "version", "path", "committed_at")
-        )
-
-    def read_version(self, table: StoredTable | str, path: str) -> DataFrame:
-        """The rows of one published version of a table."""
-        table = stored_table(table) if isinstance(table, str) else table
-        return self.spark.read.schema(table.schema).parquet(path).select(*table.schema.fieldNames())
+    def loads(self) -> list[int]:
+        """The numbers of all loads in the store, ascending (a handful of values)."""
+        found = set()
+        for table in STORED_TABLES.values():
+            found |= {r.load_no for r in self.written(table).select("load_no").distinct().collect()}
+        return sorted(found)
+
+    def empty_load(self, load_no: int) -> None:
+        """Replace a load's rows in all tables by one without a key, which readers skip."""
+        for table in STORED_TABLES.values():
+            places = self._all_rows(table).where(F.col("load_no") == load_no).select(*PARTITIONS).distinct().collect()
+            for part in sorted({p.part for p in places}):
+                marks = [(p.campaign, p.load_no) for p in places if p.part == part]
+                rows = self.spark.createDataFrame(marks, "campaign string, load_no int")
+                missing = {f.name: F.lit(None).cast(f.dataType) for f in table.schema if f.name not in rows.columns}
+                self.write(table, rows.withColumns(missing), part)
+
+    def copy_merged(self, table: StoredTable, target: CampaignStore) -> None:
+        """Write a table to another store with all parts of a load as one."""
+        rows, names = self.written(table), table.schema.fieldNames()
+        if table.order:
+            keys = [c for c in ("campaign", "load_no", table.key) if c in names]
+            merged = last_row_per_key(rows, keys, table.order, [n for n in names if n != "n_rows"])
+            if "n_rows" in names:
+                merged = merged.join(rows.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows")), keys)
+            rows = merged
+        target.write(table, rows)
+
+
+#: Both histograms of a source lie in one folder, so that one job writes them.
+_COUNT_FOLDERS = {t.name: f"{source}_counts/table_name={t.name}" for source, tables in HISTOGRAMS_BY_SOURCE.items() for t in tables}

@@ -1,11 +1,8 @@
-"""Exactly-once micro-batch writes into a :class:`CampaignStore`.
+"""Micro-batches that write to a :class:`CampaignStore`.
 
-Each micro-batch's writes are published with one commit-log append carrying
-a token made of the query's name, the id kept in its checkpoint, and the
-batch id, so that a new checkpoint starts a new count of batches.  A batch that Spark
-replays after a restart (its offsets were logged but its commit was not)
-is skipped if its token was published, or is written again if it was not;
-unpublished parts of an interrupted attempt are never read.
+A batch is written as a part of its own, named by the job, its checkpoint and
+the batch.  Spark replays a batch whose end it didn't record; it then replaces
+what the first attempt wrote.
 """
 
 from __future__ import annotations
@@ -14,72 +11,26 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from screenlake.sources.store import CampaignStore
 
-Entries = list[tuple[str, int, str | None]]
-
-
-def checkpointed_name(batch: DataFrame, name: str) -> str:
-    """``name`` with the streaming query's id, which lives as long as its checkpoint."""
+def batch_part(batch: DataFrame, job: str, batch_id: int) -> str:
+    """The name of a batch's part; a streaming query's id lives as long as its checkpoint."""
     query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return f"{name}/{query_id}" if query_id else name
-
-
-def exactly_once(
-    store: CampaignStore,
-    name: str,
-    write: Callable[[DataFrame, int], Entries],
-    after_publish: Callable[[int], None] | None = None,
-) -> Callable[[DataFrame, int], None]:
-    """Wrap ``write(batch, batch_id) -> entries`` so each batch is published once.
-
-    Batch ids only grow, so the handler reads the commit log once, for the
-    highest batch already published by an earlier run from the same
-    checkpoint, and afterwards keeps that number itself; the store has a
-    single writer.  ``after_publish(batch_id)`` runs after a batch is
-    published (for housekeeping such as compaction).
-    """
-    state: dict[str, int] = {}
-
-    def last_published(query: str) -> int:
-        if query not in state:
-            store.refresh()
-            tokens = store.commits().where(F.startswith(F.col("token"), F.lit(f"{query}:")))
-            number = F.substring_index("token", ":", -1).cast("long")
-            last = tokens.agg(F.max(number).alias("last")).first()["last"]
-            state[query] = -1 if last is None else last
-        return state[query]
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        query = checkpointed_name(batch, name)
-        if batch_id <= last_published(query):
-            return
-        entries = write(batch, batch_id)
-        store.publish(entries, f"{query}:{batch_id}")
-        state[query] = batch_id
-        if after_publish is not None:
-            after_publish(batch_id)
-
-    return run
+    return "-".join([job, *([query_id] if query_id else []), str(batch_id)])
 
 
 def run_stream(
     stream: DataFrame,
-    handler: Callable[[DataFrame, int], None],
+    write: Callable[[DataFrame, str], None],
     checkpoint: str,
-    name: str,
+    job: str,
     available_now: bool = True,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a ``foreachBatch`` query; with ``available_now`` it stops when caught up."""
-    # The query name only labels the run (progress, monitoring); the batch
-    # tokens use ``name`` itself, so a suffix keeps concurrent runs apart.
-    label = f"{name}-{uuid.uuid4().hex[:8]}"
-    writer = stream.writeStream.queryName(label).option("checkpointLocation", checkpoint).outputMode(output_mode)
-    writer = writer.foreachBatch(handler)
+    """Start a query that calls ``write(batch, part)``; with ``available_now`` it stops when caught up."""
+    # Query names must differ between concurrent runs of a job.
+    writer = stream.writeStream.queryName(f"{job}-{uuid.uuid4().hex[:8]}").option("checkpointLocation", checkpoint)
+    writer = writer.outputMode(output_mode).foreachBatch(lambda batch, i: write(batch, batch_part(batch, job, i)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
-

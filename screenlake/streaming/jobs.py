@@ -1,19 +1,16 @@
 """Structured Streaming forms of the load and screening jobs.
 
-Every job reads a stream (rows or lines of whole files), and a
-``foreachBatch`` handler merges each micro-batch into tables of a
-:class:`CampaignStore`; :mod:`screenlake.streaming.batches` makes each batch
-take effect exactly once, across stops and restarts.  Progress lives in the
-query's checkpoint folder; merged state lives in the store.
-
-Merges do not depend on arrival order:
-
-- detail rows: per (campaign, pose) the row latest by (load, file order)
-  wins, so a row of a lower load never replaces one of a higher load;
-- histograms: per key, the count of the highest load seen (row streams keep
-  running counts in Spark's state store; the file-load stream adds each
-  file's counts once);
-- files: a ledger of ingested file names makes a re-delivered file a no-op.
+Every job reads a stream (rows or lines of whole files) and writes each
+micro-batch to a :class:`CampaignStore` as a part of its own, see
+:mod:`screenlake.streaming.batches`.  Readers of the store combine the parts,
+so batches neither read nor rewrite what is stored, and their order of arrival
+doesn't matter:
+
+- detail rows: per (campaign, pose) the row latest by (load, file order) counts;
+- histograms: per key, the count of the highest load.  Row streams keep
+  running counts in Spark's state store; the file stream counts a load anew
+  from its stored detail rows;
+- files: a list of the files taken makes a re-delivered file a no-op.
 """
 
 from __future__ import annotations
@@ -23,24 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from screenlake.operators.current import last_row_per_key
-from screenlake.operators.histograms import load_histograms
-from screenlake.functions import poses
-from screenlake.operators.upsert import (
-    merge_latest,
-    merge_latest_load_counts,
-    merge_load_totals,
-    refuse_empty,
-    replace_keys,
-)
+from screenlake.operators.histograms import count_both_keys
 from screenlake.plans.files import malformed_lines
-from screenlake.plans.load import with_provenance
-from screenlake.schemas import DETAIL_BY_SOURCE, FIELDS_BY_SOURCE, HISTOGRAMS_BY_SOURCE, StoredTable
+from screenlake.plans.load import DETAIL, LINE_ORDER, TYPED_ORDER, load_source
+from screenlake.schemas import FIELDS_BY_SOURCE, StoredTable
 from screenlake.sources import lines as L
 from screenlake.sources.store import CampaignStore
-from screenlake.streaming.batches import Entries, exactly_once, run_stream
-
-DETAIL_ORDER = ("load_no", "seq", "file_name", "line_no")
+from screenlake.streaming.batches import run_stream
 
 HOURLY_BOND_COUNTS = StoredTable(
     name="hourly_bond_counts",
@@ -48,6 +34,7 @@ HOURLY_BOND_COUNTS = StoredTable(
     key="hour",
     columns=(("hour", T.TimestampType()), ("bonds", T.LongType())),
     provenance=(),
+    order=("bonds",),  # running counts only grow
 )
 INGESTED_FILES = StoredTable(
     name="ingested_files",
@@ -72,7 +59,7 @@ QUARANTINED_LINES = StoredTable(
 
 
 def ingested_rows_table(source: str) -> StoredTable:
-    """Append-only table of typed rows parsed from a source's files."""
+    """Table of all typed rows parsed from a source's files."""
     return StoredTable(
         name=f"ingested_{source}",
         source=source,
@@ -83,40 +70,8 @@ def ingested_rows_table(source: str) -> StoredTable:
     )
 
 
-# Every append-only table the streams write.
-APPEND_ONLY_TABLES = (INGESTED_FILES, QUARANTINED_LINES, *[ingested_rows_table(s) for s in FIELDS_BY_SOURCE])
-
-
-# --- merges of one micro-batch -------------------------------------------------
-
-
-def _histogram_writes(store: CampaignStore, campaigns: DataFrame, source: str, rows: DataFrame) -> Entries:
-    pairs, molecules = load_histograms(rows, campaigns)
-    entries = []
-    for table, counts in zip(HISTOGRAMS_BY_SOURCE[source], (pairs, molecules)):
-        counts = refuse_empty(counts, table.key, table.key)
-        stored = store.read(table)
-        merged = merge_latest_load_counts(stored, counts.select(*stored.columns), ["campaign", table.key])
-        entries.append(store.stage(table, merged))
-    return entries
-
-
-def _detail_writes(store: CampaignStore, source: str, rows: DataFrame) -> Entries:
-    table = DETAIL_BY_SOURCE[source]
-    carried = [n for n, _ in table.columns] + [n for n, _ in table.provenance]
-    latest = last_row_per_key(with_provenance(rows), ("campaign", "pose"), DETAIL_ORDER, carried)
-    latest = refuse_empty(latest, "pose", "pose")
-    stored = store.read(table)
-    merged = merge_latest(stored, latest.select(*stored.columns), ["campaign", "pose"], DETAIL_ORDER)
-    return [store.stage(table, merged)]
-
-
-def _persisted(batch: DataFrame, work):
-    batch = batch.persist()
-    try:
-        return work(batch)
-    finally:
-        batch.unpersist()
+#: The tables that only streams write.
+STREAM_TABLES = (HOURLY_BOND_COUNTS, INGESTED_FILES, QUARANTINED_LINES, *[ingested_rows_table(s) for s in FIELDS_BY_SOURCE])
 
 
 # --- row streams ------------------------------------------------------------------
@@ -128,46 +83,19 @@ def start_histogram_stream(
     """Keep a source's two histograms current from a stream of typed rows.
 
     Spark's state store keeps the exact running count of every (key, load)
-    in the checkpoint; each micro-batch emits the totals it changed, and the
-    stored histograms keep, per key, the total of the highest load seen.
-    Re-applying a batch writes the same totals, so replays are harmless.
+    in the checkpoint; each micro-batch writes the counts it changed.
     """
-    pair_table, mol_table = HISTOGRAMS_BY_SOURCE[source]
-    keyed = poses.with_pose_keys(rows.select("campaign", "load_no", "pose"), campaigns, ("recep_mol", "molecule"))
-    entries = F.array(
-        F.struct(F.lit(pair_table.name).alias("histogram"), F.col("recep_mol").alias("key")),
-        F.struct(F.lit(mol_table.name).alias("histogram"), F.col("molecule").alias("key")),
-    )
-    totals = (
-        keyed.select("campaign", "load_no", F.explode(entries).alias("h"))
-        .groupBy("campaign", F.col("h.histogram").alias("histogram"), F.col("h.key").alias("key"), "load_no")
-        .agg(F.count(F.lit(1)).alias("number"))
-    )
-
-    def write(batch: DataFrame, _batch_id: int) -> Entries:
-        out = []
-        for table in (pair_table, mol_table):
-            changed = batch.where(F.col("histogram") == table.name)
-            latest = changed.groupBy("campaign", "key").agg(
-                F.max_by("number", "load_no").alias("number"), F.max("load_no").alias("load_no")
-            )
-            latest = refuse_empty(latest.withColumnRenamed("key", table.key), table.key, table.key)
-            stored = store.read(table)
-            merged = merge_load_totals(stored, latest.select(*stored.columns), ["campaign", table.key])
-            out.append(store.stage(table, merged))
-        return out
-
-    handler = exactly_once(store, name, lambda b, i: _persisted(b, lambda x: write(x, i)))
-    return run_stream(totals, handler, checkpoint, name, output_mode="update")
+    counts = count_both_keys(rows.withColumn("n_rows", F.lit(1).cast("bigint")), campaigns, source)
+    return run_stream(counts, lambda batch, part: store.write_counts(source, batch, part), checkpoint, name, output_mode="update")
 
 
 def start_detail_stream(rows: DataFrame, store: CampaignStore, source: str, checkpoint: str, name: str) -> StreamingQuery:
-    """Maintain a source's detail table from a stream of typed rows, merging each batch by pose."""
+    """Maintain a source's detail table from a stream of typed rows: each batch adds its last row per pose."""
 
-    def write(batch: DataFrame, _batch_id: int) -> Entries:
-        return _detail_writes(store, source, batch)
+    def write(batch: DataFrame, part: str) -> None:
+        load_source(store, None, source, batch, TYPED_ORDER, (DETAIL,), part)
 
-    return run_stream(rows, exactly_once(store, name, write), checkpoint, name)
+    return run_stream(rows, write, checkpoint, name)
 
 
 def start_hourly_count_stream(
@@ -176,7 +104,7 @@ def start_hourly_count_stream(
     """Bond rows per campaign and UTC docking hour.
 
     Without a watermark every late row still counts: the aggregation state
-    (in the checkpoint) keeps each hour open and every batch replaces the
+    (in the checkpoint) keeps each hour open and every batch writes the
     hours it changed.  With a watermark, an hour is written once the
     watermark passes its end and rows arriving later are dropped.  As
     everywhere in Structured Streaming, a row is judged late against the
@@ -189,74 +117,42 @@ def start_hourly_count_stream(
         timed = timed.withWatermark("docked_at", watermark)
     counts = timed.groupBy("campaign", F.window("docked_at", "1 hour")).agg(F.count(F.lit(1)).alias("bonds"))
     counts = counts.select("campaign", F.col("window.start").alias("hour"), "bonds")
-
-    def write(batch: DataFrame, _batch_id: int) -> Entries:
-        stored = store.read(HOURLY_BOND_COUNTS)
-        return [store.stage(HOURLY_BOND_COUNTS, replace_keys(stored, batch, ["campaign", "hour"]))]
-
     mode = "append" if watermark else "update"
-    return run_stream(counts, exactly_once(store, name, write), checkpoint, name, output_mode=mode)
+    return run_stream(counts, lambda batch, part: store.write(HOURLY_BOND_COUNTS, batch, part), checkpoint, name, output_mode=mode)
 
 
 # --- file-line streams ------------------------------------------------------------
 
 
-def _compaction(store: CampaignStore, tables: list[StoredTable], every: int | None):
-    """Housekeeping run after every ``every``-th published batch: compact the
-    append-only tables so they stay a handful of parts.  ``None`` turns it off."""
-    if not every:
-        return None
-
-    def compact(batch_id: int) -> None:
-        if (batch_id + 1) % every == 0:
-            for table in tables:
-                store.compact_appended(table)
-
-    return compact
+def _each_file_once(store: CampaignStore, batch: DataFrame, job: str, source: str, part: str, write) -> None:
+    """Call ``write(lines)`` with the lines of files that ``job`` hasn't taken before, then note them as taken.
 
-
-def _taken_by(job: str, source: str) -> str:
-    """How the file ledger marks files: each job takes every file once, whatever others took."""
-    return f"{job}:{source}"
-
-
-def _new_files(store: CampaignStore, lines: DataFrame, job: str, source: str) -> DataFrame:
-    """Lines of files that this job has not ingested before (a re-delivered file is skipped)."""
-    seen = store.read_appended(INGESTED_FILES).where(F.col("source") == _taken_by(job, source)).select("file_name")
-    return lines.join(seen, "file_name", "left_anti")
-
-
-def _ledger_entry(store: CampaignStore, lines: DataFrame, job: str, source: str) -> tuple[str, int, str]:
-    files = lines.select("campaign", F.lit(_taken_by(job, source)).alias("source"), "file_name").distinct()
-    return store.stage_append(INGESTED_FILES, files)
+    A batch that is replayed takes its own files again.
+    """
+    taken_by = f"{job}:{source}"
+    seen = store.written(INGESTED_FILES).where((F.col("source") == taken_by) & (F.col("part") != f"{source}-{part}"))
+    fresh = batch.join(seen.select("file_name"), "file_name", "left_anti").persist()
+    try:
+        write(fresh)
+        files = fresh.select("campaign", F.lit(taken_by).alias("source"), "file_name").distinct()
+        store.write(INGESTED_FILES, files, f"{source}-{part}")
+    finally:
+        fresh.unpersist()
 
 
-def start_line_ingest_stream(
-    lines: DataFrame,
-    store: CampaignStore,
-    source: str,
-    checkpoint: str,
-    name: str,
-    compact_every: int | None = None,
-) -> StreamingQuery:
+def start_line_ingest_stream(lines: DataFrame, store: CampaignStore, source: str, checkpoint: str, name: str) -> StreamingQuery:
     """Parse arriving whole files of complete analysis files into typed rows, each file once."""
-    table = ingested_rows_table(source)
 
-    def write(batch: DataFrame, _batch_id: int) -> Entries:
-        fresh = _new_files(store, L.complete_files_only(batch), name, source).persist()
-        try:
-            rows = L.ingest(fresh, source)
-            return [store.stage_append(table, rows), _ledger_entry(store, fresh, name, source)]
-        finally:
-            fresh.unpersist()
+    def write(batch: DataFrame, part: str) -> None:
+        def rows(fresh: DataFrame) -> None:
+            store.write(ingested_rows_table(source), L.ingest(fresh, source), part)
 
-    housekeeping = _compaction(store, [table, INGESTED_FILES], compact_every)
-    return run_stream(lines, exactly_once(store, name, write, housekeeping), checkpoint, name)
+        _each_file_once(store, L.complete_files_only(batch), name, source, part, rows)
 
+    return run_stream(lines, write, checkpoint, name)
 
-def start_quarantine_stream(
-    lines: DataFrame, store: CampaignStore, checkpoint: str, name: str, compact_every: int | None = None
-) -> StreamingQuery:
+
+def start_quarantine_stream(lines: DataFrame, store: CampaignStore, checkpoint: str, name: str) -> StreamingQuery:
     """Set malformed lines of arriving files (partial ones included) apart as they come.
 
     ``lines`` carries a ``source`` column.  Malformed lines go to the
@@ -264,26 +160,19 @@ def start_quarantine_stream(
     ingested-rows table of their source.
     """
 
-    def write(batch: DataFrame, _batch_id: int) -> Entries:
-        entries = []
+    def write(batch: DataFrame, part: str) -> None:
         for source in FIELDS_BY_SOURCE:
-            part = _new_files(store, batch.where(F.col("source") == source).drop("source"), name, source).persist()
-            try:
-                bad = malformed_lines(part, source).withColumn("source", F.lit(source))
-                bad = bad.join(part.select("file_name", "campaign").distinct(), "file_name")
-                entries.append(store.stage_append(QUARANTINED_LINES, bad))
-                judged = L.judged_lines(L.complete_files_only(part), source)
+            def apart(fresh: DataFrame, source: str = source) -> None:
+                bad = malformed_lines(fresh, source).withColumn("source", F.lit(source))
+                bad = bad.join(fresh.select("file_name", "campaign").distinct(), "file_name")
+                store.write(QUARANTINED_LINES, bad, f"{source}-{part}")
+                judged = L.judged_lines(L.complete_files_only(fresh), source)
                 good = judged.where(~F.col("is_header_copy") & F.col("reason").isNull())
-                rows = L.parse_fields(good.drop("is_header_copy", "reason"), source)
-                entries.append(store.stage_append(ingested_rows_table(source), rows))
-                entries.append(_ledger_entry(store, part, name, source))
-            finally:
-                part.unpersist()
-        return entries
+                store.write(ingested_rows_table(source), L.parse_fields(good.drop("is_header_copy", "reason"), source), part)
 
-    appended = [QUARANTINED_LINES, INGESTED_FILES, *[ingested_rows_table(s) for s in FIELDS_BY_SOURCE]]
-    housekeeping = _compaction(store, appended, compact_every)
-    return run_stream(lines, exactly_once(store, name, write, housekeeping), checkpoint, name)
+            _each_file_once(store, batch.where(F.col("source") == source).drop("source"), name, source, part, apart)
+
+    return run_stream(lines, write, checkpoint, name)
 
 
 def start_campaign_file_stream(
@@ -293,7 +182,6 @@ def start_campaign_file_stream(
     checkpoint: str,
     name: str,
     available_now: bool = True,
-    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Streaming load job: arriving whole files update each campaign's six tables.
 
@@ -302,25 +190,15 @@ def start_campaign_file_stream(
     fails the batch, naming the line.
     """
 
-    def write(batch: DataFrame, _batch_id: int) -> Entries:
-        entries = []
+    def write(batch: DataFrame, part: str) -> None:
+        complete = L.complete_files_only(batch)
         for source in FIELDS_BY_SOURCE:
-            part = batch.where(F.col("source") == source).drop("source")
-            fresh = _new_files(store, L.complete_files_only(part), name, source).persist()
-            try:
-                rows = L.ingest(fresh, source).persist()
-                entries += _detail_writes(store, source, rows)
-                entries += _histogram_writes(store, campaigns, source, rows)
-                entries.append(_ledger_entry(store, fresh, name, source))
-                rows.unpersist()
-            finally:
-                fresh.unpersist()
-        return entries
-
-    housekeeping = _compaction(store, [INGESTED_FILES], compact_every)
-    return run_stream(
-        lines, exactly_once(store, name, write, housekeeping), checkpoint, name, available_now=available_now
-    )
+            def rows(fresh: DataFrame, source: str = source) -> None:
+                load_source(store, campaigns, source, L.ingest(fresh, source), LINE_ORDER, part=part)
+
+            _each_file_once(store, complete.where(F.col("source") == source).drop("source"), name, source, part, rows)
+
+    return run_stream(lines, write, checkpoint, name, available_now=available_now)
 
 
 def hourly_counts(store: CampaignStore) -> DataFrame:
@@ -328,12 +206,12 @@ def hourly_counts(store: CampaignStore) -> DataFrame:
 
 
 def ingested_rows(store: CampaignStore, source: str) -> DataFrame:
-    rows = store.read_appended(ingested_rows_table(source))
+    rows = store.read(ingested_rows_table(source))
     return rows.select("campaign", "load_no", "file_name", "line_no", *[n for n, _ in FIELDS_BY_SOURCE[source]])
 
 
 def quarantined_lines(store: CampaignStore) -> DataFrame:
-    return store.read_appended(QUARANTINED_LINES).select("source", "file_name", "line_no", "line", "reason")
+    return store.read(QUARANTINED_LINES).select("source", "file_name", "line_no", "line", "reason")
 
 
 LINE_SCHEMA = "campaign string, load_no int, file_name string, line_no bigint, line string"

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from screenlake import cli
-from screenlake.plans.load import stored_row_counts
+from screenlake.plans.load import load_source, stored_row_counts
 from screenlake.session import new_work_dir
 from screenlake.sources.store import CampaignStore
 
 from .conftest import duck, duck_rows
 
 
-def test_load_rows_then_resume_changes_nothing(spark, small_dir, capsys):
+def test_load_rows_again_changes_nothing(spark, small_dir, capsys):
     store_root = new_work_dir(spark, "cli")
     cli.main(["load-rows", "--tables-dir", small_dir, "--store", store_root])
     first = capsys.readouterr().out
@@ -21,8 +21,9 @@ def test_load_rows_then_resume_changes_nothing(spark, small_dir, capsys):
     sql = "SELECT campaign, 'hydrogen_all_res' AS table_name, count(DISTINCT pose) AS rows FROM hbonds GROUP BY ALL"
     expected = {(c, t): n for c, t, n in duck_rows(duck(small_dir), sql, ["campaign", "table_name", "rows"])}
     assert counts == expected
-    cli.main(["load-rows", "--tables-dir", small_dir, "--store", store_root, "--resume"])
-    assert CampaignStore(spark, store_root).completed_loads() == [1, 2, 3]
+    cli.main(["load-rows", "--tables-dir", small_dir, "--store", store_root, "--from-load", "2"])
+    assert capsys.readouterr().out == first
+    assert store.loads() == [1, 2, 3]
 
 
 def test_load_files_from_text(spark, small_dir, capsys):
@@ -54,14 +55,22 @@ def test_load_files_from_text(spark, small_dir, capsys):
     assert sorted(map(tuple, stored.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
 
 
-def test_compact_command(spark, capsys):
+def test_compact_merges_the_parts_of_a_load(spark):
     from screenlake.streaming import jobs
 
-    store_root = new_work_dir(spark, "cli-compact")
-    store = CampaignStore(spark, store_root, new=True)
-    for name in ("a.dat", "b.dat"):
-        part = spark.createDataFrame([("c", "hbonds", name)], "campaign string, source string, file_name string")
-        store.publish([store.stage_append(jobs.INGESTED_FILES, part)])
-    cli.main(["compact", "--store", store_root])
-    assert "ingested_files: 2 parts compacted" in capsys.readouterr().out
-    assert CampaignStore(spark, store_root).read_appended(jobs.INGESTED_FILES).count() == 2
+    store = CampaignStore(spark, new_work_dir(spark, "cli-compact"))
+    campaigns = spark.createDataFrame([("c", "+----+", "_-_")], "campaign string, mode_sep string, receptor_sep string")
+    for i in range(3):
+        file = spark.createDataFrame([("c", "hbonds", f"{i}.dat")], "campaign string, source string, file_name string")
+        store.write(jobs.INGESTED_FILES, file, f"part-{i}")
+        rows = [(i, "c", 1, "A-1", 0.1, 0.1, "r_-_m+----+1"), (i, "c", 1, "A-1", 0.1, 0.1, f"r_-_m+----+{i}")]
+        schema = "seq long, campaign string, load_no int, residue string, buried_area_residue double, residue_sasa_buried double, pose string"
+        load_source(store, campaigns, "buried_areas", spark.createDataFrame(rows, schema), ("seq",), part=f"part-{i}")
+    target = new_work_dir(spark, "cli-compacted")
+    cli.main(["compact", "--store", store.root, "--target", target])
+    compacted = CampaignStore(spark, target)
+    for table in ("buried_area_all_res", "buried_area_all_res_histogram_molecule", jobs.INGESTED_FILES):
+        assert sorted(map(str, compacted.read(table).drop("n_rows").collect())) == sorted(map(str, store.read(table).drop("n_rows").collect()))
+        assert {r.part for r in compacted.written(table).select("part").collect()} == {"load"}
+    counts = [store.read("buried_area_all_res_histogram_molecule").first().number]
+    assert counts == [6] == [r.n for r in compacted.written("buried_area_all_res").selectExpr("sum(n_rows) AS n").collect()]

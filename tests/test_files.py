@@ -119,3 +119,20 @@ def test_malformed_lines_lie_apart_from_good_ones(spark, small_dir, tmp_path):
     assert bad.where("reason is null").count() == 0 and good.where("reason is not null").count() == 0
     bonds = bad.union(good).where("source = 'hbonds'").select(columns)
     assert sorted(bonds.collect()) == sorted(files.drop_header_lines(spark, small_dir).collect())
+
+
+LINE_TABLE = "campaign string, load_no int, file_name string, line_no bigint, line string"
+
+
+def test_files_delivered_once_are_not_shuffled(spark, tmp_path):
+    """Lines made up for the test: file a has more numbers than one bitmap holds."""
+    lines = [("c", 1, "a.dat", i, f"x{i % 7}\r" if i % 2 else f"x{i % 7}") for i in range(1, 40_000)]
+    lines += [("c", 1, "b.dat", i, "same") for i in (2, 3, 70_000)]  # no first line, so no header
+    spark.createDataFrame(lines, LINE_TABLE).write.parquet(str(tmp_path / "once"))
+    once = L.clean_lines(spark.read.parquet(str(tmp_path / "once")))
+    assert "Exchange hashpartitioning" not in once._jdf.queryExecution().executedPlan().toString()
+    expected = sorted((*row[:4], row[4].rstrip("\r"), row[2] == "a.dat" and row[3] % 7 == 1) for row in lines)
+    assert sorted(map(tuple, once.collect())) == expected
+    # A second delivery of some lines changes nothing.
+    twice = spark.createDataFrame(lines + lines[32_000:33_000] + lines[-1:], LINE_TABLE)
+    assert sorted(map(tuple, L.clean_lines(twice).collect())) == expected

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.utils import CapturedException
 
 from screenlake.plans import files, histograms, load
@@ -99,20 +100,55 @@ def test_repeated_loads_change_nothing(spark):
     assert _state(once) == _state(twice)
 
 
-def test_interrupted_write_is_invisible_and_rerun_completes(spark):
+def test_failed_write_is_invisible_and_rerun_completes(spark):
     rows = spark.createDataFrame(TWO_LOADS, ROW_SCHEMA)
     store = CampaignStore(spark, new_work_dir(spark, "resume"))
     load.run_loads(store, _campaigns(spark), {"buried_areas": rows}, load.TYPED_ORDER, load_sequence=[1])
     before = _state(store)
-    # A version written but never published (a stop during load 2).
-    store.write_version("buried_area_all_res", store.read("buried_area_all_res").limit(0))
-    reader = CampaignStore(spark, store.root)
-    assert _state(reader) == before
-    assert load.resume_point(reader) == 2
-    load.run_loads(reader, _campaigns(spark), {"buried_areas": rows}, load.TYPED_ORDER, from_load=2)
+    # A row of load 2 fails while the others are written.
+    broken = rows.withColumn("pose", F.when(F.col("seq") == 7, F.raise_error(F.lit("stopped"))).otherwise(F.col("pose")))
+    with pytest.raises((PySparkException, CapturedException)):
+        load.run_loads(store, _campaigns(spark), {"buried_areas": broken}, load.TYPED_ORDER, load_sequence=[2])
+    assert _state(CampaignStore(spark, store.root)) == before
+    load.run_loads(store, _campaigns(spark), {"buried_areas": rows}, load.TYPED_ORDER, from_load=2)
     fresh = CampaignStore(spark, new_work_dir(spark, "uninterrupted"))
     load.run_loads(fresh, _campaigns(spark), {"buried_areas": rows}, load.TYPED_ORDER)
-    assert _state(reader) == _state(fresh)
+    assert _state(store) == _state(fresh)
+
+
+def test_a_load_writes_only_its_own_rows(spark):
+    rows = spark.createDataFrame(TWO_LOADS, ROW_SCHEMA)
+    store = CampaignStore(spark, new_work_dir(spark, "own-rows"))
+    load.run_loads(store, _campaigns(spark), {"buried_areas": rows}, load.TYPED_ORDER, load_sequence=[1])
+
+    def files():
+        found = store.written("buried_area_all_res").select("load_no", "pose", "_metadata.file_path").collect()
+        return {(r.load_no, r.pose, r.file_path) for r in found}
+
+    first = files()
+    load.run_loads(store, _campaigns(spark), {"buried_areas": rows}, load.TYPED_ORDER, load_sequence=[2])
+    assert first == {f for f in files() if f[0] == 1}
+    assert {f[1] for f in files() if f[0] == 2} == {"rA_-_m1+----+1", "rB_-_m3+----+2"}
+
+
+def test_scans_do_not_grow_with_loads(spark, tmp_path, monkeypatch):
+    """Each source's table is scanned once for all loads, and for detail rows and histograms alike."""
+    scans = []
+    write = CampaignStore._replace
+
+    def counting(self, rows, *place, **kwargs):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        scans.append(plan.count("buried_area_residue#") > 0 and plan.count("Relation [seq"))
+        write(self, rows, *place, **kwargs)
+
+    monkeypatch.setattr(CampaignStore, "_replace", counting)
+    many = [(i, "c", load_no, "A-1", 0.1, 0.1, f"r_-_m{i}+----+1") for i, load_no in enumerate([1, 2, 3, 4, 5] * 2)]
+    spark.createDataFrame(many, ROW_SCHEMA).write.parquet(str(tmp_path / "rows"))
+    store = CampaignStore(spark, new_work_dir(spark, "one-pass"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    load.run_loads(store, _campaigns(spark), {"buried_areas": rows}, load.TYPED_ORDER)
+    assert store.loads() == [1, 2, 3, 4, 5]
+    assert sum(scans) == 1 and len(scans) == 2
 
 
 @pytest.mark.parametrize("pose", ["", None])
@@ -127,8 +163,9 @@ def test_empty_or_null_pose_is_refused(spark, pose):
 def test_empty_molecule_key_is_refused(spark):
     rows = spark.createDataFrame([(1, "c", 1, "A-1", 0.1, 0.1, "r_-_+----+1")], ROW_SCHEMA)
     store = CampaignStore(spark, new_work_dir(spark, "refuse-key"))
-    with pytest.raises((PySparkException, CapturedException)):
+    with pytest.raises((PySparkException, CapturedException)) as err:
         load.run_loads(store, _campaigns(spark), {"buried_areas": rows}, load.TYPED_ORDER, parts=(load.HISTOGRAMS,))
+    assert "r_-_+----+1" in str(err.value)
 
 
 def test_unknown_table_name_fails(spark):
@@ -147,19 +184,16 @@ def test_load_campaign_counts_match_file_load(spark, small_dir):
 
 
 def test_load_history_never_loses_rows(spark, small_dir):
-    history = load.load_history(spark, small_dir).collect()
     by_key: dict = {}
-    for r in history:
-        by_key.setdefault((r.table_name, r.campaign), []).append((r.version, r.load_no, r.rows))
-    assert by_key
-    for series in by_key.values():
+    for r in load.load_history(spark, small_dir).collect():
+        assert 0 <= r["new"] <= r["written"] <= r["rows"]
+        by_key.setdefault((r["table_name"], r["campaign"]), []).append((r["load_no"], r["new"], r["rows"]))
+    final = {(r.table_name, r.campaign): r.rows for r in load.load_campaign_rows(spark, small_dir).collect()}
+    assert by_key.keys() == final.keys()
+    for key, series in by_key.items():
         series.sort()
-        assert [load_no for _, load_no, _ in series] == sorted(load_no for _, load_no, _ in series)
-        rows = [n for _, _, n in series]
-        assert rows == sorted(rows)
-    final = {(r.campaign, r.table_name): r.rows for r in load.load_campaign_rows(spark, small_dir).collect()}
-    for (table, campaign), series in by_key.items():
-        assert series[-1][2] == final[(campaign, table)]
+        assert [rows for _, _, rows in series] == [sum(new for _, new, _ in series[: i + 1]) for i in range(len(series))]
+        assert series[-1][2] == final[key]
 
 
 def test_keyed_store_path_reduces_each_load_before_writing(spark):
@@ -191,13 +225,11 @@ def test_every_stored_table_reads_back_with_its_columns(spark, small_dir):
         assert df.count() > 0
 
 
-def test_loads_apply_in_ascending_order_from_a_given_load(spark):
+def test_loads_apply_from_a_given_load(spark):
     rows = spark.createDataFrame(TWO_LOADS[::-1], ROW_SCHEMA)
-    assert load.load_numbers([rows]) == [1, 2]
-    store = CampaignStore(spark, new_work_dir(spark, "from-load"), new=True)
-    applied = load.run_loads(store, _campaigns(spark), {"buried_areas": rows}, load.TYPED_ORDER, from_load=2)
-    assert applied == [2]
-    assert store.completed_loads() == [2]
+    store = CampaignStore(spark, new_work_dir(spark, "from-load"))
+    load.run_loads(store, _campaigns(spark), {"buried_areas": rows}, load.TYPED_ORDER, from_load=2)
+    assert store.loads() == [2]
     assert sorted(r.residue for r in store.read("buried_area_all_res").collect()) == ["HIS-8", "VAL-6"]
 
 

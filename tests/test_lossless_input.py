@@ -37,7 +37,7 @@ def test_line_numbers_when_cores_change_before_the_read_runs(spark, tmp_path):
 
 def test_misplaced_analysis_file_fails(spark, tmp_path):
     (tmp_path / "all-residue_buried_areas.dat").write_text("# residue\n")
-    with pytest.raises(Exception, match="not at <campaign>"):
+    with pytest.raises(Exception, match="no analysis file at <campaign>"):
         read_analysis_lines(spark, str(tmp_path)).collect()
 
 

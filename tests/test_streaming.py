@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from screenlake.plans import load
@@ -76,22 +75,21 @@ def test_histogram_stream_adds_split_loads_and_ignores_older(spark):
         assert spark_rows(store.scan(name)) == spark_rows(expected.scan(name))
 
 
-def test_replayed_batch_is_applied_once(spark):
-    from screenlake.streaming.batches import exactly_once
-
-    store = CampaignStore(spark, new_work_dir(spark, "replay"))
-    calls = []
-
-    def write(batch, batch_id):
-        calls.append(batch_id)
-        return [store.stage_append(jobs.INGESTED_FILES, batch)]
-
-    handler = exactly_once(store, "replay-test", write)
-    rows = spark.createDataFrame([("c", "hbonds", "f.dat")], "campaign string, source string, file_name string")
-    handler(rows, 0)
-    handler(rows, 0)
-    assert calls == [0]
-    assert store.read_appended(jobs.INGESTED_FILES).count() == 1
+def test_replayed_batch_replaces_itself(spark, monkeypatch):
+    """A batch that Spark runs again, as after a stop before its end was recorded."""
+    campaigns = spark.createDataFrame([("c", "+----+", "_-_")], CAMPAIGNS)
+    root = new_work_dir(spark, "replay")
+    store = CampaignStore(spark, f"{root}/store")
+    lines = [("hbonds", *row) for row in FILE_A]
+    spark.createDataFrame(lines, f"source string, {LINES}").coalesce(1).write.parquet(f"{root}/landing")
+    handlers = []
+    monkeypatch.setattr(jobs, "run_stream", lambda stream, write, *args, **kwargs: handlers.append(write))
+    jobs.start_campaign_file_stream(jobs.line_stream(spark, f"{root}/landing", with_source=True), campaigns, store, "", "replay-test")
+    batch = spark.read.parquet(f"{root}/landing")
+    for part in ("job-0", "job-0", "job-1"):  # batch 0 twice, then the same file delivered again
+        handlers[0](batch, part)
+        assert [r.number for r in store.read("hydrogen_all_res_histogram_molecule").collect()] == [2]
+        assert store.written("hydrogen_all_res").count() == 2
 
 
 def test_hourly_counts_keep_late_rows(spark):
@@ -126,50 +124,19 @@ PARTIAL = [
 ]
 
 
-@pytest.mark.parametrize("compact_every", [None, 1])
-def test_line_ingest_takes_each_file_once(spark, compact_every):
+def test_line_ingest_takes_each_file_once(spark):
     root = new_work_dir(spark, "line-stream-test")
     landing, checkpoint = f"{root}/landing", f"{root}/checkpoint"
-    store = CampaignStore(spark, f"{root}/store", new=True)
+    store = CampaignStore(spark, f"{root}/store")
     batches = [FILE_A, FILE_B + PARTIAL, FILE_A]  # the last batch re-delivers file A
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, LINES).coalesce(1).write.mode("append").parquet(landing)
         if i in (1, 2):
-            query = jobs.start_line_ingest_stream(
-                jobs.line_stream(spark, landing), store, "hbonds", checkpoint, "lines", compact_every=compact_every
-            )
+            query = jobs.start_line_ingest_stream(jobs.line_stream(spark, landing), store, "hbonds", checkpoint, "lines")
             query.awaitTermination()
             assert query.exception() is None
     got = sorted((r.file_name.split("/")[2], r.line_no, r.receptor_residue) for r in jobs.ingested_rows(store, "hbonds").collect())
     assert got == [("b0", 2, "ASP-1"), ("b0", 3, "GLY-2"), ("b1", 2, "SER-3")]
-    if compact_every:
-        assert len(store._live_parts(jobs.ingested_rows_table("hbonds"))) == 1
-
-
-def test_compaction_keeps_rows_and_reduces_parts(spark):
-    store = CampaignStore(spark, new_work_dir(spark, "compact"), new=True)
-    for name in ("a.dat", "b.dat", "c.dat"):
-        part = spark.createDataFrame([("c", "hbonds", name)], "campaign string, source string, file_name string")
-        store.publish([store.stage_append(jobs.INGESTED_FILES, part)])
-    before = sorted(r.file_name for r in store.read_appended(jobs.INGESTED_FILES).collect())
-    assert store.compact_appended(jobs.INGESTED_FILES) == 3
-    reopened = CampaignStore(spark, store.root)
-    assert sorted(r.file_name for r in reopened.read_appended(jobs.INGESTED_FILES).collect()) == before
-    assert len(reopened._live_parts(jobs.INGESTED_FILES)) == 1
-    assert reopened.compact_appended(jobs.INGESTED_FILES) == 0
-
-
-def test_load_totals_merge_is_idempotent_and_keeps_highest_load(spark):
-    from screenlake.operators.upsert import merge_load_totals
-
-    schema = "campaign string, molecule string, number bigint, load_no int"
-    stored = spark.createDataFrame([("c", "m1", 5, 2), ("c", "m2", 4, 1), ("c", "m3", 1, 1)], schema)
-    totals = spark.createDataFrame([("c", "m1", 9, 1), ("c", "m2", 6, 1), ("c", "m4", 2, 3)], schema)
-    once = merge_load_totals(stored, totals, ["campaign", "molecule"])
-    twice = merge_load_totals(once, totals, ["campaign", "molecule"])
-    expected = [("c", "m1", 5, 2), ("c", "m2", 6, 1), ("c", "m3", 1, 1), ("c", "m4", 2, 3)]
-    assert sorted(tuple(r) for r in once.collect()) == expected
-    assert sorted(tuple(r) for r in twice.collect()) == expected
 
 
 def test_watermarked_hours_drop_rows_arriving_after_the_watermark(spark):
@@ -185,7 +152,7 @@ def test_watermarked_hours_drop_rows_arriving_after_the_watermark(spark):
     ]
     root = new_work_dir(spark, "watermark-test")
     landing, checkpoint = f"{root}/landing", f"{root}/checkpoint"
-    store = CampaignStore(spark, f"{root}/store", new=True)
+    store = CampaignStore(spark, f"{root}/store")
     # One batch per run, restarting from the checkpoint each time: a run ends
     # with a batch that moves the watermark, so the late row meets it.
     for rows in batches:

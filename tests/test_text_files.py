@@ -61,8 +61,8 @@ def test_load_from_text_files_equals_load_from_line_table(spark, small_dir):
     lines = read_analysis_lines(spark, root)
     t = Tables(spark, small_dir)
     store = load.new_store(spark, "text-load")
-    rows = {s: load.stage_parsed_lines(spark, store, lines_of(lines, s), s) for s in (SOURCE_HBONDS, SOURCE_BURIED)}
-    load.run_loads(store, t.campaigns, rows, load.LINE_ORDER)
+    by_source = {s: lines_of(lines, s) for s in (SOURCE_HBONDS, SOURCE_BURIED)}
+    load.load_line_frames(store, t.campaigns, by_source)
     from_table = load.load_hbond_files(spark, small_dir)
     stored = store.read("hydrogen_all_res").select(*from_table.columns)
     assert spark_rows(stored) == spark_rows(from_table)
