@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenlake.llm.key_filter import with_partner_flag
-from screenlake.llm.tables import read_table, staged, without
+from screenlake.llm.tables import carried, read_table, restored, staged, without
 
 #: Shorter lines are only compared for equality: one word more or less changes what they say.
 MIN_WORDS = 8
@@ -57,48 +57,49 @@ def _lines(df: DataFrame, id_column: str) -> DataFrame:
     return split.select("at", "words", F.xxhash64("words").alias("line"), halves.alias("halves"))
 
 
+def _agreeing(a: Column, b: Column) -> Column:
+    """How many leading elements of two arrays are equal, ``b`` being no longer than ``a``."""
+    differs = F.array_position(F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False))), False)
+    return F.when(differs == 0, F.size(a)).otherwise(differs - 1)
+
+
 def near_identical_lines(lines: DataFrame) -> DataFrame:
     """The distinct lines that have an earlier near-identical one.
 
     ``lines`` has ``line``, its ``words`` and its first place ``at``, each
     line once.  A group of lines that differ in the same word is compared
     with its earliest member only, which suffices for all of them.
+
+    A line has as many variants as words, so these only carry hashes and the
+    line's name.  The words of lines with equal variants are compared afterwards.
     """
-    n = F.size("words")
-    hashes = F.transform("words", lambda w: F.xxhash64(w))
     hashed = lines.select(
-        "line", "at", n.alias("n"), hashes.alias("plain"),
+        "line", "at", F.size("words").alias("n"), F.transform("words", lambda w: F.xxhash64(w)).alias("plain"),
         F.transform("words", _placed_hash).alias("placed"),
     )
     summed = hashed.select("*", _xor(F.col("plain")).alias("bag"), _xor(F.col("placed")).alias("whole"))
 
     # One word replaced: the same place left out gives the same rest.
-    replaced = summed.select("line", "at", "n", "whole", F.posexplode("placed").alias("place", "word")).select(
-        "line", "at", F.struct("n", "place", F.col("whole").bitwiseXOR(F.col("word")).alias("rest")).alias("variant")
-    )
-    earliest = replaced.groupBy("variant").agg(F.min("at").alias("first"), F.count("*").alias("members"))
-    by_replacement = (
-        replaced.join(earliest.where("members > 1").drop("members"), "variant").where(F.col("first") < F.col("at")).select("line")
-    )
-
-    # One word added or removed: a variant of the longer line is the shorter line.
-    # Its words are compared as a bag first, then in order.
-    shorter = summed.select(F.col("line").alias("short_line"), F.col("at").alias("short_at"), F.col("n").alias("size"), "bag", F.col("plain").alias("short_words"))
-    longer = summed.select("line", "at", "plain", "n", "bag", F.explode(F.array_distinct("plain")).alias("word")).select(
-        "line", "at", "plain", (F.col("n") - 1).alias("size"), F.col("bag").bitwiseXOR(F.col("word")).alias("bag")
-    )
-    pairs = longer.join(shorter, ["size", "bag"])
-
-    def agreeing(a: Column, b: Column) -> Column:
-        """Leading elements that are equal; ``b`` is the shorter array."""
-        differs = F.array_position(F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False))), False)
-        return differs - 1
-
-    start = agreeing(F.col("plain"), F.col("short_words"))
-    end = agreeing(F.reverse("plain"), F.reverse("short_words"))
-    pairs = pairs.where(start + end >= F.col("size"))
-    later = F.when(F.col("short_at") < F.col("at"), F.col("line")).otherwise(F.col("short_line"))
-    return by_replacement.union(pairs.select(later.alias("line"))).distinct()
+    left_out = summed.select("line", "at", "n", "whole", F.posexplode("placed").alias("place", "word"))
+    left_out = left_out.select("line", "at", F.xxhash64("n", "place", F.col("whole").bitwiseXOR(F.col("word"))).alias("key"))
+    earliest = left_out.groupBy("key").agg(F.min(F.struct("at", "line")).alias("first"), F.count("*").alias("members"))
+    earliest = staged(earliest.where("members > 1").drop("members"), "shared-variants")
+    shared = with_partner_flag(left_out, earliest, "key", "open").where("open").join(earliest, "key")
+    replaced = shared.where(F.col("first.at") < F.col("at")).select("line", F.col("first.line").alias("other"), F.col("line").alias("later"))
+
+    # One word added or removed: a variant of the longer line is the shorter line, as a bag of words.
+    shorter = summed.select(F.col("line").alias("other"), F.col("at").alias("other_at"), F.xxhash64("n", "bag").alias("key"))
+    longer = summed.select("line", "at", "n", "bag", F.explode(F.array_distinct("plain")).alias("word"))
+    longer = longer.select("line", "at", F.xxhash64(F.col("n") - 1, F.col("bag").bitwiseXOR(F.col("word"))).alias("key"))
+    grown = with_partner_flag(longer, shorter, "key", "open").where("open").join(shorter, "key")
+    later = F.when(F.col("other_at") < F.col("at"), F.col("line")).otherwise(F.col("other"))
+    pairs = replaced.union(grown.select("line", "other", later.alias("later"))).distinct()
+
+    others = lines.select(F.col("line").alias("other"), F.col("words").alias("other_words"))
+    compared = pairs.join(lines.select("line", "words"), "line").join(others, "other")
+    start = _agreeing(F.col("words"), F.col("other_words"))
+    end = _agreeing(F.reverse("words"), F.reverse("other_words"))
+    return compared.where(start + end >= F.size("words") - 1).select(F.col("later").alias("line")).distinct()
 
 
 def drop_repeated_lines(df: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -122,42 +123,44 @@ def drop_repeated_lines(df: DataFrame, id_column: str = "doc_id") -> DataFrame:
     partnered = halves.join(shared, "half").select("line").distinct()
     firsts = staged(distinct.join(partnered, "line", "left_semi").select("line", F.col("first").alias("at")), "partnered-lines")
 
-    rows = without(df, "n_lines", "n_dropped", "_id", "_hash", "_dropped", "_key", "_open")
-    same = F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    names = without(df, "n_lines", "n_dropped").columns
+    same = F.col("id").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("of_hash"))
 
     def documents_of(places: DataFrame) -> DataFrame:
-        return places.select(F.col("at.id").alias("_id"), F.col("at.text_hash").alias("_hash"))
+        return places.select(F.col("at.id").alias("of"), F.col("at.text_hash").alias("of_hash"))
 
     holders = documents_of(firsts).distinct()
-    keys = holders.select(F.xxhash64("_id", "_hash").alias("_key"))
-    texts = df.select(id_column, "text", F.xxhash64(id_column, F.xxhash64("text")).alias("_key"))
-    texts = with_partner_flag(texts, keys, "_key", "_open").where("_open").join(holders, same, "left_semi")
+    keys = holders.select(F.xxhash64("of", "of_hash").alias("key"))
+    texts = df.select(F.col(id_column).alias("id"), "text", F.xxhash64("text").alias("hash")).withColumn("key", F.xxhash64("id", "hash"))
+    texts = with_partner_flag(texts, keys, "key", "open").where("open").join(holders, same, "left_semi")
     first = (F.col("line") == F.col("known")) & F.col("at").eqNullSafe(F.col("first"))
     known = firsts.select(F.col("line").alias("known"), F.col("at").alias("first"))
-    candidates = with_partner_flag(_lines(texts, id_column), known.select(F.col("known").alias("line")), "line", "_open")
-    candidates = candidates.where("_open").select("line", "at", "words").join(known, first, "left_semi")
+    candidates = with_partner_flag(_lines(texts, "id"), known.select(F.col("known").alias("line")), "line", "open")
+    candidates = candidates.where("open").select("line", "at", "words").join(known, first, "left_semi")
     near = near_identical_lines(staged(candidates.dropDuplicates(["line"]), "candidate-lines"))
 
     repeated = distinct.join(near.withColumn("near", F.lit(True)), "line", "left").where("times > 1 or near")
     repeated = staged(repeated.select("line", "first", F.coalesce("near", F.lit(False)).alias("near")), "repeated-lines")
-    lines = with_partner_flag(lines.select("line", "at"), repeated, "line", "_open").where("_open").drop("_open")
+    lines = with_partner_flag(lines.select("line", "at"), repeated, "line", "open").where("open").drop("open")
     dropped = lines.join(repeated, "line").where(F.col("near") | (F.col("first") < F.col("at")))
-    dropped = dropped.groupBy(F.col("at.id").alias("_id"), F.col("at.text_hash").alias("_hash"))
-    dropped = staged(dropped.agg(F.collect_set("at.place").alias("_dropped")), "dropped-lines")
+    dropped = dropped.groupBy(F.col("at.id").alias("of"), F.col("at.text_hash").alias("of_hash"))
+    dropped = staged(dropped.agg(F.collect_set("at.place").alias("dropped")), "dropped-lines")
 
     # Documents that lose nothing need no join.
-    keyed = rows.withColumn("_key", F.xxhash64(id_column, F.xxhash64("text")))
-    marked = with_partner_flag(keyed, dropped.select(F.xxhash64("_id", "_hash").alias("_key")), "_key", "_open")
-    joined = marked.where("_open").join(dropped, same, "left").drop("_id", "_hash")
-    joined = joined.unionByName(marked.where("not _open").withColumn("_dropped", F.lit(None).cast("array<int>")))
+    rows = df.select(carried(df, "text"), F.col(id_column).alias("id"), "text", F.xxhash64("text").alias("hash"))
+    rows = rows.withColumn("key", F.xxhash64("id", "hash"))
+    marked = with_partner_flag(rows, dropped.select(F.xxhash64("of", "of_hash").alias("key")), "key", "open")
+    joined = marked.where("open").join(dropped, same, "left").drop("of", "of_hash")
+    joined = joined.unionByName(marked.where("not open").withColumn("dropped", F.lit(None).cast("array<int>")))
     all_lines = F.split("text", "\n")
-    left = F.array_join(F.filter(all_lines, lambda _, i: ~F.array_contains("_dropped", i)), "\n")
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(left)
-    return joined.select(
-        *[text.alias(c) if c.lower() == "text" else F.col(f"`{c}`") for c in rows.columns],
+    left = F.array_join(F.filter(all_lines, lambda _, i: ~F.array_contains("dropped", i)), "\n")
+    text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(left)
+    cleaned = joined.select(
+        "row", text.alias("text"),
         F.coalesce(F.size(all_lines), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.when(F.col("_dropped").isNotNull(), F.size("_dropped")), F.lit(0)).cast("long").alias("n_dropped"),
+        F.coalesce(F.when(F.col("dropped").isNotNull(), F.size("dropped")), F.lit(0)).cast("long").alias("n_dropped"),
     )
+    return cleaned.select(*restored(names, text=F.col("text")), "n_lines", "n_dropped")
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

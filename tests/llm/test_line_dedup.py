@@ -58,3 +58,10 @@ def test_short_and_tabbed_lines_repeat_too(documents):
     rows = [(1, f"All rights reserved.\n\n{tabbed}\nend"), (2, f"all  rights reserved.\n\n{tabbed} nine\nmine"), (3, "all rights\nEND\r")]
     result = {r["doc_id"]: (r["text"], r["n_dropped"]) for r in drop_repeated_lines(documents(rows)).collect()}
     assert result == {1: (rows[0][1], 0), 2: ("\nmine", 2), 3: ("all rights", 1)}
+
+
+def test_very_long_lines(documents):
+    words = [f"w{i}" for i in range(50_000)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:30_000], "new", *words[30_001:]])), (3, " ".join(words[1:])), (4, " ".join(words[2:-2]))]
+    result = {r["doc_id"]: r["n_dropped"] for r in drop_repeated_lines(documents(rows)).collect()}
+    assert result == {1: 0, 2: 1, 3: 1, 4: 0}
