@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenlake.llm.tables import read_table, staged, without
+from screenlake.llm.key_filter import with_partner_flag
+from screenlake.llm.tables import carried, read_table, restored, staged, without
 from screenlake.llm.words import lines_with_words, shingle_hashes, words
 
 WINDOW_WORDS = 8
@@ -93,25 +94,37 @@ def _word_pairs(lines: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(lines, pairs)))
 
 
-def near_copies(texts: DataFrame) -> DataFrame:
+def near_copies(texts: DataFrame, holders: DataFrame) -> DataFrame:
     """``page`` and ``original`` of each text that nearly equals one with a lesser ``page``.
 
-    ``texts`` has ``page``, ``host`` and the word pairs of its ``own`` and of
-    its ``shared`` lines.  Candidates agree in a part of their MinHash sketch,
-    and each is compared with the first text of that part only.  Texts that
-    agree in shared lines but not in their own are no copies, however long the
-    shared lines are.
+    ``texts`` has ``page``, ``host`` and ``text``; ``holders`` the ``frequent``
+    lines of the pages to compare.  Candidates agree in a part of their MinHash
+    sketch, which is made while scanning the texts.  Only candidates are
+    shuffled with their words, and each is compared with the first text of that
+    part only.  Texts that agree in frequent lines but not in their own are no
+    copies, however long the frequent lines are.
     """
-    every = F.concat("own", "shared")
-    least = [F.array_min(F.transform(every, lambda x, seed=i: F.xxhash64(x, F.lit(seed)))) for i in range(2 * SKETCH_PARTS)]
-    sketches = texts.select("page", "host", F.array(*least).alias("least"))
+    held = with_partner_flag(texts, holders, "page", "held").where("held")
+    pairs = held.select("page", "host", _word_pairs(lines_with_words(F.col("text"))).alias("every"))
+    least = [F.array_min(F.transform("every", lambda x, seed=i: F.xxhash64(x, F.lit(seed)))) for i in range(2 * SKETCH_PARTS)]
+    sketches = pairs.select("page", "host", F.array(*least).alias("least"))
     parts = [F.xxhash64("host", F.lit(i), F.slice("least", 2 * i + 1, 2)) for i in range(SKETCH_PARTS)]
-    parts = staged(sketches.select("page", F.explode(F.array(*parts)).alias("part")), "sketch-parts")
+    parts = staged(sketches.select("page", F.explode(F.array(*parts)).alias("part")).distinct(), "sketch-parts")
     firsts = parts.groupBy("part").agg(F.min("page").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = parts.join(firsts, "part").where("original < page").select("page", "original").distinct()
-
-    first = texts.select(F.col("page").alias("original"), F.col("own").alias("first_own"), every.alias("first_every"))
-    compared = pairs.join(texts.select("page", "own", every.alias("every")), "page").join(first, "original")
+    pairs = staged(parts.join(firsts, "part").where("original < page").select("page", "original").distinct(), "copy-candidates")
+
+    wanted = pairs.select("page").union(pairs.select("original")).distinct()
+    found = with_partner_flag(texts.select("page", "text"), wanted, "page", "wanted").where("wanted").drop("wanted")
+    found = found.dropDuplicates(["page"]).join(wanted, "page", "left_semi").join(holders, "page")
+    lines = found.select("page", "frequent", lines_with_words(F.col("text")).alias("lines"))
+    words = staged(lines.select(
+        "page",
+        _word_pairs(F.filter("lines", lambda x: ~F.array_contains("frequent", _line_hash(x)))).alias("own"),
+        _word_pairs(F.filter("lines", lambda x: F.array_contains("frequent", _line_hash(x)))).alias("shared"),
+    ), "word-pairs")
+    every = F.concat("own", "shared")
+    first = words.select(F.col("page").alias("original"), F.col("own").alias("first_own"), every.alias("first_every"))
+    compared = pairs.join(words.select("page", "own", every.alias("every")), "page").join(first, "original")
 
     def mostly_in(part: str, other: str, share: float) -> Column:
         return F.size(F.array_except(part, other)) <= (1 - share) * F.size(part)
@@ -157,13 +170,7 @@ def common_lines(df: DataFrame, id_column: str, host_column: str) -> DataFrame:
     frequent = staged(above_limit(occurrences.groupBy("host", "line").agg(F.count("*").alias("n"))), "frequent-lines")
     shared = staged(occurrences.join(frequent, same_line).drop("common_host", "common_line"), "shared-lines")
     holders = staged(shared.groupBy("page").agg(F.collect_set("line").alias("frequent")), "holders")
-    split = df.select(page, host.alias("host"), lines_with_words(F.col("text")).alias("lines")).join(holders, "page")
-    texts = split.select(
-        "page", "host",
-        _word_pairs(F.filter("lines", lambda x: ~F.array_contains("frequent", _line_hash(x)))).alias("own"),
-        _word_pairs(F.filter("lines", lambda x: F.array_contains("frequent", _line_hash(x)))).alias("shared"),
-    )
-    copies = staged(near_copies(staged(texts.dropDuplicates(["page"]), "word-pairs")), "near-copies")
+    copies = staged(near_copies(df.select(page, host.alias("host"), "text"), holders), "near-copies")
     distinct = shared.select("host", "line", "page").distinct().join(copies, "page", "left")
     counts = distinct.groupBy("host", "line").agg(F.count_distinct(F.coalesce("original", "page")).alias("n"))
     common = shared.join(staged(above_limit(counts), "common-lines"), same_line)
@@ -181,18 +188,17 @@ def apply_quality_rules(df: DataFrame, id_column: str = "doc_id", host_column: s
     left.  A null text has no words and fails; rows without a host form one
     host; a repeated row gets the same verdict.  Columns named like an added one are replaced.
     """
-    common = common_lines(df, id_column, host_column).withColumnsRenamed({"id": "_id", "text_hash": "_hash"})
-    rows = without(df, "clean_text", "kept", "common", "common_chars", "_id", "_hash", "_text_hash", "_chars")
+    common = common_lines(df, id_column, host_column).withColumnsRenamed({"id": "of", "text_hash": "of_hash"})
+    names = without(df, *MEASURES, "clean_text", "kept").columns
     chars = F.aggregate(lines_with_words(F.col("text")), F.lit(0), lambda n, x: n + F.length(x))
-    measured = with_measures(rows.withColumns({"_text_hash": F.xxhash64("text"), "_chars": chars}))
-    joined = measured.join(common, F.col(id_column).eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")
+    rows = df.select(carried(df, "text"), F.col(id_column).alias("id"), "text", F.xxhash64("text").alias("hash"), chars.alias("chars"))
+    joined = with_measures(rows).join(common, F.col("id").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("of_hash")), "left")
     own_lines = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("common", _line_hash(x)))
     clean = F.when(F.col("common").isNull(), F.col("text")).otherwise(F.array_join(own_lines, "\n"))
-    left = F.col("_chars") - F.coalesce("common_chars", F.lit(0))
-    kept = ~F.col("base_failed") & (left >= MIN_OWN_SHARE * F.col("_chars"))
-    return joined.withColumns({"clean_text": clean, "kept": kept}).drop(
-        "_id", "_hash", "_text_hash", "_chars", "common", "common_chars"
-    )
+    left = F.col("chars") - F.coalesce("common_chars", F.lit(0))
+    kept = ~F.col("base_failed") & (left >= MIN_OWN_SHARE * F.col("chars"))
+    judged = joined.select("row", "text", *MEASURES, clean.alias("clean_text"), kept.alias("kept"))
+    return judged.select(*restored(names, text=F.col("text")), *MEASURES, "clean_text", "kept")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
