@@ -26,8 +26,8 @@ SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 1024
 #: Characters of text that a task tokenises at once.
 SLICE_CHARS = 2_000_000
-#: Words whose ids a task remembers before it starts afresh.
-KNOWN_WORDS = 600_000
+#: Bytes of words and their ids that a worker process remembers before it starts afresh.
+KNOWN_BYTES = 12_000_000
 
 PIECES = "row long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
@@ -93,6 +93,7 @@ class WordTokenizer:
         self.word_end = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.word_end[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
+        self.known_bytes = 0
 
     def _direct(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -104,7 +105,8 @@ class WordTokenizer:
         None if the text must go through the tokenizer as a whole.
         """
         data = text.encode()
-        if "<|" in text or (data.translate(None, self.BELOW_MARKS) and self.ODD_MARK.search(text)):
+        # A capital I with a dot becomes two characters in lower case, which changes how the word is split.
+        if "<|" in text or "\u0130" in text or (data.translate(None, self.BELOW_MARKS) and self.ODD_MARK.search(text)):
             return None
         data = data.lower()
         if not self.JOINED_COMMA.search(text) and not self.JOINED_STOP.search(text):
@@ -138,10 +140,13 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        if len(self.known) > KNOWN_WORDS:
+        if self.known_bytes > KNOWN_BYTES:
             self.known.clear()
+            self.known_bytes = 0
         words = [self._words(t) for t in texts]
-        self._learn(set().union(*filter(None, words)) - self.known.keys())
+        new = set().union(*filter(None, words)) - self.known.keys()
+        self._learn(new)
+        self.known_bytes += sum(len(w) + len(self.known[w]) for w in new)
         return [
             self._direct([t])[0] if w is None else b"".join(map(self.known.__getitem__, w)) for t, w in zip(texts, words)
         ]

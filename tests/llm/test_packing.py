@@ -33,6 +33,7 @@ def test_words_give_the_ids_of_the_whole_text():
     texts = [
         "Hello, world. it's 3.14 ... ok., x", "J\u030c H\u0331x y", "<|ENDOFTEXT|> a <|endoftext|>", "é, è. ?, !. _, a_. b", "don't, 'S. x'll",
         "\u00a0x\u2003y z\u3000w", "ΣΑΣ, ς. İstanbul I\u0307", "²½, ٣. 1,000. x2", "a\n, b. \u0301c", "한글, 가. \u1112\u1161\u11ab", "Word!! word&&& WORD,*** 'word'",
+        "BELEDİYESİ. İ, İ-x",
     ]
     for text in [*texts, " ".join(texts)]:
         assert words.encode([text]) == words._direct([text])
