@@ -1,14 +1,15 @@
 """Removal of every passage of 200 bytes or more that a corpus holds twice.
 
-A full suffix array has an entry per byte.  This one samples suffixes by
-content: each 200-byte window is represented by its 40-byte string of least
-hash, its anchor.  Neighbouring windows mostly share theirs and form a run, and
-equal windows have equal anchors wherever they stand, so no repeat is lost.
-
-Runs are spread over tasks by anchor.  A task keeps a logarithmic family of
-sorted suffix arrays: each new batch is sorted and merged with the levels that
-are no larger, and the merge shows which suffixes match.  A run equal to another
-one is settled.  One that only shares its anchor is compared window by window.
+A full suffix array has an entry per byte, so places are sampled by content:
+each 200-byte window is represented by its 40-byte string of least hash, its
+anchor.  Neighbouring windows mostly share theirs and form a run, and equal
+windows have equal anchors wherever they stand, so no repeat is lost.
+
+Runs are spread over tasks by anchor.  In place of suffix arrays, a task keeps a
+logarithmic family of tables sorted by the hashes of anchor and run: each new
+batch is sorted and merged with the levels that are no larger, and the merge
+shows which runs are equal.  One that only shares its anchor is compared window
+by window.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenlake.llm.key_filter import with_partner_flag
-from screenlake.llm.tables import read_table, staged, without
+from screenlake.llm.tables import carried, read_table, restored, staged, without
 
 MIN_BYTES = 200
 ANCHOR_BYTES = 40
@@ -84,10 +85,10 @@ def runs_of(data: bytes) -> tuple[np.ndarray, ...]:
     return first, last, anchors[places[first]].view(np.int64), whole.view(np.int64)
 
 
-class SuffixLevels:
-    """Sorted suffix arrays of growing size, merged when a new one is as large.
+class RunLevels:
+    """Sorted tables of runs of growing size, merged when a new one is as large.
 
-    Of equal suffixes only one stays, as a witness for later batches, so the
+    Of equal runs only one stays, as a witness for later batches, so the
     levels grow with distinct text and not with its copies.
     """
 
@@ -105,7 +106,7 @@ class SuffixLevels:
         return pd.concat(found)
 
     def finish(self) -> tuple[pd.DataFrame, pd.DataFrame]:
-        """Merge all levels: the last copies, and what is left in suffix order."""
+        """Merge all levels: the last copies, and what is left in order."""
         level, copies = self._merge(self.levels)
         return copies, level
 
@@ -138,7 +139,7 @@ def _emit_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _match_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = ["text_hash", "first", "last", "anchor", "copied", "open"]
-    family = SuffixLevels()
+    family = RunLevels()
     for batch in batches:
         yield family.add(batch).assign(open=False)[columns]
     if family.levels:
@@ -197,8 +198,9 @@ def remove_repeated_passages(df: DataFrame) -> DataFrame:
     first one too.  Null texts count as empty; repeated rows are copies of
     each other.  Columns named like an added one are replaced.
     """
-    rows = without(df, "kept_bytes", "n_spans", "_text", "_text_hash", "_matches", "_spans", "_open", "_maybe")
-    rows = rows.withColumn("_text", F.coalesce("text", F.lit(""))).withColumn("_text_hash", F.xxhash64("_text"))
+    names = without(df, "kept_bytes", "n_spans").columns
+    rows = df.select(carried(df, "text"), "text", F.coalesce("text", F.lit("")).alias("_text"))
+    rows = rows.select("row", F.col("text").isNull().alias("_null"), "_text", F.xxhash64("_text").alias("_text_hash"))
     runs = rows.select(F.col("_text_hash").alias("text_hash"), F.col("_text").alias("text")).mapInPandas(_emit_runs, RUNS)
     matches = runs.repartition("anchor").mapInPandas(_match_runs, MATCHES)
     by_text = matches.groupBy(F.col("text_hash").alias("_known")).agg(
@@ -234,7 +236,7 @@ def remove_repeated_passages(df: DataFrame) -> DataFrame:
     opened = joined.where("_open").join(spans, F.col("_text_hash") == F.col("_known"), "left").drop("_known")
     unmatched = marked.where("not _maybe").drop("_maybe")
     result = settled.unionByName(opened).unionByName(unmatched, allowMissingColumns=True).withColumn("_result", without_passages("_text", "_matches", "_spans"))
-    return result.select(*[F.col(f"`{c}`") for c in rows.columns if not c.startswith("_text")], "_result.*")
+    return result.select(*restored(names, text=F.when(~F.col("_null"), F.col("_text"))), "_result.*")
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
