@@ -17,18 +17,17 @@ from screenlake.llm.line_dedup import drop_repeated_lines
 from screenlake.llm.packing import default_tokenizer, digest, pack
 from screenlake.llm.quality_rules import apply_quality_rules
 from screenlake.llm.simhash import near_duplicate_groups
-from screenlake.llm.tables import read_table, staged
+from screenlake.llm.tables import carried, read_table, restored, staged
 
 
-def _with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
-    """The ``columns`` of ``docs`` with another text, and its length where they have one."""
-    new = {"text": F.col(text).alias("text"), "n_chars": F.length(text).cast("long").alias("n_chars")}
-    return docs.select(*[new.get(c, F.col(f"`{c}`")) for c in columns])
+def _new_text(text: Column) -> dict[str, Column]:
+    """What changes in a document with another text: also its length, where the documents have one."""
+    return {"text": text, "n_chars": F.length(text).cast("long")}
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key that tells apart different texts under one id."""
-    return docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    """``text``, a ``key`` that tells apart different texts under one id, and all columns as ``row``."""
+    return docs.select(carried(docs), "text", F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"))
 
 
 def _where(docs: DataFrame, condition: Column) -> DataFrame:
@@ -37,40 +36,52 @@ def _where(docs: DataFrame, condition: Column) -> DataFrame:
     The optimizer would otherwise repeat the expressions behind them inside the
     filter; it leaves a filter above numbered rows.
     """
-    return docs.withColumn("_row", F.monotonically_increasing_id()).where(condition & (F.col("_row") >= 0)).drop("_row")
+    numbered = docs.select(carried(docs), condition.alias("met"), F.monotonically_increasing_id().alias("number"))
+    return numbered.where("met and number >= 0").select(*restored(docs.columns))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject short, repetitive and boilerplate documents; free the others of common lines."""
-    judged = apply_quality_rules(docs).select(*docs.columns, "clean_text", "kept")
-    return _with_text(_where(judged, F.col("kept")), "clean_text", docs.columns)
+    """Reject short, repetitive and boilerplate documents; free the others of common lines.
+
+    Documents without words, null texts included, are rejected.  Repeated rows
+    share one fate.  An empty table stays empty, here and in every stage.
+    """
+    judged = apply_quality_rules(docs.select(carried(docs), "doc_id", "source", "text"))
+    kept = _where(judged.select("row", "clean_text", "kept"), F.col("kept"))
+    return kept.select(*restored(docs.columns, **_new_text(F.col("clean_text"))))
 
 
 def drop_lines_seen_before(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that stand in an earlier document, and documents left without words.
 
     All others stay, however little is left: a removed line may stand nowhere
-    but in a document that lost most of its own.
+    but in a document that lost most of its own.  Repeated rows keep the same lines.
     """
-    left = drop_repeated_lines(docs)
-    return _with_text(_where(left, F.col("text").rlike(r"[^\x20\x09-\x0D]")), "text", docs.columns)
+    left = drop_repeated_lines(docs.select(carried(docs), "doc_id", "text"))
+    left = _where(left.select("row", "text"), F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return left.select(*restored(docs.columns, **_new_text(F.col("text"))))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each near-duplicate group."""
-    groups = near_duplicate_groups(_keyed(docs), shingle_words=4, max_bits=4, id_column="_key")
-    first = groups.where(F.col("_key") == F.col("component_id")).select("_key").distinct()
-    return _keyed(docs).join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    """Keep the document with the least id of each near-duplicate group, and one of repeated rows.
+
+    Texts without words, null ones included, are near-duplicates of each other.
+    """
+    keyed = _keyed(docs)
+    groups = near_duplicate_groups(keyed, shingle_words=4, max_bits=4, id_column="key")
+    first = groups.where(F.col("key") == F.col("component_id")).select("key").distinct()
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select(*restored(docs.columns))
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark."""
-    found = find_items(_keyed(docs), read_table(spark, sf_dir, "benchmark"), id_column="_key").select("_key").distinct()
-    return _keyed(docs).join(staged(found, "contaminated"), "_key", "left_anti").select(*docs.columns)
+    """Drop documents that contain an item of the benchmark; those without words contain none."""
+    keyed = _keyed(docs)
+    found = find_items(keyed, read_table(spark, sf_dir, "benchmark"), id_column="key").select("key").distinct()
+    return keyed.join(staged(found, "contaminated"), "key", "left_anti").select(*restored(docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of all documents in training sequences."""
+    """Place the tokens of all documents in training sequences; a document without text is an end mark alone."""
     return digest(pack(docs, default_tokenizer()))
 
 
