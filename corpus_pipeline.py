@@ -46,7 +46,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Documents without words, null texts included, are rejected.  Repeated rows
     share one fate.  An empty table stays empty, here and in every stage.
     """
-    judged = apply_quality_rules(docs.select(carried(docs), "doc_id", "source", "text"))
+    judged = apply_quality_rules(docs.select(carried(docs, "text"), "doc_id", "source", "text"))
     kept = _where(judged.select("row", "clean_text", "kept"), F.col("kept"))
     return kept.select(*restored(docs.columns, **_new_text(F.col("clean_text"))))
 
@@ -57,7 +57,7 @@ def drop_lines_seen_before(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     All others stay, however little is left: a removed line may stand nowhere
     but in a document that lost most of its own.  Repeated rows keep the same lines.
     """
-    left = drop_repeated_lines(docs.select(carried(docs), "doc_id", "text"))
+    left = drop_repeated_lines(docs.select(carried(docs, "text"), "doc_id", "text"))
     left = _where(left.select("row", "text"), F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return left.select(*restored(docs.columns, **_new_text(F.col("text"))))
 
