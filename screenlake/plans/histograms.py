@@ -184,13 +184,8 @@ def molecule_interaction_profile(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
-def top_molecules_per_receptor(spark: SparkSession, tables_dir: str, top_n: int = 10) -> DataFrame:
-    """The hit list: top molecules per campaign receptor by stored bond count.
-
-    Ranking uses ``row_number`` with a ``rank <= n`` filter, which Spark runs
-    as a per-partition group limit before the shuffle, so a busy receptor
-    sends at most ``n`` rows per map task.
-    """
+def stored_pair_bonds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored bonds of every ``campaign``, ``receptor`` and ``molecule`` after all loads."""
     t = Tables(spark, tables_dir)
     pairs, _ = final_histograms(spark, tables_dir, SOURCE_HBONDS)
     keyed = poses.with_separators(pairs, t.campaigns)
@@ -201,7 +196,17 @@ def top_molecules_per_receptor(spark: SparkSession, tables_dir: str, top_n: int
         poses.trim_key(F.split_part(F.col("recep_mol"), rs, F.lit(2))).alias("molecule"),
         "number",
     )
-    bonds = split.groupBy("campaign", "receptor", "molecule").agg(F.sum("number").alias("bonds"))
+    return split.groupBy("campaign", "receptor", "molecule").agg(F.sum("number").alias("bonds"))
+
+
+def top_molecules_per_receptor(spark: SparkSession, tables_dir: str, top_n: int = 10) -> DataFrame:
+    """The hit list: top molecules per campaign receptor by stored bond count.
+
+    Ranking uses ``row_number`` with a ``rank <= n`` filter, which Spark runs
+    as a per-partition group limit before the shuffle, so a busy receptor
+    sends at most ``n`` rows per map task.
+    """
+    bonds = stored_pair_bonds(spark, tables_dir)
     w = Window.partitionBy("campaign", "receptor").orderBy(F.desc("bonds"), F.asc("molecule"))
     ranked = bonds.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
     return ranked.select("campaign", "receptor", "rank", "molecule", "bonds")
