@@ -32,6 +32,18 @@ COUNTS = T.StructType([
 ])
 
 
+def in_one_part(table: StoredTable, rows: DataFrame) -> DataFrame:
+    """One row per key and load: the newest, with the input rows of all."""
+    names = table.schema.fieldNames()
+    if not table.order:
+        return rows
+    keys = [c for c in ("campaign", "load_no", table.key) if c in names]
+    merged = last_row_per_key(rows, keys, table.order, [n for n in names if n != "n_rows"])
+    if "n_rows" in names:
+        merged = merged.join(rows.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows")), keys)
+    return merged
+
+
 class CampaignStore:
     """The tables under one root folder."""
 
@@ -115,14 +127,7 @@ class CampaignStore:
 
     def copy_merged(self, table: StoredTable, target: CampaignStore) -> None:
         """Write a table to another store with all parts of a load as one."""
-        rows, names = self.written(table), table.schema.fieldNames()
-        if table.order:
-            keys = [c for c in ("campaign", "load_no", table.key) if c in names]
-            merged = last_row_per_key(rows, keys, table.order, [n for n in names if n != "n_rows"])
-            if "n_rows" in names:
-                merged = merged.join(rows.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows")), keys)
-            rows = merged
-        target.write(table, rows)
+        target.write(table, in_one_part(table, self.written(table)))
 
 
 #: Both histograms of a source lie in one folder, so that one job writes them.
