@@ -26,8 +26,9 @@ SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 1024
 #: Characters of text that a task tokenises at once.
 SLICE_CHARS = 2_000_000
-#: Bytes of words and their ids that a worker process remembers before it starts afresh.
-KNOWN_BYTES = 12_000_000
+#: Memory for words and their ids that a worker process fills before it starts afresh, and what an entry takes beside its bytes.
+KNOWN_BYTES = 40_000_000
+ENTRY_BYTES = 160
 
 PIECES = "row long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
@@ -145,8 +146,9 @@ class WordTokenizer:
             self.known_bytes = 0
         words = [self._words(t) for t in texts]
         new = set().union(*filter(None, words)) - self.known.keys()
+        n_known = len(self.known)
         self._learn(new)
-        self.known_bytes += sum(len(w) + len(self.known[w]) for w in new)
+        self.known_bytes += sum(len(w) + len(self.known[w]) for w in new) + ENTRY_BYTES * (len(self.known) - n_known)
         return [
             self._direct([t])[0] if w is None else b"".join(map(self.known.__getitem__, w)) for t, w in zip(texts, words)
         ]
