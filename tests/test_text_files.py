@@ -15,6 +15,7 @@ from screenlake.sources.tables import Tables
 from screenlake.sources.text import lines_of, read_analysis_lines
 
 from .conftest import spark_rows
+from .test_plans import _plan
 
 
 def _write_files(spark, tables_dir: str) -> str:
@@ -94,3 +95,9 @@ def test_hand_built_files(spark):
         fh.write("not an analysis file\n")
     with pytest.raises(Exception, match="notes.txt"):
         read_analysis_lines(spark, root).collect()
+
+
+def test_file_names_are_taken_apart_once_per_split(spark, small_dir):
+    root = _write_files(spark, small_dir)
+    plan = _plan(read_analysis_lines(spark, root))
+    assert "hashpartitioning" not in plan and "regexp_extract" not in plan
