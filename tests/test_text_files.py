@@ -101,3 +101,10 @@ def test_file_names_are_taken_apart_once_per_split(spark, small_dir):
     root = _write_files(spark, small_dir)
     plan = _plan(read_analysis_lines(spark, root))
     assert "hashpartitioning" not in plan and "regexp_extract" not in plan
+
+
+def test_loads_of_text_files_parse_no_path_per_line(spark, small_dir):
+    lines = read_analysis_lines(spark, _write_files(spark, small_dir))
+    for source in (SOURCE_HBONDS, SOURCE_BURIED):
+        plan = _plan(L.ingest(lines_of(lines, source), source))
+        assert "load_[0-9]+" not in plan and "url_decode" not in plan
