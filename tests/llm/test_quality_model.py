@@ -1,6 +1,9 @@
 import random
 
-from screenlake.llm.quality_model import score_quality
+import numpy as np
+from pyspark.sql import functions as F
+
+from screenlake.llm.quality_model import labelled_blocks, score_quality
 
 
 def test_held_out_accuracy(spark, documents):
@@ -19,3 +22,13 @@ def test_held_out_accuracy(spark, documents):
     assert all(0 <= s <= 1 for s in scores.values()) and scores[101] == scores[102]
     same = score_quality(documents(fresh), labels.limit(0)).select("score").distinct().count()
     assert same == 1
+
+
+def test_every_labelled_document_is_learned_from(spark):
+    ids = spark.range(21_000).select(F.col("id").alias("doc_id"))
+    table = ids.withColumn("text", F.concat(F.lit("text "), "doc_id"))
+    labels = ids.withColumn("quality", (F.col("doc_id") % 3 > 0).cast("int"))
+    blocks = labelled_blocks(table, labels, "doc_id").collect()
+    assert len(blocks) == 21
+    assert sum(len(b.good) for b in blocks) == 21_000
+    assert sum(np.frombuffer(b.good, dtype=bool).sum() for b in blocks) == 14_000
