@@ -12,8 +12,10 @@ import numpy as np
 
 from screenlake.plans import analytics as A
 from screenlake.plans import approx, graph
+from screenlake.plans.similarity import similar_sets
 
 from .conftest import duck
+from .test_plans import _plan
 
 _WS = "chr(32)||chr(9)||chr(10)||chr(13)||chr(11)||chr(12)"
 KEYS = f"""
@@ -248,3 +250,11 @@ def test_minhash_finds_highly_similar_molecules(spark, mid_dir):
         if len(sa & sb) / len(sa | sb) >= 0.8
     ]
     assert sum(found.get(pair) is False for pair in similar) >= 0.9 * len(similar)
+
+
+def test_candidate_pairs_are_judged_where_they_are_found(spark):
+    rows = [("c", "r", f"m{i}", [f"R{i % 7}", f"R{i % 5}", "R9"]) for i in range(20)]
+    classes = spark.createDataFrame(rows, "campaign string, receptor string, molecule string, residues array<string>")
+    # Pairs are neither grouped nor joined again.
+    plan = _plan(similar_sets(classes))
+    assert "Aggregate" not in plan and plan.count("hashpartitioning") <= 2
