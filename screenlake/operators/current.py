@@ -8,9 +8,8 @@ an earlier load said about the poses it holds.  Two views follow:
 - *last row*: the single row a last-row-wins store keeps per pose, the one
   latest in file order within that load.
 
-Both are written as aggregations over ``(campaign, pose)`` so that partial
-(map-side) aggregation absorbs hot poses; nothing unbounded is collected per
-group.  Reports that only need counts, sums or residue sets of current rows
+Both are written as aggregations over ``(campaign, pose)``; nothing unbounded
+is collected per group.  Reports that only need counts, sums or residue sets of current rows
 aggregate per (pose, load) first and then keep the latest load, so raw rows
 cross the network once.
 """
@@ -50,14 +49,19 @@ def last_row_per_key(
     order: Sequence[str | Column],
     columns: Sequence[str],
     count: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per key, the row with the largest ``order`` tuple, as a ``max(struct)``.
 
-    ``count`` names an additional column with the number of the key's rows.
+    ``count`` names an additional column with the number of the key's rows, or
+    with the sum of their ``weight`` column.
 
     ``order`` fields come first in the struct, so comparison is decided by
-    them; the remaining ``columns`` ride along.  This is a plain aggregate,
-    so Spark combines partial maxima map-side before the shuffle.
+    them; the remaining ``columns`` ride along.
+
+    Spark sorts rows to find a maximum that holds text.  Rows are dealt by key
+    first, so that a task sorts one shuffle partition and not a whole file
+    split, which unfolds to many times its size in memory.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     order_names = [f"_o{i}" for i in range(len(order_cols))]
@@ -66,8 +70,8 @@ def last_row_per_key(
         *[c.alias(n) for c, n in zip(order_cols, order_names)],
         *[F.col(c) for c in carried],
     )
-    counted = [F.count(F.lit(1)).alias(count)] if count else []
-    best = df.groupBy(*keys).agg(F.max(packed).alias("_best"), *counted)
+    counted = [(F.sum(weight) if weight else F.count(F.lit(1))).alias(count)] if count else []
+    best = df.repartition(*keys).groupBy(*keys).agg(F.max(packed).alias("_best"), *counted)
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in carried], *([count] if count else []))
 
 

@@ -65,6 +65,14 @@ def test_hot_pose_holding_a_third_of_rows(spark):
     assert (hot_last.load_no, hot_last.seq) == (3, 2999)
 
 
+def test_last_rows_are_sorted_after_they_are_dealt_by_key(spark, small_dir):
+    fields = ["ligand_atom", "distance"]
+    rows = spark.read.parquet(f"{small_dir}/hbonds.parquet")
+    steps = re.findall(r"^\(\d+\) (\w+)", _plan(last_row_per_key(rows, ("campaign", "pose"), ("load_no", "seq"), fields)), flags=re.M)
+    assert steps.count("Exchange") == 1
+    assert "Sort" not in steps[: steps.index("Exchange")]
+
+
 def test_hot_file_holding_a_third_of_lines(spark):
     from screenlake.sources import lines as L
 
