@@ -38,10 +38,8 @@ def in_one_part(table: StoredTable, rows: DataFrame) -> DataFrame:
     if not table.order:
         return rows
     keys = [c for c in ("campaign", "load_no", table.key) if c in names]
-    merged = last_row_per_key(rows, keys, table.order, [n for n in names if n != "n_rows"])
-    if "n_rows" in names:
-        merged = merged.join(rows.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows")), keys)
-    return merged
+    counted = "n_rows" if "n_rows" in names else None
+    return last_row_per_key(rows, keys, table.order, names, count=counted, weight=counted)
 
 
 class CampaignStore:

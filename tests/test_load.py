@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import CapturedException
 
 from screenlake.plans import files, histograms, load
+from screenlake.schemas import DETAIL_BY_SOURCE
 from screenlake.session import new_work_dir
-from screenlake.sources.store import CampaignStore
+from screenlake.sources.store import CampaignStore, in_one_part
 from screenlake.sources.tables import Tables
 
 from .conftest import assert_same_rows, duck, duck_rows, spark_rows
@@ -242,3 +243,20 @@ def test_closed_form_state_equals_the_load_by_load_store(spark, small_dir):
     detail = load.upsert_hbonds(spark, small_dir)
     closed_detail = analytics.stored_detail(Tables(spark, small_dir).hbonds, list(detail.columns[1:])).select(*detail.columns)
     assert_same_rows(spark_rows(detail), spark_rows(closed_detail))
+
+
+def _steps(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_parts_of_a_load_merge_in_one_pass(spark, capsys):
+    # Two parts that hold the same pose, made up for the test.
+    table = DETAIL_BY_SOURCE["buried_areas"]
+    rows = [("c", 1, "rA_-_m1+----+1", "TYR-9", 1, 2), ("c", 1, "rA_-_m1+----+1", "GLY-7", 5, 3)]
+    parts = spark.createDataFrame(rows, "campaign string, load_no int, pose string, residue string, seq bigint, n_rows bigint")
+    parts = parts.withColumns({f.name: F.lit(None).cast(f.dataType) for f in table.schema if f.name not in parts.columns})
+    merged = in_one_part(table, parts)
+    assert [(r.residue, r.n_rows) for r in merged.collect()] == [("GLY-7", 5)]
+    assert "Join" not in _steps(merged, capsys)
