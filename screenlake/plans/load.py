@@ -304,9 +304,11 @@ def table_differences(a: CampaignStore, b: CampaignStore, table_names: Sequence[
     """Per campaign and table, the number of stored rows present in one store but not the other."""
     out = None
     for name in table_names:
-        left, right = a.read(name), b.read(name)
-        diff = left.exceptAll(right).unionByName(right.exceptAll(left))
-        part = diff.groupBy("campaign").agg(F.count(F.lit(1)).alias("differing")).withColumn("table_name", F.lit(name))
+        # Equal rows of the two stores cancel out, so each store is read once.
+        both = a.read(name).withColumn("surplus", F.lit(1)).unionByName(b.read(name).withColumn("surplus", F.lit(-1)))
+        diff = both.groupBy(*[c for c in both.columns if c != "surplus"]).agg(F.sum("surplus").alias("surplus"))
+        part = diff.where(F.col("surplus") != 0).groupBy("campaign").agg(F.sum(F.abs("surplus")).alias("differing"))
+        part = part.withColumn("table_name", F.lit(name))
         out = part if out is None else out.unionByName(part)
     return out
 

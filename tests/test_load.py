@@ -260,3 +260,15 @@ def test_parts_of_a_load_merge_in_one_pass(spark, capsys):
     merged = in_one_part(table, parts)
     assert [(r.residue, r.n_rows) for r in merged.collect()] == [("GLY-7", 5)]
     assert "Join" not in _steps(merged, capsys)
+
+
+def test_comparing_stores_reads_each_once(spark, capsys):
+    # Equal rows, one row too many and one changed row, made up for the test.
+    stores = [CampaignStore(spark, new_work_dir(spark, "compared")) for _ in range(2)]
+    name = "hydrogen_all_res_histogram_molecule"
+    for store, counts in zip(stores, ([("m1", 1), ("m2", 2), ("m3", 3)], [("m1", 1), ("m2", 5)])):
+        rows = spark.createDataFrame([("c", 1, *c) for c in counts], "campaign string, load_no int, molecule string, number bigint")
+        store.write(load.STORED_TABLES[name], rows)
+    differences = load.table_differences(*stores, [name])
+    assert [(r.campaign, r.differing) for r in differences.collect()] == [("c", 3)]
+    assert _steps(load.table_differences(*stores, [name]), capsys).count("FileScan") == 2
