@@ -70,6 +70,9 @@ def ingested_rows_table(source: str) -> StoredTable:
     )
 
 
+#: Most files that a micro-batch of counts adds to a load of a campaign's histogram.
+FILES_PER_LOAD = 8
+
 #: The tables that only streams write.
 STREAM_TABLES = (HOURLY_BOND_COUNTS, INGESTED_FILES, QUARANTINED_LINES, *[ingested_rows_table(s) for s in FIELDS_BY_SOURCE])
 
@@ -86,7 +89,13 @@ def start_histogram_stream(
     in the checkpoint; each micro-batch writes the counts it changed.
     """
     counts = count_both_keys(rows.withColumn("n_rows", F.lit(1).cast("bigint")), campaigns, source)
-    return run_stream(counts, lambda batch, part: store.write_counts(source, batch, part), checkpoint, name, output_mode="update")
+
+    def write(batch: DataFrame, part: str) -> None:
+        # Every task of the state store holds keys of all campaigns and loads, and would write a file to each.
+        share = F.pmod(F.hash("key"), F.lit(FILES_PER_LOAD))
+        store.write_counts(source, batch.repartition("table_name", "campaign", "load_no", share), part)
+
+    return run_stream(counts, write, checkpoint, name, output_mode="update")
 
 
 def start_detail_stream(rows: DataFrame, store: CampaignStore, source: str, checkpoint: str, name: str) -> StreamingQuery:

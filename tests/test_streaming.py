@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from screenlake.plans import load
@@ -75,6 +77,24 @@ def test_histogram_stream_adds_split_loads_and_ignores_older(spark):
         assert spark_rows(store.scan(name)) == spark_rows(expected.scan(name))
 
 
+def test_histogram_stream_writes_few_files_however_many_tasks_it_has(spark):
+    campaigns = spark.createDataFrame([("c", "+----+", "_-_")], CAMPAIGNS)
+    rows = [(i, "c", 1, "TYR-9", 0.5, 0.25, f"rA_-_m{i}+----+1", None) for i in range(400)]
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    try:
+        def start(s, st, ck):
+            return jobs.start_histogram_stream(s, campaigns, st, "buried_areas", ck, "files-test")
+
+        store = _run(spark, [rows[:200], rows[200:]], start)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    for name in ("buried_area_all_res_histogram_recep_mol", "buried_area_all_res_histogram_molecule"):
+        files = list(Path(store.root.removeprefix("file:")).glob(f"buried_areas_counts/table_name={name}/**/*.parquet"))
+        assert 2 < len(files) <= 2 * jobs.FILES_PER_LOAD  # of two micro-batches
+        assert store.scan(name).agg(F.count("*"), F.sum("number")).first() == (400, 400)
+
+
 def test_replayed_batch_replaces_itself(spark, monkeypatch):
     """A batch that Spark runs again, as after a stop before its end was recorded."""
     campaigns = spark.createDataFrame([("c", "+----+", "_-_")], CAMPAIGNS)
