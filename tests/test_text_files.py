@@ -12,7 +12,7 @@ from screenlake.plans import load
 from screenlake.schemas import SOURCE_BURIED, SOURCE_HBONDS
 from screenlake.sources import lines as L
 from screenlake.sources.tables import Tables
-from screenlake.sources.text import lines_of, read_analysis_lines
+from screenlake.sources.text import LISTING_TASKS, lines_of, read_analysis_lines
 
 from .conftest import spark_rows
 from .test_plans import _plan
@@ -57,6 +57,24 @@ def test_line_numbers_survive_small_splits(spark, small_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
 
 
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    for i in range(60):
+        folder = tmp_path / "c" / "load_01" / f"batch_{i:02d}"
+        folder.mkdir(parents=True)
+        (folder / "all-residue_buried_areas.dat").write_text("# residue\n")
+    context, setting = spark.sparkContext, spark.conf.get(LISTING_TASKS)
+    context.setJobGroup("listing-test", "list many folders")
+    try:
+        lines = read_analysis_lines(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup("listing-test") for s in status.getJobInfo(j).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) < 60
+    assert lines.count() == 60
+    assert spark.conf.get(LISTING_TASKS) == setting
+
+
 def test_load_from_text_files_equals_load_from_line_table(spark, small_dir):
     root = _write_files(spark, small_dir)
     lines = read_analysis_lines(spark, root)
